@@ -142,3 +142,41 @@ def holiday_calendar(spark: SparkSession, first_year: int, last_year: int,
     return flagged.filter(
         (F.year("date_day") >= first_year) & (F.year("date_day") <= last_year)
     )
+
+
+def is_holiday_pandas(dates: pd.Series, rules=US_FEDERAL_HOLIDAYS, observed: bool = True) -> pd.Series:
+    """The rules of :func:`is_holiday` evaluated on a pandas series of dates.
+
+    For Python models that flag holidays batch by batch; returns a nullable
+    boolean series, missing where the date is missing.
+    """
+    import pandas as pd
+
+    d = pd.to_datetime(dates)
+    one_day = pd.Timedelta(days=1)
+
+    def fixed(x: pd.Series) -> pd.Series:
+        hit = pd.Series(False, index=x.index)
+        for r in rules:
+            if isinstance(r, FixedDate):
+                cond = (x.dt.month == r.month) & (x.dt.day == r.day)
+                if r.since is not None:
+                    cond &= x.dt.year >= r.since
+                hit |= cond
+        return hit
+
+    # pandas weekdays run Monday = 0 ... Sunday = 6.
+    weekday = d.dt.weekday
+    hit = fixed(d)
+    if observed:
+        hit |= (weekday == 4) & fixed(d + one_day)
+        hit |= (weekday == 0) & fixed(d - one_day)
+    for r in rules:
+        if isinstance(r, NthWeekday):
+            base = (d.dt.month == r.month) & (weekday == (r.weekday + 5) % 7)
+            if r.n == -1:
+                week = (d + pd.Timedelta(days=7)).dt.month != r.month
+            else:
+                week = (d.dt.day - 1) // 7 == (r.n - 1)
+            hit |= base & week
+    return hit.astype("boolean").mask(d.isna())

@@ -20,6 +20,7 @@ from ledgerline.functions import calendar
 from ledgerline.functions.money import cents_to_dollars_rounded
 from ledgerline.functions.scalars import safe_divide, timestamp_literal
 from ledgerline.operators import audit, history, merge, quality
+from ledgerline.operators.python_model import python_model
 from ledgerline.operators.sequence import global_sequence, ordered_prefix
 from ledgerline.plans import build, checks, incremental, marts, snapshots, staging
 from ledgerline.session import run_dir
@@ -370,6 +371,20 @@ def flag_order_holidays(spark: SparkSession, source_dir: str) -> DataFrame:
     return calendar.flag_holidays(orders, "order_date")
 
 
+def _flag_spine_batch(batch):
+    return batch.assign(is_holiday=calendar.is_holiday_pandas(batch["date_day"]))
+
+
+def holiday_spine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every day of the order history with its holiday flag, from a Python model.
+
+    The flag is computed by a pandas function on each batch of the spine, on
+    the executors, the way a team ships a model written in Python.
+    """
+    spine = calendar.spine_between(Sources(spark, source_dir).orders, "order_date")
+    return python_model(spine, _flag_spine_batch, "date_day date, is_holiday boolean")
+
+
 # Streams -----------------------------------------------------------------------
 
 def stream_event_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
