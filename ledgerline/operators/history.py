@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.scalars import FAR_FUTURE, timestamp_literal
 from ledgerline.operators.merge import assert_unique_keys
-from ledgerline.operators.sequence import ordered_prefix
+from ledgerline.operators.sequence import Prefix, ordered_prefixes
 
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
@@ -179,14 +179,16 @@ def time_in_status(history: DataFrame, key: str, state: str = "status",
     A stay is a maximal run of consecutive versions (by ``valid_from``) with
     the same state; NULL is a state of its own.  Runs are found with two row
     numbers (overall, and within the state), whose difference is constant
-    along a run; both come from :func:`ordered_prefix`, so a key with a huge
+    along a run; both come from :func:`ordered_prefixes`, so a key with a huge
     number of versions is still split across tasks.  A stay is closed when
     its last version is closed; its length is that ``valid_to`` minus the
     first ``valid_from``, in hours.
     """
     h = history.select(key, state, VALID_FROM, VALID_TO)
-    h = ordered_prefix(h, [key], [VALID_FROM], position="__rn_all")
-    h = ordered_prefix(h, [key, state], [VALID_FROM], position="__rn_state")
+    h = ordered_prefixes(h, [
+        Prefix([key], [VALID_FROM], position="__rn_all"),
+        Prefix([key, state], [VALID_FROM], position="__rn_state"),
+    ])
     stays = (
         h.withColumn("__run", F.col("__rn_all") - F.col("__rn_state"))
         .groupBy(key, state, "__run")

@@ -5,13 +5,15 @@ by k`` put every row of a group into one task, and with no ``partition by``
 Spark moves the whole table into a single partition.  When one customer holds
 a third of all orders, or the sequence is global, that task becomes the job.
 
-:func:`ordered_prefix` computes the same numbers in three steps:
+:func:`ordered_prefixes` computes the same numbers in three steps:
 
 1. Per group, count rows and find the range of the leading sort key.  A group
    with more than ``rows_per_segment`` rows is *hot* and is cut into
    ``ceil(n / rows_per_segment)`` segments of equal key width.  The segment
    number never decreases along the sort order, so segment ``s`` holds only
-   rows that sort after every row of segment ``s - 1``.
+   rows that sort after every row of segment ``s - 1``.  Only hot groups come
+   back from this aggregation (at most ``n / rows_per_segment`` of them); an
+   ordering without any is computed as the ordinary window.
 2. A window partitioned by ``(group, segment)`` gives each row its position and
    running sums inside its segment.  Cold groups are a single segment, so for
    them this is the ordinary window.
@@ -28,6 +30,7 @@ repeatable; put a unique column last.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,13 +38,8 @@ from pyspark.sql import types as T
 
 ROWS_PER_SEGMENT_CONF = "ledgerline.sequence.rowsPerSegment"
 DEFAULT_ROWS_PER_SEGMENT = 1_000_000
-
-_G = "__seq_group"
-_SEG = "__seq_segment"
-_NSEG = "__seq_nseg"
-_LO = "__seq_lo"
-_HI = "__seq_hi"
-
+# Largest table of hot groups joined by broadcast.
+BROADCAST_HOT_GROUPS = 100_000
 
 def rows_per_segment(df: DataFrame, override: int | None = None) -> int:
     if override is not None:
@@ -66,28 +64,20 @@ def _numeric_key(df: DataFrame, name: str) -> Column:
     raise TypeError(f"cannot segment on column {name!r} of type {dtype.simpleString()}")
 
 
-def _segment_expr(key: Column) -> Column:
-    width = (F.col(_HI) - F.col(_LO) + F.lit(1.0)) / F.col(_NSEG)
-    inside = F.floor((key - F.col(_LO)) / width).cast("long")
-    clamped = F.least(F.greatest(inside, F.lit(0)), F.col(_NSEG) - 1)
+def _segment_expr(key: Column, lo: str, hi: str, nseg: str) -> Column:
+    width = (F.col(hi) - F.col(lo) + F.lit(1.0)) / F.col(nseg)
+    inside = F.floor((key - F.col(lo)) / width).cast("long")
+    clamped = F.least(F.greatest(inside, F.lit(0)), F.col(nseg) - 1)
     return (
-        F.when(F.col(_NSEG).isNull(), F.lit(0).cast("long"))
-        .when(key.isNull(), F.col(_NSEG).cast("long"))
+        F.when(F.col(nseg).isNull(), F.lit(0).cast("long"))
+        .when(key.isNull(), F.col(nseg).cast("long"))
         .otherwise(clamped)
     )
 
 
-def ordered_prefix(
-    df: DataFrame,
-    partition_by: Sequence[str],
-    order_by: Sequence[str],
-    *,
-    position: str | None = None,
-    running_sums: Mapping[str, str] | None = None,
-    group_mins: Mapping[str, str] | None = None,
-    segment_rows: int | None = None,
-) -> DataFrame:
-    """Add prefix statistics over ``partition by partition_by order by order_by``.
+@dataclass(frozen=True)
+class Prefix:
+    """One ordering, ``partition by partition_by order by order_by``, and what to compute along it.
 
     ``position``: name of a 1-based row number in that order (a long).
     ``running_sums``: output name -> column; the sum of the non-NULL values at
@@ -95,97 +85,153 @@ def ordered_prefix(
     ``group_mins``: output name -> column; the minimum over the whole group.
 
     NULL partition values form one group, as in a window.  Sort keys are
-    ascending with NULLs last.
+    ascending with NULLs last.  Columns named here are columns of the input.
     """
-    if not order_by:
-        raise ValueError("order_by must name at least one column")
-    running_sums = dict(running_sums or {})
-    group_mins = dict(group_mins or {})
-    rps = rows_per_segment(df, segment_rows)
-    original = df.columns
 
-    key = _numeric_key(df, order_by[0])
-    grouped = bool(partition_by)
-    if grouped:
-        with_group = df.withColumn(_G, F.struct(*[F.col(c) for c in partition_by]))
-        stats = (
-            with_group.groupBy(_G)
-            .agg(F.count(F.lit(1)).alias("__n"), F.min(key).alias(_LO), F.max(key).alias(_HI))
-            .withColumn(_NSEG, F.ceil(F.col("__n") / F.lit(rps)))
-            .filter(F.col(_NSEG) > 1)
-            .select(_G, _LO, _HI, _NSEG)
-        )
-        staged = with_group.join(stats, _G, "left")
-        keys = [_G, _SEG]
-    else:
-        bounds = df.agg(
-            F.struct(
-                F.count(F.lit(1)).alias("n"), F.min(key).alias("lo"), F.max(key).alias("hi")
-            ).alias("b")
-        ).scalar()
-        nseg = F.ceil(bounds.getField("n") / F.lit(rps))
-        staged = df.select(
-            "*",
-            bounds.getField("lo").alias(_LO),
-            bounds.getField("hi").alias(_HI),
-            F.when(nseg > 1, nseg).alias(_NSEG),
-        )
-        keys = [_SEG]
+    partition_by: Sequence[str]
+    order_by: Sequence[str]
+    position: str | None = None
+    running_sums: Mapping[str, str] = field(default_factory=dict)
+    group_mins: Mapping[str, str] = field(default_factory=dict)
 
-    staged = staged.withColumn(_SEG, _segment_expr(key))
-    hot = F.col(_NSEG).isNotNull()
 
-    order = [F.asc_nulls_last(c) for c in order_by]
-    w_local = Window.partitionBy(*keys).orderBy(*order)
-    w_running = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_segment = Window.partitionBy(*keys)
+def _hot_groups(df: DataFrame, partition_by: Sequence[str], group: str,
+                bounds: Mapping[str, Column], rps: int) -> DataFrame | None:
+    """Groups of more than ``rps`` rows with the range of each sort key, or None.
 
-    local_cols = []
-    if position:
-        local_cols.append(F.row_number().over(w_local).cast("long").alias("__loc_pos"))
-    for out, src in running_sums.items():
-        local_cols.append(F.sum(src).over(w_running).alias(f"__loc_sum_{out}"))
-    for out, src in group_mins.items():
-        local_cols.append(F.min(src).over(w_segment).alias(f"__loc_min_{out}"))
-    local = staged.select("*", *local_cols)
+    One aggregation; at most ``count / rps`` groups qualify, so the result is
+    small by construction and is brought back as a literal table.  Above
+    :data:`BROADCAST_HOT_GROUPS` rows it is left to adaptive execution.
+    """
+    aggs = [F.count(F.lit(1)).alias("__n")]
+    for name, key in bounds.items():
+        aggs += [F.min(key).alias(f"{name}_lo"), F.max(key).alias(f"{name}_hi")]
+    if partition_by:
+        stats = df.groupBy(F.struct(*[F.col(c) for c in partition_by]).alias(group)).agg(*aggs)
+    else:
+        stats = df.agg(*aggs)
+    stats = stats.filter(F.col("__n") > F.lit(rps))
+    rows = stats.collect()
+    if not rows:
+        return None
+    table = df.sparkSession.createDataFrame(rows, stats.schema)
+    table = table.withColumn(f"{group}_nseg", F.ceil(F.col("__n") / F.lit(rps))).drop("__n")
+    return F.broadcast(table) if len(rows) <= BROADCAST_HOT_GROUPS else table
+
+
+def ordered_prefixes(df: DataFrame, prefixes: Sequence[Prefix], *,
+                     segment_rows: int | None = None) -> DataFrame:
+    """Add the statistics of several orderings of ``df`` in one plan.
+
+    One small aggregation per distinct ``partition_by`` finds the hot groups
+    (this runs when the plan is built).  An ordering without hot groups is an
+    ordinary window.  For the others, segments, segment totals and offsets
+    are computed from ``df`` itself, so the windows still form one chain:
+    each ordering costs one exchange and one sort of the rows, and the
+    offsets of hot groups join back as small tables.
+    """
+    rps = rows_per_segment(df, segment_rows)
+    original = df.columns
+    for p in prefixes:
+        if not p.order_by:
+            raise ValueError("order_by must name at least one column")
+
+    partitionings: dict[tuple[str, ...], list[int]] = {}
+    for i, p in enumerate(prefixes):
+        partitionings.setdefault(tuple(p.partition_by), []).append(i)
+
+    staged = df
+    plans = []
+    for j, (part, members) in enumerate(partitionings.items()):
+        g, nseg = f"__seqg{j}", f"__seqg{j}_nseg"
+        keys_of = {f"__seq{i}": _numeric_key(df, prefixes[i].order_by[0]) for i in members}
+        hot_table = _hot_groups(df, part, g, keys_of, rps)
+        if hot_table is None:
+            for i in members:
+                plans.append((f"__seq{i}", prefixes[i], list(part), None))
+            continue
+        if part:
+            staged = staged.withColumn(g, F.struct(*[F.col(c) for c in part])).join(hot_table, g, "left")
+        else:
+            staged = staged.join(hot_table, how="left")
+        for i in members:
+            tag = f"__seq{i}"
+            staged = staged.withColumn(f"{tag}_segment", _segment_expr(keys_of[tag], f"{tag}_lo", f"{tag}_hi", nseg))
+            keys = ([g] if part else []) + [f"{tag}_segment"]
+            plans.append((tag, prefixes[i], keys, F.col(nseg).isNotNull()))
+
+    # Windows inside segments (or whole groups), one exchange per ordering.
+    out = staged
+    for tag, p, keys, _hot in plans:
+        order = [F.asc_nulls_last(c) for c in p.order_by]
+        w_local = Window.partitionBy(*keys).orderBy(*order)
+        w_running = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        w_segment = Window.partitionBy(*keys)
+        cols = []
+        if p.position:
+            cols.append(F.row_number().over(w_local).cast("long").alias(f"{tag}_lpos"))
+        cols += [F.sum(src).over(w_running).alias(f"{tag}_lsum_{o}") for o, src in p.running_sums.items()]
+        cols += [F.min(src).over(w_segment).alias(f"{tag}_lmin_{o}") for o, src in p.group_mins.items()]
+        out = out.select("*", *cols)
 
     # Per-segment totals of hot groups, then exclusive prefixes over segments.
-    seg_aggs = [F.count(F.lit(1)).alias("__seg_n")]
-    seg_aggs += [F.sum(src).alias(f"__seg_sum_{out}") for out, src in running_sums.items()]
-    seg_aggs += [F.min(src).alias(f"__seg_min_{out}") for out, src in group_mins.items()]
-    seg_stats = staged.filter(hot).groupBy(*keys).agg(*seg_aggs)
-    group_keys = keys[:-1]
-    w_before = (
-        (Window.partitionBy(*group_keys) if group_keys else Window.partitionBy(F.lit(0)))
-        .orderBy(_SEG)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    w_group = Window.partitionBy(*group_keys) if group_keys else Window.partitionBy(F.lit(0))
-    offsets = seg_stats.select(
-        *keys,
-        F.sum("__seg_n").over(w_before).alias("__off_pos"),
-        *[F.sum(f"__seg_sum_{out}").over(w_before).alias(f"__off_sum_{out}") for out in running_sums],
-        *[F.min(f"__seg_min_{out}").over(w_group).alias(f"__grp_min_{out}") for out in group_mins],
-    )
-    joined = local.join(offsets, keys, "left")
-
-    result_cols = []
-    if position:
-        result_cols.append(
-            (F.col("__loc_pos") + F.coalesce(F.col("__off_pos"), F.lit(0))).cast("long").alias(position)
+    for tag, p, keys, hot in plans:
+        if hot is None:
+            continue
+        aggs = [F.count(F.lit(1)).alias("__seg_n")]
+        aggs += [F.sum(src).alias(f"__seg_sum_{o}") for o, src in p.running_sums.items()]
+        aggs += [F.min(src).alias(f"__seg_min_{o}") for o, src in p.group_mins.items()]
+        seg_stats = staged.filter(hot).groupBy(*keys).agg(*aggs)
+        group_keys = keys[:-1]
+        w_group = Window.partitionBy(*group_keys) if group_keys else Window.partitionBy(F.lit(0))
+        w_before = w_group.orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = seg_stats.select(
+            *keys,
+            F.sum("__seg_n").over(w_before).alias(f"{tag}_opos"),
+            *[F.sum(f"__seg_sum_{o}").over(w_before).alias(f"{tag}_osum_{o}") for o in p.running_sums],
+            *[F.min(f"__seg_min_{o}").over(w_group).alias(f"{tag}_gmin_{o}") for o in p.group_mins],
         )
-    for out in running_sums:
-        loc, off = F.col(f"__loc_sum_{out}"), F.col(f"__off_sum_{out}")
-        dtype = local.schema[f"__loc_sum_{out}"].dataType
-        total = F.when(loc.isNull() & off.isNull(), F.lit(None)).otherwise(
-            F.coalesce(loc, F.lit(0)) + F.coalesce(off, F.lit(0))
-        )
-        result_cols.append(total.cast(dtype).alias(out))
-    for out in group_mins:
-        result_cols.append(
-            F.when(hot, F.col(f"__grp_min_{out}")).otherwise(F.col(f"__loc_min_{out}")).alias(out)
-        )
-    return joined.select(*[F.col(c) for c in original], *result_cols)
+        out = out.join(offsets, keys, "left")
+
+    result = []
+    for tag, p, keys, hot in plans:
+        if p.position:
+            pos = F.col(f"{tag}_lpos")
+            if hot is not None:
+                pos = pos + F.coalesce(F.col(f"{tag}_opos"), F.lit(0))
+            result.append(pos.cast("long").alias(p.position))
+        for o in p.running_sums:
+            loc = F.col(f"{tag}_lsum_{o}")
+            if hot is None:
+                result.append(loc.alias(o))
+                continue
+            off = F.col(f"{tag}_osum_{o}")
+            dtype = out.schema[f"{tag}_lsum_{o}"].dataType
+            total = F.when(loc.isNull() & off.isNull(), F.lit(None)).otherwise(
+                F.coalesce(loc, F.lit(0)) + F.coalesce(off, F.lit(0))
+            )
+            result.append(total.cast(dtype).alias(o))
+        for o in p.group_mins:
+            if hot is None:
+                result.append(F.col(f"{tag}_lmin_{o}").alias(o))
+            else:
+                result.append(F.when(hot, F.col(f"{tag}_gmin_{o}")).otherwise(F.col(f"{tag}_lmin_{o}")).alias(o))
+    return out.select(*[F.col(c) for c in original], *result)
+
+
+def ordered_prefix(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Sequence[str],
+    *,
+    position: str | None = None,
+    running_sums: Mapping[str, str] | None = None,
+    group_mins: Mapping[str, str] | None = None,
+    segment_rows: int | None = None,
+) -> DataFrame:
+    """Add prefix statistics over one ordering; see :class:`Prefix`."""
+    spec = Prefix(list(partition_by), list(order_by), position, dict(running_sums or {}), dict(group_mins or {}))
+    return ordered_prefixes(df, [spec], segment_rows=segment_rows)
 
 
 def global_sequence(df: DataFrame, order_by: Sequence[str], name: str,

@@ -13,7 +13,7 @@ account's standing order collapses before it moves.  Orders are de-duplicated
 by id, which hash-partitions them on the join key of the rollup, so that join
 adds no exchange.  Each of the three orderings (global by id, per customer by
 id, per customer by date) is one exchange of the orders; a customer too large
-for one task is split by :func:`ledgerline.operators.sequence.ordered_prefix`.
+for one task is split by :func:`ledgerline.operators.sequence.ordered_prefixes`.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.sequence import global_sequence, ordered_prefix
+from ledgerline.operators.sequence import Prefix, ordered_prefixes
 
 FACT_COLUMNS = [
     "order_id", "customer_id", "order_placed_at", "order_status", "total_order_amount",
@@ -121,14 +121,16 @@ def add_order_sequences(orders: DataFrame) -> DataFrame:
     (NULL before the first paid order), fdos the earliest date.  NULL
     customers form one customer.
     """
-    x = global_sequence(orders, ["order_id"], "transaction_seq")
-    x = ordered_prefix(x, ["customer_id"], ["order_id"], position="customer_sales_seq")
-    x = ordered_prefix(
-        x, ["customer_id"], ["order_placed_at", "order_id"],
-        position="__pos_by_date",
-        running_sums={"running_clv": "total_order_amount"},
-        group_mins={"fdos": "order_placed_at"},
-    )
+    x = ordered_prefixes(orders, [
+        Prefix([], ["order_id"], position="transaction_seq"),
+        Prefix(["customer_id"], ["order_id"], position="customer_sales_seq"),
+        Prefix(
+            ["customer_id"], ["order_placed_at", "order_id"],
+            position="__pos_by_date",
+            running_sums={"running_clv": "total_order_amount"},
+            group_mins={"fdos": "order_placed_at"},
+        ),
+    ])
     return x.select(
         "order_id", "customer_id", "order_placed_at", "order_status", "total_order_amount",
         "payment_finalized_date", "transaction_seq", "customer_sales_seq",
@@ -206,13 +208,15 @@ def customer_orders_legacy(raw_customers: DataFrame, raw_orders: DataFrame,
         F.lit(True).alias("__known"),
     )
     x = orders.join(paid, "order_id", "left").join(customers, "customer_id", "left")
-    x = global_sequence(x, ["order_id"], "transaction_seq")
-    x = ordered_prefix(
-        x, ["customer_id"], ["order_id"],
-        position="customer_sales_seq",
-        running_sums={"__clv": "total_amount_paid"},
-        group_mins={"__first_date": "order_placed_at"},
-    )
+    x = ordered_prefixes(x, [
+        Prefix([], ["order_id"], position="transaction_seq"),
+        Prefix(
+            ["customer_id"], ["order_id"],
+            position="customer_sales_seq",
+            running_sums={"__clv": "total_amount_paid"},
+            group_mins={"__first_date": "order_placed_at"},
+        ),
+    ])
     fdos = F.when(F.col("__known"), F.col("__first_date"))
     return x.select(
         "order_id", "customer_id", "order_placed_at", "order_status", "total_amount_paid",
