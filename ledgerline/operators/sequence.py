@@ -99,9 +99,10 @@ def _hot_groups(df: DataFrame, partition_by: Sequence[str], group: str,
                 bounds: Mapping[str, Column], rps: int) -> DataFrame | None:
     """Groups of more than ``rps`` rows with the range of each sort key, or None.
 
-    One aggregation; at most ``count / rps`` groups qualify, so the result is
-    small by construction and is brought back as a literal table.  Above
-    :data:`BROADCAST_HOT_GROUPS` rows it is left to adaptive execution.
+    One aggregation; at most ``count / rps`` groups qualify.  Up to
+    :data:`BROADCAST_HOT_GROUPS` of them are brought back and joined by
+    broadcast; a longer table stays distributed and adaptive execution picks
+    the join.
     """
     aggs = [F.count(F.lit(1)).alias("__n")]
     for name, key in bounds.items():
@@ -111,12 +112,13 @@ def _hot_groups(df: DataFrame, partition_by: Sequence[str], group: str,
     else:
         stats = df.agg(*aggs)
     stats = stats.filter(F.col("__n") > F.lit(rps))
-    rows = stats.collect()
+    rows = stats.limit(BROADCAST_HOT_GROUPS + 1).collect()
     if not rows:
         return None
-    table = df.sparkSession.createDataFrame(rows, stats.schema)
+    small = len(rows) <= BROADCAST_HOT_GROUPS
+    table = df.sparkSession.createDataFrame(rows, stats.schema) if small else stats
     table = table.withColumn(f"{group}_nseg", F.ceil(F.col("__n") / F.lit(rps))).drop("__n")
-    return F.broadcast(table) if len(rows) <= BROADCAST_HOT_GROUPS else table
+    return F.broadcast(table) if small else table
 
 
 def ordered_prefixes(df: DataFrame, prefixes: Sequence[Prefix], *,

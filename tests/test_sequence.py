@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.sequence import global_sequence, ordered_prefix
+from ledgerline.operators import sequence
+from ledgerline.operators.sequence import Prefix, global_sequence, ordered_prefix, ordered_prefixes
 from tests.oracle import assert_same_rows, spark_rows
 
 
@@ -87,3 +88,28 @@ def test_global_sequence_on_timestamps_is_gapless(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "order_id long, customer_id long, day date, amount long")
     assert _actual(df, 3).count() == 0
+
+
+def _actual_together(df, segment_rows):
+    x = ordered_prefixes(df, [
+        Prefix([], ["order_id"], position="seq"),
+        Prefix(["customer_id"], ["order_id"], position="pos_id"),
+        Prefix(["customer_id"], ["day", "order_id"], position="pos_day",
+               running_sums={"run": "amount"}, group_mins={"first_day": "day"}),
+    ], segment_rows=segment_rows)
+    return x.select("order_id", "seq", "pos_id", "pos_day", "run", "first_day")
+
+
+def test_orderings_planned_together_match_window(spark):
+    df = _frame(spark)
+    for segment_rows in (1, 2, 7, 10_000):
+        assert_same_rows(spark_rows(_actual_together(df, segment_rows)), spark_rows(_expected(df)),
+                         f"together {segment_rows}")
+
+
+def test_many_hot_groups_stay_distributed(spark, monkeypatch):
+    # With segment_rows=1 every group of two or more rows is hot; a limit of
+    # one forces the hot-group table to stay a distributed join side.
+    monkeypatch.setattr(sequence, "BROADCAST_HOT_GROUPS", 1)
+    df = _frame(spark)
+    assert_same_rows(spark_rows(_actual_together(df, 1)), spark_rows(_expected(df)), "distributed")
