@@ -144,39 +144,50 @@ def holiday_calendar(spark: SparkSession, first_year: int, last_year: int,
     )
 
 
-def is_holiday_pandas(dates: pd.Series, rules=US_FEDERAL_HOLIDAYS, observed: bool = True) -> pd.Series:
-    """The rules of :func:`is_holiday` evaluated on a pandas series of dates.
+def pandas_holiday_rule(rules=US_FEDERAL_HOLIDAYS, observed: bool = True):
+    """A pandas function of a date series that applies the rules of :func:`is_holiday`.
 
-    For Python models that flag holidays batch by batch; returns a nullable
-    boolean series, missing where the date is missing.
+    For Python models that flag holidays batch by batch.  The rules are
+    captured as plain tuples, so the returned function needs only pandas
+    where it runs.  It returns a nullable boolean series, missing where the
+    date is missing.
     """
-    import pandas as pd
-
-    d = pd.to_datetime(dates)
-    one_day = pd.Timedelta(days=1)
-
-    def fixed(x: pd.Series) -> pd.Series:
-        hit = pd.Series(False, index=x.index)
-        for r in rules:
-            if isinstance(r, FixedDate):
-                cond = (x.dt.month == r.month) & (x.dt.day == r.day)
-                if r.since is not None:
-                    cond &= x.dt.year >= r.since
-                hit |= cond
-        return hit
-
     # pandas weekdays run Monday = 0 ... Sunday = 6.
-    weekday = d.dt.weekday
-    hit = fixed(d)
-    if observed:
-        hit |= (weekday == 4) & fixed(d + one_day)
-        hit |= (weekday == 0) & fixed(d - one_day)
-    for r in rules:
-        if isinstance(r, NthWeekday):
-            base = (d.dt.month == r.month) & (weekday == (r.weekday + 5) % 7)
-            if r.n == -1:
-                week = (d + pd.Timedelta(days=7)).dt.month != r.month
+    fixed_rules = tuple((r.month, r.day, r.since) for r in rules if isinstance(r, FixedDate))
+    nth_rules = tuple((r.month, (r.weekday + 5) % 7, r.n) for r in rules if isinstance(r, NthWeekday))
+
+    def flag(dates):
+        import pandas as pd
+
+        d = pd.to_datetime(dates)
+        one_day = pd.Timedelta(days=1)
+
+        def fixed(x):
+            hit = pd.Series(False, index=x.index)
+            for month, day, since in fixed_rules:
+                cond = (x.dt.month == month) & (x.dt.day == day)
+                if since is not None:
+                    cond &= x.dt.year >= since
+                hit |= cond
+            return hit
+
+        weekday = d.dt.weekday
+        hit = fixed(d)
+        if observed:
+            hit |= (weekday == 4) & fixed(d + one_day)
+            hit |= (weekday == 0) & fixed(d - one_day)
+        for month, wd, n in nth_rules:
+            base = (d.dt.month == month) & (weekday == wd)
+            if n == -1:
+                week = (d + pd.Timedelta(days=7)).dt.month != month
             else:
-                week = (d.dt.day - 1) // 7 == (r.n - 1)
+                week = (d.dt.day - 1) // 7 == (n - 1)
             hit |= base & week
-    return hit.astype("boolean").mask(d.isna())
+        return hit.astype("boolean").mask(d.isna())
+
+    return flag
+
+
+def is_holiday_pandas(dates: pd.Series, rules=US_FEDERAL_HOLIDAYS, observed: bool = True) -> pd.Series:
+    """:func:`pandas_holiday_rule` applied to one series."""
+    return pandas_holiday_rule(rules, observed)(dates)

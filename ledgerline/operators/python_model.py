@@ -21,7 +21,9 @@ def python_model(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
 
     ``schema`` is the schema of the frames ``fn`` returns.  Batches are sized
     by ``spark.sql.execution.arrow.maxRecordsPerBatch``; ``fn`` must not rely on
-    seeing any particular rows together.
+    seeing any particular rows together.  ``fn`` is shipped to the executors:
+    it must be importable there, or be a closure over plain values (see
+    :func:`ledgerline.functions.calendar.pandas_holiday_rule`).
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -371,10 +371,6 @@ def flag_order_holidays(spark: SparkSession, source_dir: str) -> DataFrame:
     return calendar.flag_holidays(orders, "order_date")
 
 
-def _flag_spine_batch(batch):
-    return batch.assign(is_holiday=calendar.is_holiday_pandas(batch["date_day"]))
-
-
 def holiday_spine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every day of the order history with its holiday flag, from a Python model.
 
@@ -382,7 +378,12 @@ def holiday_spine(spark: SparkSession, source_dir: str) -> DataFrame:
     the executors, the way a team ships a model written in Python.
     """
     spine = calendar.spine_between(Sources(spark, source_dir).orders, "order_date")
-    return python_model(spine, _flag_spine_batch, "date_day date, is_holiday boolean")
+    flag = calendar.pandas_holiday_rule()
+
+    def add_flag(batch):
+        return batch.assign(is_holiday=flag(batch["date_day"]))
+
+    return python_model(spine, add_flag, "date_day date, is_holiday boolean")
 
 
 # Streams -----------------------------------------------------------------------
