@@ -9,9 +9,12 @@ a third of all orders, or the sequence is global, that task becomes the job.
 
 1. Per group, count rows and find the range of the leading sort key.  A group
    with more than ``rows_per_segment`` rows is *hot* and is cut into
-   ``ceil(n / rows_per_segment)`` segments of equal key width.  The segment
-   number never decreases along the sort order, so segment ``s`` holds only
-   rows that sort after every row of segment ``s - 1``.  Only hot groups come
+   ``ceil(n / rows_per_segment)`` segments of equal key width.  The range is
+   cut to approximate quantiles that leave a small tail at each end, and keys
+   beyond it join the end segments, so an outlying key does not empty the
+   middle.  The segment number never decreases along the sort order, so
+   segment ``s`` holds only rows that sort after every row of segment
+   ``s - 1``.  Only hot groups come
    back from this aggregation (at most ``n / rows_per_segment`` of them); an
    ordering without any is computed as the ordinary window.
 2. A window partitioned by ``(group, segment)`` gives each row its position and
@@ -102,7 +105,9 @@ def _hot_groups(df: DataFrame, partition_by: Sequence[str], group: str,
     One aggregation; at most ``count / rps`` groups qualify.  Up to
     :data:`BROADCAST_HOT_GROUPS` of them are brought back and joined by
     broadcast; a longer table stays distributed and adaptive execution picks
-    the join.
+    the join.  For a short table the range is then narrowed to approximate
+    quantiles over the hot groups' rows (:func:`_robust_ranges`), so one
+    outlying key cannot pull nearly every row into one segment.
     """
     aggs = [F.count(F.lit(1)).alias("__n")]
     for name, key in bounds.items():
@@ -115,10 +120,48 @@ def _hot_groups(df: DataFrame, partition_by: Sequence[str], group: str,
     rows = stats.limit(BROADCAST_HOT_GROUPS + 1).collect()
     if not rows:
         return None
-    small = len(rows) <= BROADCAST_HOT_GROUPS
-    table = df.sparkSession.createDataFrame(rows, stats.schema) if small else stats
+    if len(rows) > BROADCAST_HOT_GROUPS:
+        return stats.withColumn(f"{group}_nseg", F.ceil(F.col("__n") / F.lit(rps))).drop("__n")
+    rows = _robust_ranges(df, partition_by, group, bounds, rps, rows, stats.schema)
+    table = df.sparkSession.createDataFrame(rows, stats.schema)
     table = table.withColumn(f"{group}_nseg", F.ceil(F.col("__n") / F.lit(rps))).drop("__n")
-    return F.broadcast(table) if small else table
+    return F.broadcast(table)
+
+
+def _robust_ranges(df: DataFrame, partition_by: Sequence[str], group: str,
+                   bounds: Mapping[str, Column], rps: int, rows: list, schema) -> list:
+    """``rows`` with each key range cut to the quantiles that bound its tails.
+
+    Each tail holds about a quarter of a segment's share of the rows, so the
+    end segments, which take every key beyond the range, stay close to the
+    others.  One aggregation over the hot groups' rows only (joined to the
+    short list of hot groups by broadcast); approximate quantiles merge
+    map-side, so a hot group is not gathered into one task.
+    """
+    most = max(-(-r["__n"] // rps) for r in rows)
+    tail = 1.0 / (4 * most)
+    accuracy = max(10_000, 8 * most)
+    quantiles = [
+        F.percentile_approx(key, [tail, 1.0 - tail], accuracy).alias(name)
+        for name, key in bounds.items()
+    ]
+    if partition_by:
+        hot = df.sparkSession.createDataFrame(rows, schema).select(group)
+        members = df.withColumn(group, F.struct(*[F.col(c) for c in partition_by]))
+        found = members.join(F.broadcast(hot), group, "left_semi").groupBy(group).agg(*quantiles).collect()
+        ranges = {r[group]: r for r in found}
+    else:
+        ranges = {None: df.agg(*quantiles).first()}
+    out = []
+    for r in rows:
+        values = r.asDict()
+        q = ranges.get(values[group] if partition_by else None)
+        for name in bounds:
+            cut = q[name] if q is not None else None
+            if cut is not None and cut[0] is not None and cut[1] is not None:
+                values[f"{name}_lo"], values[f"{name}_hi"] = cut[0], cut[1]
+        out.append(tuple(values[f.name] for f in schema.fields))
+    return out
 
 
 def ordered_prefixes(df: DataFrame, prefixes: Sequence[Prefix], *,

@@ -32,3 +32,18 @@ def test_job_matches_reference(spark, request, folder, job):
     actual = spark_rows(getattr(q, job)(spark, data))
     expected = duckdb_rows(reference_sql(SQL_NAME.get(job, job)), data)
     assert_same_rows(actual, expected, job)
+
+
+# Jobs built on ordered sequences, rerun with tiny segments so that every
+# customer with a few orders, and the global sequence, take the split path.
+SEQUENCE_JOBS = ["fct_orders", "fct_customer_orders", "customer_orders_legacy", "transaction_seq",
+                 "legacy_running_clv", "scd2_time_in_status"]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("job", SEQUENCE_JOBS)
+def test_sequence_job_matches_reference_with_hot_groups(spark, request, tiny_segments, folder, job):
+    data = request.getfixturevalue(folder)
+    actual = spark_rows(getattr(q, job)(spark, data))
+    expected = duckdb_rows(reference_sql(SQL_NAME.get(job, job)), data)
+    assert_same_rows(actual, expected, job)

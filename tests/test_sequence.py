@@ -113,3 +113,25 @@ def test_many_hot_groups_stay_distributed(spark, monkeypatch):
     monkeypatch.setattr(sequence, "BROADCAST_HOT_GROUPS", 1)
     df = _frame(spark)
     assert_same_rows(spark_rows(_actual_together(df, 1)), spark_rows(_expected(df)), "distributed")
+
+
+def test_one_outlying_key_does_not_collapse_segments(spark):
+    # 1000 keys: 1..999 and one far outlier.  With min and max as the range,
+    # 999 rows would share the first of ten segments.
+    df = spark.createDataFrame([(i,) for i in range(1, 1000)] + [(10**12,)], "id long")
+    table = sequence._hot_groups(df, [], "__g", {"k": F.col("id").cast("double")}, 100)
+    (row,) = table.collect()
+    assert row["__g_nseg"] == 10
+    assert 1 <= row["k_lo"] < 100 and 900 < row["k_hi"] < 1000
+    seq = global_sequence(df, ["id"], "n", segment_rows=100)
+    got = sorted((r.id, r.n) for r in seq.collect())
+    assert got == [(k, i + 1) for i, k in enumerate(sorted([*range(1, 1000), 10**12]))]
+
+
+def test_outlier_in_a_hot_group(spark):
+    rows = [(i, 1) for i in range(1, 300)] + [(10**12, 1)] + [(1000 + i, 2) for i in range(5)]
+    df = spark.createDataFrame(rows, "order_id long, customer_id long")
+    x = ordered_prefix(df, ["customer_id"], ["order_id"], position="pos", segment_rows=30)
+    want = df.select("order_id", F.row_number().over(
+        Window.partitionBy("customer_id").orderBy("order_id")).cast("long"))
+    assert_same_rows(spark_rows(x.select("order_id", "pos")), spark_rows(want), "outlier")
