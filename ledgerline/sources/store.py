@@ -132,8 +132,10 @@ class AppendTable:
     def has_batch(self, number: int) -> bool:
         return number in self.batches()
 
-    def read(self, upto: int | None = None, with_batch: bool = False) -> DataFrame:
-        found = [(n, p) for n, p in self._complete() if upto is None or n <= upto]
+    def read(self, upto: int | None = None, with_batch: bool = False, after: int | None = None) -> DataFrame:
+        """Complete batches numbered above ``after`` and up to ``upto``."""
+        found = [(n, p) for n, p in self._complete()
+                 if (upto is None or n <= upto) and (after is None or n > after)]
         if not found:
             raise FileNotFoundError(f"no complete batch under {self.root}")
         df = self.spark.read.parquet(*[p for _, p in found])

@@ -18,7 +18,9 @@ to belong to it, so a payment moved to another order updates both.  Both
 logs are written under the micro-batch's epoch number and skipped when that
 batch is already complete: replaying a micro-batch changes nothing, and the
 query's checkpoint resumes after a stop without loss or double counting.
-There is no event-time watermark, so rows of any age apply.
+There is no event-time watermark, so rows of any age apply.  Snapshots of
+both logs, written every few batches, keep the reads of a micro-batch short
+(see :class:`PaymentRollupState`).
 """
 
 from __future__ import annotations
@@ -36,12 +38,26 @@ _DELETED = "__deleted"
 
 
 class PaymentRollupState:
-    """The two logs of the continuous rollup, under one folder."""
+    """The two logs of the continuous rollup, and their snapshots, under one folder.
+
+    Every ``compact_every`` micro-batches the current payment images and the
+    current rollup are also written as snapshots numbered by that batch.
+    Reads start from the latest snapshot and add only the batches after it,
+    so the work of a micro-batch does not grow with the length of the logs.
+    The latest row per key over a snapshot and the later batches is the
+    latest row over the whole log, so snapshots change no result.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16):
+        if compact_every < 1:
+            raise ValueError("compact_every must be positive")
+        root = root.rstrip("/")
         self.spark = spark
-        self.payments = AppendTable(spark, f"{root.rstrip('/')}/payments")
-        self.rollup = AppendTable(spark, f"{root.rstrip('/')}/rollup")
+        self.compact_every = compact_every
+        self.payments = AppendTable(spark, f"{root}/payments")
+        self.rollup = AppendTable(spark, f"{root}/rollup")
+        self.payment_images = AppendTable(spark, f"{root}/payment_images")
+        self.rollup_images = AppendTable(spark, f"{root}/rollup_images")
 
     def initialize(self, starting_payments: DataFrame) -> None:
         """Store the starting state as batch 0 of both logs (once)."""
@@ -52,10 +68,27 @@ class PaymentRollupState:
             rows = rollup_query(_current_images(start.withColumn(_FEED, F.lit(False))))
             self.rollup.append(rows.withColumn(_DELETED, F.lit(False)), 0)
 
+    def _since_snapshot(self, log: AppendTable, images: AppendTable, upto: int | None) -> DataFrame:
+        """Rows of the latest snapshot at or before ``upto`` plus the log batches after it."""
+        snapshots = [n for n in images.batches() if upto is None or n <= upto]
+        if not snapshots:
+            return log.read(upto=upto, with_batch=True)
+        last = snapshots[-1]
+        rows = images.read(upto=last, after=last - 1, with_batch=True)
+        later = [n for n in log.batches() if n > last and (upto is None or n <= upto)]
+        if later:
+            rows = rows.unionByName(log.read(upto=upto, after=last, with_batch=True))
+        return rows
+
+    def _payment_log(self, upto: int) -> DataFrame:
+        return self._since_snapshot(self.payments, self.payment_images, upto)
+
+    def _rollup_log(self, upto: int | None = None) -> DataFrame:
+        return self._since_snapshot(self.rollup, self.rollup_images, upto)
+
     def current_rollup(self) -> DataFrame:
         """The rollup as of the last complete batch: one row per order."""
-        log = self.rollup.read(with_batch=True)
-        latest = latest_per_key(log, "order_id", [AppendTable.BATCH_COLUMN])
+        latest = latest_per_key(self._rollup_log(), "order_id", [AppendTable.BATCH_COLUMN])
         return latest.filter(~F.col(_DELETED)).select(*ROLLUP_COLUMNS)
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
@@ -67,7 +100,7 @@ class PaymentRollupState:
         feed = batch.select(*cols).distinct().withColumn(_FEED, F.lit(True))
         self.payments.append(feed, number)
 
-        log = self.payments.read(upto=number, with_batch=True)
+        log = self._payment_log(upto=number)
         batch_rows = log.filter(F.col(AppendTable.BATCH_COLUMN) == number)
         before = log.filter(F.col(AppendTable.BATCH_COLUMN) < number)
         batch_ids = batch_rows.select("id").distinct()
@@ -92,6 +125,16 @@ class PaymentRollupState:
             F.lit(True).alias(_DELETED),
         )
         self.rollup.append(recomputed.unionByName(emptied), number)
+        if number % self.compact_every == 0:
+            self.compact(number)
+
+    def compact(self, number: int) -> None:
+        """Write the payment images and the rollup as of batch ``number`` as snapshots."""
+        cols = [f.name for f in PAYMENTS.fields]
+        payments = latest_per_key(self._payment_log(upto=number).select(*cols, _FEED), "id", ["_batched_at", _FEED])
+        self.payment_images.append(payments, number)
+        rollup = latest_per_key(self._rollup_log(upto=number), "order_id", [AppendTable.BATCH_COLUMN])
+        self.rollup_images.append(rollup.drop(AppendTable.BATCH_COLUMN), number)
 
 
 def _current_images(log_rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ must change nothing, and a later file must apply on top.
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators.merge import apply_change_feed, latest_per_key
@@ -33,7 +34,8 @@ def _drain(query):
     query.awaitTermination()
 
 
-def test_payment_rollup_stream(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [1, 2, 16])
+def test_payment_rollup_stream(spark, tmp_path, compact_every):
     start = [
         (1, 10, "credit_card", "success", 500, D, _t(0)),
         (2, 10, "coupon", "fail", 300, D, _t(0)),
@@ -52,7 +54,7 @@ def test_payment_rollup_stream(spark, tmp_path):
     later = [(5, 13, "bank_transfer", "fail", -50, D, _t(9))]
     feed_dir = str(tmp_path / "feed")
     _write_files(spark, feed, PAYMENTS, feed_dir, 3)
-    state = PaymentRollupState(spark, str(tmp_path / "state"))
+    state = PaymentRollupState(spark, str(tmp_path / "state"), compact_every=compact_every)
     state.initialize(spark.createDataFrame(start, PAYMENTS))
     ckpt = str(tmp_path / "ckpt")
     _drain(start_payment_rollup_stream(spark, f"{feed_dir}/*", state, ckpt, max_files_per_trigger=1))
@@ -67,6 +69,8 @@ def test_payment_rollup_stream(spark, tmp_path):
     spark.createDataFrame(later, PAYMENTS).coalesce(1).write.parquet(f"{feed_dir}/part9")
     _drain(start_payment_rollup_stream(spark, f"{feed_dir}/*", state, ckpt, max_files_per_trigger=1))
     assert_same_rows(spark_rows(state.current_rollup()), expected(feed + later), "after later file")
+    assert state.rollup_images.batches() == [n for n in range(1, 5) if n % compact_every == 0]
+    assert state.payment_images.batches() == state.rollup_images.batches()
 
 
 def test_event_upsert_stream(spark, tmp_path):
