@@ -22,6 +22,32 @@ RECOMMENDED_CONF = {
 
 WORK_DIR_CONF = "ledgerline.work.dir"
 
+MIB = 1024 * 1024
+
+
+def cluster_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256 * MIB) -> dict[str, str]:
+    """Partition sizing for a run over ``input_bytes`` of parquet on ``total_cores`` task slots.
+
+    Scans are split into ``partition_bytes`` pieces.  Shuffles start with
+    enough partitions for every reducer to take about ``partition_bytes`` of
+    the input (at least two waves of tasks, at most 200,000 partitions), and
+    adaptive execution coalesces them to the same advisory size once the
+    real sizes are known.  A partition more than four times that size, and
+    over 1 GiB, counts as skewed and is split in joins.
+    """
+    if input_bytes < 0 or total_cores < 1 or partition_bytes < MIB:
+        raise ValueError("need input_bytes >= 0, total_cores >= 1 and partition_bytes >= 1 MiB")
+    partitions = -(-input_bytes // partition_bytes)
+    partitions = min(max(partitions, 2 * total_cores), 200_000)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(max(4 * partition_bytes, 1024 * MIB)),
+    }
+
 
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the runtime SQL options the jobs assume."""
