@@ -205,9 +205,11 @@ def ordered_prefixes(df: DataFrame, prefixes: Sequence[Prefix], *,
             keys = ([g] if part else []) + [f"{tag}_segment"]
             plans.append((tag, prefixes[i], keys, F.col(nseg).isNotNull()))
 
-    # Windows inside segments (or whole groups), one exchange per ordering.
+    # Windows inside segments (or whole groups), one exchange per ordering.  A
+    # plain global window gathers its rows into one partition, which would
+    # also satisfy every later window; it goes last so the others stay parallel.
     out = staged
-    for tag, p, keys, _hot in plans:
+    for tag, p, keys, _hot in sorted(plans, key=lambda plan: not plan[2]):
         order = [F.asc_nulls_last(c) for c in p.order_by]
         w_local = Window.partitionBy(*keys).orderBy(*order)
         w_running = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
