@@ -16,7 +16,10 @@ a third of all orders, or the sequence is global, that task becomes the job.
    segment ``s`` holds only rows that sort after every row of segment
    ``s - 1``.  Only hot groups come
    back from this aggregation (at most ``n / rows_per_segment`` of them); an
-   ordering without any is computed as the ordinary window.
+   ordering without any is computed as the ordinary window.  Leading-key
+   values of hot groups that alone hold more than ``rows_per_segment`` rows
+   (a third of all orders on one day) get segments of their own, cut again
+   by the range of the second sort key.
 2. A window partitioned by ``(group, segment)`` gives each row its position and
    running sums inside its segment.  Cold groups are a single segment, so for
    them this is the ordinary window.
@@ -164,6 +167,66 @@ def _robust_ranges(df: DataFrame, partition_by: Sequence[str], group: str,
     return out
 
 
+def _numeric_or_none(df: DataFrame, name: str) -> Column | None:
+    try:
+        return _numeric_key(df, name)
+    except TypeError:
+        return None
+
+
+def _bunched_values(df: DataFrame, partition_by: Sequence[str], group: str, hot: Column,
+                    k1: Column, k2: Column, rps: int, tag: str) -> DataFrame | None:
+    """Per hot group, the leading-key values that alone hold more than ``rps`` rows.
+
+    Key-range segments cannot split rows that share one leading key.  For each
+    such value this returns the range of the second sort key and a number of
+    sub-segments, as one sorted array per group (``{tag}_bunch``).  One
+    aggregation over the rows of hot groups, partial before the shuffle; at
+    most ``n / rps`` values qualify.  None when there are none, or when there
+    are too many to broadcast (the result is still exact, only not split).
+    """
+    keys = [F.col(c) for c in partition_by]
+    rows = df.filter(hot & k1.isNotNull())
+    by = ([F.struct(*keys).alias(group)] if partition_by else []) + [k1.alias("__v")]
+    stats = (rows.groupBy(*by)
+             .agg(F.count(F.lit(1)).alias("__n"), F.min(k2).alias("__lo"), F.max(k2).alias("__hi"))
+             .filter(F.col("__n") > F.lit(rps)))
+    found = stats.limit(BROADCAST_HOT_GROUPS + 1).collect()
+    if not found or len(found) > BROADCAST_HOT_GROUPS:
+        return None
+    table = df.sparkSession.createDataFrame(found, stats.schema)
+    entry = F.struct(
+        F.col("__v").alias("v"), F.col("__lo").alias("lo"), F.col("__hi").alias("hi"),
+        F.ceil(F.col("__n") / F.lit(rps)).alias("nsub"),
+    )
+    if partition_by:
+        table = table.groupBy(group).agg(F.array_sort(F.collect_list(entry)).alias(f"{tag}_bunch"))
+    else:
+        table = table.agg(F.array_sort(F.collect_list(entry)).alias(f"{tag}_bunch"))
+    return F.broadcast(table)
+
+
+def _sub_segment(k1: Column, k2: Column, bunch: str, outer: Column) -> Column:
+    """Segment ``struct(outer, place, sub)`` that also splits bunched leading keys.
+
+    ``place`` is twice the number of bunched values below the row's leading
+    key, plus one when the key is itself bunched, so it never decreases along
+    the sort order; ``sub`` cuts a bunched value's rows by equal widths of the
+    second key (NULLs last) and is 0 elsewhere.
+    """
+    arr = F.col(bunch)
+    below = F.coalesce(F.size(F.filter(arr, lambda e: e["v"] < k1)), F.lit(0))
+    match = F.get(F.filter(arr, lambda e: e["v"] == k1), 0)
+    place = F.when(k1.isNull(), F.lit(0)).otherwise(
+        below * 2 + F.when(match.isNotNull(), F.lit(1)).otherwise(F.lit(0)))
+    width = (match["hi"] - match["lo"] + F.lit(1.0)) / match["nsub"]
+    inside = F.least(F.greatest(F.floor((k2 - match["lo"]) / width).cast("long"), F.lit(0)), match["nsub"] - 1)
+    sub = (F.when(match.isNull(), F.lit(0).cast("long"))
+           .when(k2.isNull(), match["nsub"].cast("long"))
+           .otherwise(inside))
+    return F.struct(outer.alias("s"), place.cast("long").alias("p"), sub.alias("q"))
+
+
 def ordered_prefixes(df: DataFrame, prefixes: Sequence[Prefix], *,
                      segment_rows: int | None = None) -> DataFrame:
     """Add the statistics of several orderings of ``df`` in one plan.
@@ -201,7 +264,16 @@ def ordered_prefixes(df: DataFrame, prefixes: Sequence[Prefix], *,
             staged = staged.join(hot_table, how="left")
         for i in members:
             tag = f"__seq{i}"
-            staged = staged.withColumn(f"{tag}_segment", _segment_expr(keys_of[tag], f"{tag}_lo", f"{tag}_hi", nseg))
+            segment = _segment_expr(keys_of[tag], f"{tag}_lo", f"{tag}_hi", nseg)
+            second = (_numeric_or_none(df, prefixes[i].order_by[1])
+                      if len(prefixes[i].order_by) > 1 else None)
+            bunch = None
+            if second is not None:
+                bunch = _bunched_values(staged, part, g, F.col(nseg).isNotNull(), keys_of[tag], second, rps, tag)
+            if bunch is not None:
+                staged = staged.join(bunch, g, "left") if part else staged.join(bunch, how="left")
+                segment = _sub_segment(keys_of[tag], second, f"{tag}_bunch", segment)
+            staged = staged.withColumn(f"{tag}_segment", segment)
             keys = ([g] if part else []) + [f"{tag}_segment"]
             plans.append((tag, prefixes[i], keys, F.col(nseg).isNotNull()))
 

@@ -135,3 +135,35 @@ def test_outlier_in_a_hot_group(spark):
     want = df.select("order_id", F.row_number().over(
         Window.partitionBy("customer_id").orderBy("order_id")).cast("long"))
     assert_same_rows(spark_rows(x.select("order_id", "pos")), spark_rows(want), "outlier")
+
+
+def test_rows_bunched_on_one_leading_key_are_split(spark):
+    # Customer 1: 300 orders on one day, a few on other days, and NULL days;
+    # the global ordering is bunched the same way.
+    day = dt.date(2021, 3, 3)
+    rows = [(i, 1, day, i % 7 - 2) for i in range(1, 301)]
+    rows += [(400, 1, dt.date(2021, 1, 1), 5), (401, 1, dt.date(2021, 9, 9), None),
+             (402, 1, None, 3), (403, 1, None, 1), (500, 2, day, 4), (501, None, day, 2)]
+    df = spark.createDataFrame(rows, "order_id long, customer_id long, day date, amount long")
+    hot = F.col("customer_id") == 1
+    bunch = sequence._bunched_values(
+        df, ["customer_id"], "__g", hot, F.unix_date("day").cast("double"),
+        F.col("order_id").cast("double"), 30, "t")
+    (entry,) = bunch.collect()
+    (value,) = entry["t_bunch"]
+    assert value["nsub"] == 10 and value["lo"] == 1 and value["hi"] == 300
+
+    by_day = Window.partitionBy("customer_id").orderBy(F.asc_nulls_last("day"), "order_id")
+    want = df.select(
+        "order_id",
+        F.row_number().over(by_day).cast("long"),
+        F.sum("amount").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        F.min("day").over(Window.partitionBy("customer_id")),
+        F.row_number().over(Window.orderBy(F.asc_nulls_last("day"), "order_id")).cast("long"),
+    )
+    got = ordered_prefixes(df, [
+        Prefix(["customer_id"], ["day", "order_id"], "pos", {"run": "amount"}, {"first": "day"}),
+        Prefix([], ["day", "order_id"], "seq"),
+    ], segment_rows=30)
+    assert_same_rows(spark_rows(got.select("order_id", "pos", "run", "first", "seq")),
+                     spark_rows(want), "bunched")
