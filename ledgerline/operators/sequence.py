@@ -269,10 +269,12 @@ def ordered_prefixes(df: DataFrame, prefixes: Sequence[Prefix], *,
                       if len(prefixes[i].order_by) > 1 else None)
             bunch = None
             if second is not None:
-                bunch = _bunched_values(staged, part, g, F.col(nseg).isNotNull(), keys_of[tag], second, rps, tag)
+                # The raw leading column, so distinct keys never compare equal.
+                lead = F.col(prefixes[i].order_by[0])
+                bunch = _bunched_values(staged, part, g, F.col(nseg).isNotNull(), lead, second, rps, tag)
             if bunch is not None:
                 staged = staged.join(bunch, g, "left") if part else staged.join(bunch, how="left")
-                segment = _sub_segment(keys_of[tag], second, f"{tag}_bunch", segment)
+                segment = _sub_segment(lead, second, f"{tag}_bunch", segment)
             staged = staged.withColumn(f"{tag}_segment", segment)
             keys = ([g] if part else []) + [f"{tag}_segment"]
             plans.append((tag, prefixes[i], keys, F.col(nseg).isNotNull()))

@@ -147,7 +147,7 @@ def test_rows_bunched_on_one_leading_key_are_split(spark):
     df = spark.createDataFrame(rows, "order_id long, customer_id long, day date, amount long")
     hot = F.col("customer_id") == 1
     bunch = sequence._bunched_values(
-        df, ["customer_id"], "__g", hot, F.unix_date("day").cast("double"),
+        df, ["customer_id"], "__g", hot, F.col("day"),
         F.col("order_id").cast("double"), 30, "t")
     (entry,) = bunch.collect()
     (value,) = entry["t_bunch"]
@@ -167,3 +167,14 @@ def test_rows_bunched_on_one_leading_key_are_split(spark):
     ], segment_rows=30)
     assert_same_rows(spark_rows(got.select("order_id", "pos", "run", "first", "seq")),
                      spark_rows(want), "bunched")
+
+
+def test_bunched_long_keys_beyond_double_precision_keep_their_order(spark):
+    # Two leading keys that round to the same double must not be merged
+    # into one bunched value.
+    big = 2**60
+    rows = [(big, i) for i in range(1, 41)] + [(big + 1, i) for i in range(1, 41)]
+    df = spark.createDataFrame(rows, "k long, id long")
+    got = global_sequence(df, ["k", "id"], "n", segment_rows=10)
+    want = sorted(rows)
+    assert sorted((r.n, r.k, r.id) for r in got.collect()) == [(i + 1, k, j) for i, (k, j) in enumerate(want)]
