@@ -52,9 +52,21 @@ def let(value: Column, use) -> Column:
 
 def repeated_words(words: Column, window: int) -> Column:
     """Words inside runs of ``window`` words that occur twice or more in the array."""
-    n = F.size(words) - window + 1
-    hashes = F.when(n > 0, F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, window))))
-    return let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), _covered(h, window)).otherwise(0)).cast("long")
+    repeats = lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), _covered(h, window)).otherwise(0)
+    return let(run_hashes(F.transform(words, lambda w: F.xxhash64(w)), window), repeats).cast("long")
+
+
+def run_hashes(hashes: Column, length: int) -> Column:
+    """A hash of every run of ``length`` elements, from two overlapping runs half as long."""
+    if length == 1:
+        return hashes
+    half = (length + 1) // 2
+
+    def pairs(h: Column) -> Column:
+        n = F.greatest(F.size(h) - (length - half), F.lit(0))
+        return F.zip_with(F.slice(h, 1, n), F.slice(h, length - half + 1, n), lambda x, y: F.xxhash64(x, y))
+
+    return let(run_hashes(hashes, half), pairs)
 
 
 def _covered(hashes: Column, window: int) -> Column:
