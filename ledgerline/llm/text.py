@@ -9,11 +9,15 @@ own and is never cut.
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,6 +53,19 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]
         at = end
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the workers, once in each application, so that they need no installation of it."""
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        root = Path(__file__).resolve().parents[1]
+        archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(), root.name), "zip", root.parent, root.name)
+        context.addPyFile(archive)
+        _shipped.add(context.applicationId)
+
+
 def map_texts(
     df: DataFrame, text: str, keep: list[str],
     make: Callable[[], Callable[[pa.RecordBatch], list]], fields: list[T.StructField],
@@ -59,6 +76,7 @@ def map_texts(
     ``row`` and ``text``) to one array for each field.  Because the kept columns stay
     inside ``row``, they may carry any name.
     """
+    ship_package(df.sparkSession)
     source = df.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"),
                        F.col(f"`{text}`").cast("string").alias("text"))
     names = ["row", *[f.name for f in fields]]
