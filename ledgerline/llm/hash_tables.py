@@ -72,8 +72,11 @@ def runs(parts: Iterable[tuple[np.ndarray, np.ndarray]], bits: int, kind: type)
 
 
 def write_table(sent: DataFrame, folder: str, name: str, kind: type, columns: int,
-                describe: Callable[[np.ndarray], list[float]], fields: str) -> DataFrame:
-    """Add up runs and write each part; returns one row of ``fields`` that describes it."""
+                describe: Callable[[np.ndarray], list[float]], fields: str, singles: bool = True) -> DataFrame:
+    """Add up runs and write each part; returns one row of ``fields`` that describes it.
+
+    Without ``singles`` hashes whose values are all 1 are left out, and read as 0.
+    """
     names = [f.split()[0] for f in fields.split(",")]
 
     def write(table: pa.Table) -> pa.Table:
@@ -84,7 +87,7 @@ def write_table(sent: DataFrame, folder: str, name: str, kind: type, columns: in
         # Single occurrences are most of a table, and take no room for their count.
         ones = (values == 1).all(axis=1)
         part = table["part"][0].as_py()
-        for end, array in (("one", hashes[ones]), ("many", hashes[~ones]), ("values", values[~ones])):
+        for end, array in (("one", hashes[ones & singles]), ("many", hashes[~ones]), ("values", values[~ones])):
             fresh = os.path.join(folder, f".{name}-{part}-{end}-{uuid4().hex}")
             array.tofile(fresh)
             os.replace(fresh, os.path.join(folder, f"{name}-{part}.{end}"))
