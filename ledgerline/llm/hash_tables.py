@@ -14,9 +14,12 @@ from urllib.parse import urlsplit
 from uuid import uuid4
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerline.llm.text import ship_package
 from ledgerline.session import run_dir
 
 RUN_SCHEMA = "part int, size long, hashes binary, data binary"
@@ -127,3 +130,29 @@ class HashTable:
                 found = many[place] == own
                 out[a:b][found] = values[place[found]]
         return out[back]
+
+
+_opened: dict[str, HashTable] = {}
+
+
+def member_of(hashes: DataFrame, of: Column) -> Column:
+    """Whether the 64-bit hash ``of`` a row is among ``hashes`` (one column of longs).
+
+    The hashes become a mapped table, so rows are tested where they are: wide rows need no
+    shuffle to be filtered by a long list.
+    """
+    hashes, spark = hashes.toDF("hash"), hashes.sparkSession
+    ship_package(spark)
+    folder, bits = mounted_folder(spark, "members"), max(4, (hashes.count() >> 20).bit_length())
+
+    def send(batches):
+        keys = (batch.column("hash").to_numpy().view(np.uint64) for batch in batches)
+        return runs(((k, np.ones((len(k), 1), np.uint32)) for k in keys), bits, np.uint32)
+
+    write_table(hashes.mapInArrow(send, RUN_SCHEMA), folder, "members", np.uint32, 1, lambda v: [len(v)], "n").agg(F.sum("n")).first()
+
+    def test(keys: pd.Series) -> pd.Series:
+        table = _opened.setdefault(folder, HashTable(folder, "members", bits, np.uint32, 1))
+        return pd.Series(table.get(keys.to_numpy(np.int64).view(np.uint64))[:, 0] > 0)
+
+    return F.pandas_udf(test, "boolean")(of)
