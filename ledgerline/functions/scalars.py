@@ -33,11 +33,6 @@ def register_safe_divide(spark: SparkSession) -> None:
     )
 
 
-def coalesce_default(c: Column | str, default) -> Column:
-    """``c``, or ``default`` where it is NULL."""
-    return F.coalesce(as_column(c), F.lit(default))
-
-
 def timestamp_literal(value: dt.datetime | str) -> Column:
     """A timestamp without time zone, as a literal.
 
@@ -49,32 +44,6 @@ def timestamp_literal(value: dt.datetime | str) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def date_literal(value: dt.date | str) -> Column:
-    if isinstance(value, dt.date):
-        value = value.isoformat()
-    return F.lit(value).cast("date")
-
-
-def to_date(c: Column | str) -> Column:
-    """Text to a date (``yyyy-MM-dd``); malformed text fails under ANSI mode."""
-    return as_column(c).cast("date")
-
-
-def to_timestamp(c: Column | str) -> Column:
-    """Text to a timestamp without time zone."""
-    return as_column(c).cast("timestamp_ntz")
-
-
-def minus_interval(ts: Column | str, **duration) -> Column:
-    """``ts`` minus a fixed duration, e.g. ``minus_interval(c, days=3)``."""
-    return as_column(ts) - F.lit(dt.timedelta(**duration))
-
-
-def stamp_load_time(now: dt.datetime | str) -> Column:
-    """The run's load time, passed in once per run so reruns repeat exactly."""
-    return timestamp_literal(now)
-
-
 # Open type-2 versions and "never" bounds use this timestamp.
 FAR_FUTURE = dt.datetime(9999, 12, 31)
 # High-water mark of an empty table.

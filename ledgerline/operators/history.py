@@ -199,8 +199,7 @@ def time_in_status(history: DataFrame, key: str, state: str = "status",
         .filter(~F.col("__end").eqNullSafe(timestamp_literal(sentinel)))
         .withColumn(
             "__hours",
-            (F.unix_micros(F.col("__end").cast("timestamp")) - F.unix_micros(F.col("__start").cast("timestamp")))
-            .cast("double") / F.lit(3_600_000_000.0),
+            (F.col("__end") - F.col("__start")).cast("interval second").cast("decimal(18,6)").cast("double") / F.lit(3600.0),
         )
     )
     return stays.groupBy(state).agg(

@@ -69,11 +69,6 @@ def check_no_leading_space(df: DataFrame, column: str) -> DataFrame:
     return df.filter(F.col(column).rlike(LEADING_SPACE_PATTERN))
 
 
-def negative_totals(df: DataFrame, group: str, amount: Column, total_name: str = "total_amount") -> DataFrame:
-    """Groups whose summed ``amount`` is below zero; NULL totals pass."""
-    return df.groupBy(group).agg(F.sum(amount).alias(total_name)).filter(F.col(total_name) < 0)
-
-
 # Grading ------------------------------------------------------------------
 
 _COMPARISONS = {
@@ -164,10 +159,8 @@ def freshness(rules: Iterable[FreshnessRule], now: dt.datetime) -> DataFrame:
     parts = []
     for rule in rules:
         newest = rule.rows.agg(F.max(rule.loaded_at).cast("timestamp_ntz").alias("max_loaded_at"))
-        micros = (
-            F.unix_micros(now_lit.cast("timestamp")) - F.unix_micros(F.col("max_loaded_at").cast("timestamp"))
-        ).cast("decimal(20,0)")
-        age = F.floor(micros / F.lit(1_000_000)).cast("long")
+        # Wall-clock times are subtracted as they are: a session's time zone must not stretch an age.
+        age = F.floor((now_lit - F.col("max_loaded_at")).cast("interval second").cast("decimal(18,6)")).cast("long")
         warn_s = int(rule.warn_after.total_seconds())
         error_s = int(rule.error_after.total_seconds())
         parts.append(
@@ -187,13 +180,3 @@ def freshness(rules: Iterable[FreshnessRule], now: dt.datetime) -> DataFrame:
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
-
-
-def violations_summary(spark: SparkSession, named: dict[str, DataFrame]) -> DataFrame:
-    """Row counts of several violation sets, as ``check_name, failures``."""
-    schema = T.StructType([T.StructField("check_name", T.StringType()), T.StructField("failures", T.LongType())])
-    result = spark.createDataFrame([], schema)
-    for name, df in named.items():
-        result = result.unionByName(df.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(name).alias("check_name"), F.col("failures").cast("long")))
-    return result

@@ -5,32 +5,20 @@ by k`` put every row of a group into one task, and with no ``partition by``
 Spark moves the whole table into a single partition.  When one customer holds
 a third of all orders, or the sequence is global, that task becomes the job.
 
-:func:`ordered_prefixes` computes the same numbers in three steps:
-
-1. Per group, count rows and find the range of the leading sort key.  A group
-   with more than ``rows_per_segment`` rows is *hot* and is cut into
-   ``ceil(n / rows_per_segment)`` segments of equal key width.  The range is
-   cut to approximate quantiles that leave a small tail at each end, and keys
-   beyond it join the end segments, so an outlying key does not empty the
-   middle.  The segment number never decreases along the sort order, so
-   segment ``s`` holds only rows that sort after every row of segment
-   ``s - 1``.  Only hot groups come
-   back from this aggregation (at most ``n / rows_per_segment`` of them); an
-   ordering without any is computed as the ordinary window.  Leading-key
-   values of hot groups that alone hold more than ``rows_per_segment`` rows
-   (a third of all orders on one day) get segments of their own, cut again
-   by the range of the second sort key.
-2. A window partitioned by ``(group, segment)`` gives each row its position and
-   running sums inside its segment.  Cold groups are a single segment, so for
-   them this is the ordinary window.
-3. The per-segment totals of hot groups (at most about ``2 n /
-   rows_per_segment`` rows in all) are turned into exclusive prefix sums over
-   segments and added back.
-
-Everything is deterministic (counts, minima and maxima, no sampling), so a
-lost task recomputes to the same segments.  NULL sort keys sort last, in the
-last segment.  The order must be total within a group for positions to be
-repeatable; put a unique column last.
+:func:`ordered_prefixes` cuts every group into ranges of its sort key instead:
+
+1. A row's range follows from its own sort keys: the day of a date or a
+   timestamp, and an interval of fixed width of a number.  Days are exact, so a
+   number that follows a date cuts each day again.  A range of unique whole
+   numbers holds no more rows than it is wide, however large the group is.
+2. A window partitioned by group and range numbers and sums the rows inside it.
+3. A grouped count gives the totals of every range.  Their running sums over a
+   group's ranges are what comes before each range, and are added to its rows.
+
+The plan is the same for every input: nothing is probed while it is built, and
+no size switches anything.  NULL sort keys sort last, in a range of their own.
+The order must be total within a group for positions to be repeatable; put a
+unique column last.
 """
 
 from __future__ import annotations
@@ -42,43 +30,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ROWS_PER_SEGMENT_CONF = "ledgerline.sequence.rowsPerSegment"
-DEFAULT_ROWS_PER_SEGMENT = 1_000_000
-# Largest table of hot groups joined by broadcast.
-BROADCAST_HOT_GROUPS = 100_000
+RANGE_WIDTH_CONF = "ledgerline.sequence.rowsPerSegment"
+DEFAULT_RANGE_WIDTH = 1_000_000
+DAY_MICROS = 86_400_000_000
 
-def rows_per_segment(df: DataFrame, override: int | None = None) -> int:
-    if override is not None:
-        value = int(override)
-    else:
-        value = int(df.sparkSession.conf.get(ROWS_PER_SEGMENT_CONF, str(DEFAULT_ROWS_PER_SEGMENT)))
-    if value < 1:
+
+def range_width(df: DataFrame, override: int | None = None) -> int:
+    """Width of the ranges of numeric keys: the argument, or else the session's setting."""
+    width = int(override if override is not None else df.sparkSession.conf.get(RANGE_WIDTH_CONF, str(DEFAULT_RANGE_WIDTH)))
+    if width < 1:
         raise ValueError("rows per segment must be positive")
-    return value
+    return width
 
 
-def _numeric_key(df: DataFrame, name: str) -> Column:
-    """The leading sort key as a double that preserves its order."""
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c).cast("double")
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
-    if isinstance(dtype, (T.NumericType,)):
-        return c.cast("double")
-    raise TypeError(f"cannot segment on column {name!r} of type {dtype.simpleString()}")
+def _ranges(df: DataFrame, order_by: Sequence[str], width: int) -> list[Column]:
+    """The range of each leading sort key; later keys count while the earlier ranges are single values."""
+    found = []
+    for name in order_by:
+        dtype, c = df.schema[name].dataType, F.col(name)
+        if isinstance(dtype, T.DateType):
+            found.append(_last_if_null(F.unix_date(c).cast("long")))
+            continue
+        if isinstance(dtype, T.TimestampNTZType):
+            found.append(_last_if_null(F.unix_date(c.cast("date")).cast("long")))
+        elif isinstance(dtype, T.TimestampType):
+            found.append(_last_if_null(F.floor(F.unix_micros(c) / DAY_MICROS).cast("long")))
+        elif isinstance(dtype, T.NumericType):
+            found.append(_last_if_null(F.floor(c / F.lit(width))))
+        elif not found:
+            raise TypeError(f"cannot cut {name!r} of type {dtype.simpleString()} into ranges")
+        break
+    return found
 
 
-def _segment_expr(key: Column, lo: str, hi: str, nseg: str) -> Column:
-    width = (F.col(hi) - F.col(lo) + F.lit(1.0)) / F.col(nseg)
-    inside = F.floor((key - F.col(lo)) / width).cast("long")
-    clamped = F.least(F.greatest(inside, F.lit(0)), F.col(nseg) - 1)
-    return (
-        F.when(F.col(nseg).isNull(), F.lit(0).cast("long"))
-        .when(key.isNull(), F.col(nseg).cast("long"))
-        .otherwise(clamped)
-    )
+def _last_if_null(value: Column) -> Column:
+    return F.struct(value.isNull().alias("missing"), value.alias("value"))
 
 
 @dataclass(frozen=True)
@@ -101,243 +87,51 @@ class Prefix:
     group_mins: Mapping[str, str] = field(default_factory=dict)
 
 
-def _hot_groups(df: DataFrame, partition_by: Sequence[str], group: str,
-                bounds: Mapping[str, Column], rps: int) -> DataFrame | None:
-    """Groups of more than ``rps`` rows with the range of each sort key, or None.
-
-    One aggregation; at most ``count / rps`` groups qualify.  Up to
-    :data:`BROADCAST_HOT_GROUPS` of them are brought back and joined by
-    broadcast; a longer table stays distributed and adaptive execution picks
-    the join.  For a short table the range is then narrowed to approximate
-    quantiles over the hot groups' rows (:func:`_robust_ranges`), so one
-    outlying key cannot pull nearly every row into one segment.
-    """
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    for name, key in bounds.items():
-        aggs += [F.min(key).alias(f"{name}_lo"), F.max(key).alias(f"{name}_hi")]
-    if partition_by:
-        stats = df.groupBy(F.struct(*[F.col(c) for c in partition_by]).alias(group)).agg(*aggs)
-    else:
-        stats = df.agg(*aggs)
-    stats = stats.filter(F.col("__n") > F.lit(rps))
-    rows = stats.limit(BROADCAST_HOT_GROUPS + 1).collect()
-    if not rows:
-        return None
-    if len(rows) > BROADCAST_HOT_GROUPS:
-        return stats.withColumn(f"{group}_nseg", F.ceil(F.col("__n") / F.lit(rps))).drop("__n")
-    rows = _robust_ranges(df, partition_by, group, bounds, rps, rows, stats.schema)
-    table = df.sparkSession.createDataFrame(rows, stats.schema)
-    table = table.withColumn(f"{group}_nseg", F.ceil(F.col("__n") / F.lit(rps))).drop("__n")
-    return F.broadcast(table)
-
-
-def _robust_ranges(df: DataFrame, partition_by: Sequence[str], group: str,
-                   bounds: Mapping[str, Column], rps: int, rows: list, schema) -> list:
-    """``rows`` with each key range cut to the quantiles that bound its tails.
-
-    Each tail holds about a quarter of a segment's share of the rows, so the
-    end segments, which take every key beyond the range, stay close to the
-    others.  One aggregation over the hot groups' rows only (joined to the
-    short list of hot groups by broadcast); approximate quantiles merge
-    map-side, so a hot group is not gathered into one task.
-    """
-    most = max(-(-r["__n"] // rps) for r in rows)
-    tail = 1.0 / (4 * most)
-    accuracy = max(10_000, 8 * most)
-    quantiles = [
-        F.percentile_approx(key, [tail, 1.0 - tail], accuracy).alias(name)
-        for name, key in bounds.items()
-    ]
-    if partition_by:
-        hot = df.sparkSession.createDataFrame(rows, schema).select(group)
-        members = df.withColumn(group, F.struct(*[F.col(c) for c in partition_by]))
-        found = members.join(F.broadcast(hot), group, "left_semi").groupBy(group).agg(*quantiles).collect()
-        ranges = {r[group]: r for r in found}
-    else:
-        ranges = {None: df.agg(*quantiles).first()}
-    out = []
-    for r in rows:
-        values = r.asDict()
-        q = ranges.get(values[group] if partition_by else None)
-        for name in bounds:
-            cut = q[name] if q is not None else None
-            if cut is not None and cut[0] is not None and cut[1] is not None:
-                values[f"{name}_lo"], values[f"{name}_hi"] = cut[0], cut[1]
-        out.append(tuple(values[f.name] for f in schema.fields))
-    return out
-
-
-def _numeric_or_none(df: DataFrame, name: str) -> Column | None:
-    try:
-        return _numeric_key(df, name)
-    except TypeError:
-        return None
-
-
-def _bunched_values(df: DataFrame, partition_by: Sequence[str], group: str, hot: Column,
-                    k1: Column, k2: Column, rps: int, tag: str) -> DataFrame | None:
-    """Per hot group, the leading-key values that alone hold more than ``rps`` rows.
-
-    Key-range segments cannot split rows that share one leading key.  For each
-    such value this returns the range of the second sort key and a number of
-    sub-segments, as one sorted array per group (``{tag}_bunch``).  One
-    aggregation over the rows of hot groups, partial before the shuffle; at
-    most ``n / rps`` values qualify.  None when there are none, or when there
-    are too many to broadcast (the result is still exact, only not split).
-    """
-    keys = [F.col(c) for c in partition_by]
-    rows = df.filter(hot & k1.isNotNull())
-    by = ([F.struct(*keys).alias(group)] if partition_by else []) + [k1.alias("__v")]
-    stats = (rows.groupBy(*by)
-             .agg(F.count(F.lit(1)).alias("__n"), F.min(k2).alias("__lo"), F.max(k2).alias("__hi"))
-             .filter(F.col("__n") > F.lit(rps)))
-    found = stats.limit(BROADCAST_HOT_GROUPS + 1).collect()
-    if not found or len(found) > BROADCAST_HOT_GROUPS:
-        return None
-    table = df.sparkSession.createDataFrame(found, stats.schema)
-    entry = F.struct(
-        F.col("__v").alias("v"), F.col("__lo").alias("lo"), F.col("__hi").alias("hi"),
-        F.ceil(F.col("__n") / F.lit(rps)).alias("nsub"),
-    )
-    if partition_by:
-        table = table.groupBy(group).agg(F.array_sort(F.collect_list(entry)).alias(f"{tag}_bunch"))
-    else:
-        table = table.agg(F.array_sort(F.collect_list(entry)).alias(f"{tag}_bunch"))
-    return F.broadcast(table)
-
-
-def _sub_segment(k1: Column, k2: Column, bunch: str, outer: Column) -> Column:
-    """Segment ``struct(outer, place, sub)`` that also splits bunched leading keys.
-
-    ``place`` is twice the number of bunched values below the row's leading
-    key, plus one when the key is itself bunched, so it never decreases along
-    the sort order; ``sub`` cuts a bunched value's rows by equal widths of the
-    second key (NULLs last) and is 0 elsewhere.
-    """
-    arr = F.col(bunch)
-    below = F.coalesce(F.size(F.filter(arr, lambda e: e["v"] < k1)), F.lit(0))
-    match = F.get(F.filter(arr, lambda e: e["v"] == k1), 0)
-    place = F.when(k1.isNull(), F.lit(0)).otherwise(
-        below * 2 + F.when(match.isNotNull(), F.lit(1)).otherwise(F.lit(0)))
-    width = (match["hi"] - match["lo"] + F.lit(1.0)) / match["nsub"]
-    inside = F.least(F.greatest(F.floor((k2 - match["lo"]) / width).cast("long"), F.lit(0)), match["nsub"] - 1)
-    sub = (F.when(match.isNull(), F.lit(0).cast("long"))
-           .when(k2.isNull(), match["nsub"].cast("long"))
-           .otherwise(inside))
-    return F.struct(outer.alias("s"), place.cast("long").alias("p"), sub.alias("q"))
+def _before(segments: DataFrame, tag: str, p: Prefix) -> DataFrame:
+    """What precedes each range within its group, and the minima of the whole group."""
+    totals = segments.groupBy(tag).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(source).alias(f"sum_{o}") for o, source in p.running_sums.items()],
+        *[F.min(source).alias(f"min_{o}") for o, source in p.group_mins.items()])
+    group = Window.partitionBy(F.col(tag)["group"])
+    earlier = group.orderBy(tag).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(
+        tag, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(f"{tag}_n"),
+        *[F.sum(f"sum_{o}").over(earlier).alias(f"{tag}_sum_{o}") for o in p.running_sums],
+        *[F.min(f"min_{o}").over(group).alias(f"{tag}_min_{o}") for o in p.group_mins])
 
 
 def ordered_prefixes(df: DataFrame, prefixes: Sequence[Prefix], *,
                      segment_rows: int | None = None) -> DataFrame:
     """Add the statistics of several orderings of ``df`` in one plan.
 
-    One small aggregation per distinct ``partition_by`` finds the hot groups
-    (this runs when the plan is built).  An ordering without hot groups is an
-    ordinary window.  For the others, segments, segment totals and offsets
-    are computed from ``df`` itself, so the windows still form one chain:
-    each ordering costs one exchange and one sort of the rows, and the
-    offsets of hot groups join back as small tables.
+    Each ordering costs one exchange and one sort of the rows, and a grouped
+    count whose totals join back on the keys the rows are already dealt by.
     """
-    rps = rows_per_segment(df, segment_rows)
-    original = df.columns
-    for p in prefixes:
+    width = range_width(df, segment_rows)
+    rows, added = df, []
+    for i, p in enumerate(prefixes):
         if not p.order_by:
             raise ValueError("order_by must name at least one column")
-
-    partitionings: dict[tuple[str, ...], list[int]] = {}
+        group = F.struct(*[F.col(c) for c in p.partition_by]) if p.partition_by else F.lit(0)
+        cuts = [c.alias(f"r{k}") for k, c in enumerate(_ranges(df, p.order_by, width))]
+        rows = rows.withColumn(f"__seq{i}", F.struct(group.alias("group"), *cuts))
+    out = rows
     for i, p in enumerate(prefixes):
-        partitionings.setdefault(tuple(p.partition_by), []).append(i)
-
-    staged = df
-    plans = []
-    for j, (part, members) in enumerate(partitionings.items()):
-        g, nseg = f"__seqg{j}", f"__seqg{j}_nseg"
-        keys_of = {f"__seq{i}": _numeric_key(df, prefixes[i].order_by[0]) for i in members}
-        hot_table = _hot_groups(df, part, g, keys_of, rps)
-        if hot_table is None:
-            for i in members:
-                plans.append((f"__seq{i}", prefixes[i], list(part), None))
-            continue
-        if part:
-            staged = staged.withColumn(g, F.struct(*[F.col(c) for c in part])).join(hot_table, g, "left")
-        else:
-            staged = staged.join(hot_table, how="left")
-        for i in members:
-            tag = f"__seq{i}"
-            segment = _segment_expr(keys_of[tag], f"{tag}_lo", f"{tag}_hi", nseg)
-            second = (_numeric_or_none(df, prefixes[i].order_by[1])
-                      if len(prefixes[i].order_by) > 1 else None)
-            bunch = None
-            if second is not None:
-                # The raw leading column, so distinct keys never compare equal.
-                lead = F.col(prefixes[i].order_by[0])
-                bunch = _bunched_values(staged, part, g, F.col(nseg).isNotNull(), lead, second, rps, tag)
-            if bunch is not None:
-                staged = staged.join(bunch, g, "left") if part else staged.join(bunch, how="left")
-                segment = _sub_segment(lead, second, f"{tag}_bunch", segment)
-            staged = staged.withColumn(f"{tag}_segment", segment)
-            keys = ([g] if part else []) + [f"{tag}_segment"]
-            plans.append((tag, prefixes[i], keys, F.col(nseg).isNotNull()))
-
-    # Windows inside segments (or whole groups), one exchange per ordering.  A
-    # plain global window gathers its rows into one partition, which would
-    # also satisfy every later window; it goes last so the others stay parallel.
-    out = staged
-    for tag, p, keys, _hot in sorted(plans, key=lambda plan: not plan[2]):
-        order = [F.asc_nulls_last(c) for c in p.order_by]
-        w_local = Window.partitionBy(*keys).orderBy(*order)
-        w_running = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        w_segment = Window.partitionBy(*keys)
-        cols = []
-        if p.position:
-            cols.append(F.row_number().over(w_local).cast("long").alias(f"{tag}_lpos"))
-        cols += [F.sum(src).over(w_running).alias(f"{tag}_lsum_{o}") for o, src in p.running_sums.items()]
-        cols += [F.min(src).over(w_segment).alias(f"{tag}_lmin_{o}") for o, src in p.group_mins.items()]
-        out = out.select("*", *cols)
-
-    # Per-segment totals of hot groups, then exclusive prefixes over segments.
-    for tag, p, keys, hot in plans:
-        if hot is None:
-            continue
-        aggs = [F.count(F.lit(1)).alias("__seg_n")]
-        aggs += [F.sum(src).alias(f"__seg_sum_{o}") for o, src in p.running_sums.items()]
-        aggs += [F.min(src).alias(f"__seg_min_{o}") for o, src in p.group_mins.items()]
-        seg_stats = staged.filter(hot).groupBy(*keys).agg(*aggs)
-        group_keys = keys[:-1]
-        w_group = Window.partitionBy(*group_keys) if group_keys else Window.partitionBy(F.lit(0))
-        w_before = w_group.orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = seg_stats.select(
-            *keys,
-            F.sum("__seg_n").over(w_before).alias(f"{tag}_opos"),
-            *[F.sum(f"__seg_sum_{o}").over(w_before).alias(f"{tag}_osum_{o}") for o in p.running_sums],
-            *[F.min(f"__seg_min_{o}").over(w_group).alias(f"{tag}_gmin_{o}") for o in p.group_mins],
-        )
-        out = out.join(offsets, keys, "left")
-
-    result = []
-    for tag, p, keys, hot in plans:
+        tag = f"__seq{i}"
+        inside = Window.partitionBy(tag).orderBy(*[F.asc_nulls_last(c) for c in p.order_by])
+        up_to = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        own = [F.row_number().over(inside).alias(f"{tag}_at")] if p.position else []
+        own += [F.sum(source).over(up_to).alias(f"{tag}_upto_{o}") for o, source in p.running_sums.items()]
+        out = out.select("*", *own).join(_before(rows, tag, p), tag)
         if p.position:
-            pos = F.col(f"{tag}_lpos")
-            if hot is not None:
-                pos = pos + F.coalesce(F.col(f"{tag}_opos"), F.lit(0))
-            result.append(pos.cast("long").alias(p.position))
+            added.append((F.col(f"{tag}_at") + F.col(f"{tag}_n")).cast("long").alias(p.position))
         for o in p.running_sums:
-            loc = F.col(f"{tag}_lsum_{o}")
-            if hot is None:
-                result.append(loc.alias(o))
-                continue
-            off = F.col(f"{tag}_osum_{o}")
-            dtype = out.schema[f"{tag}_lsum_{o}"].dataType
-            total = F.when(loc.isNull() & off.isNull(), F.lit(None)).otherwise(
-                F.coalesce(loc, F.lit(0)) + F.coalesce(off, F.lit(0))
-            )
-            result.append(total.cast(dtype).alias(o))
-        for o in p.group_mins:
-            if hot is None:
-                result.append(F.col(f"{tag}_lmin_{o}").alias(o))
-            else:
-                result.append(F.when(hot, F.col(f"{tag}_gmin_{o}")).otherwise(F.col(f"{tag}_lmin_{o}")).alias(o))
-    return out.select(*[F.col(c) for c in original], *result)
+            here, earlier = F.col(f"{tag}_upto_{o}"), F.col(f"{tag}_sum_{o}")
+            total = F.coalesce(here + earlier, here, earlier)
+            added.append(total.cast(out.schema[f"{tag}_upto_{o}"].dataType).alias(o))
+        added += [F.col(f"{tag}_min_{o}").alias(o) for o in p.group_mins]
+    return out.select(*[F.col(c) for c in df.columns], *added)
 
 
 def ordered_prefix(

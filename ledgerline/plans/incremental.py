@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import merge
 from ledgerline.plans.marts import order_payments, settled
 from ledgerline.plans.staging import stg_payments
+from ledgerline.session import run_dir
 from ledgerline.sources.store import AppendTable, VersionedTable
 
 ROLLUP_KEY = "order_id"
@@ -79,8 +80,10 @@ def recompute_touched(target: DataFrame, source_payments: DataFrame,
 
 
 def _stage(df: DataFrame, what: str) -> DataFrame:
-    """Materialize merge rows once (reliable checkpoint) and validate their keys."""
-    staged = df.checkpoint(eager=True)
+    """Write merge rows once, as a table of this run, and validate their keys."""
+    path = run_dir(df.sparkSession, "staged")
+    df.write.parquet(path)
+    staged = df.sparkSession.read.schema(df.schema).parquet(path)
     merge.assert_no_null_keys(staged, ROLLUP_KEY, what)
     merge.assert_unique_keys(staged, ROLLUP_KEY, what)
     return staged

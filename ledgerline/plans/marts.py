@@ -23,24 +23,12 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.sequence import Prefix, ordered_prefixes
 
-FACT_COLUMNS = [
-    "order_id", "customer_id", "order_placed_at", "order_status", "total_order_amount",
-    "payment_finalized_date", "transaction_seq", "customer_sales_seq", "nvsr", "fdos",
-    "running_clv",
-]
-
 CUSTOMER_ORDER_COLUMNS = [
     "order_id", "customer_id", "order_placed_at", "order_status", "total_amount_paid",
     "payment_finalized_date", "customer_first_name", "customer_last_name", "transaction_seq",
     "customer_sales_seq", "nvsr", "running_clv", "fdos",
 ]
 
-DIM_COLUMNS = [
-    "customer_id", "customer_first_name", "customer_last_name", "first_order_date",
-    "most_recent_order_date", "number_of_orders", "lifetime_value",
-]
-
-
 def settled(status: Column | str = "payment_status") -> Column:
     """A payment that has not failed: status present and not exactly 'fail'.
 

@@ -24,8 +24,7 @@ from ledgerline.operators.python_model import python_model
 from ledgerline.operators.sequence import global_sequence, ordered_prefix
 from ledgerline.plans import build, checks, incremental, marts, snapshots, staging
 from ledgerline.session import run_dir
-from ledgerline.sources.schemas import SOURCE_SCHEMAS
-from ledgerline.sources.store import VersionedTable
+from ledgerline.sources.store import VersionedTable, materialize_table
 from ledgerline.sources.tables import Sources, stream_path
 from ledgerline.streaming.events import EventTable, start_event_stream
 from ledgerline.streaming.payments import PaymentRollupState, start_payment_rollup_stream
@@ -66,36 +65,51 @@ def _rollup(s: Sources) -> DataFrame:
     return marts.order_payments(staging.stg_payments(s.payments))
 
 
+def _published(spark: SparkSession, job: str, rows: DataFrame) -> DataFrame:
+    """``rows`` written as the job's table, and read back from it."""
+    return materialize_table(rows, VersionedTable(spark, run_dir(spark, job)))
+
+
 def int_order_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """The payment rollup, written as a table keyed by order id."""
-    table = VersionedTable(spark, run_dir(spark, "int_order_payments"))
-    table.publish(_rollup(Sources(spark, source_dir)))
-    return table.read()
+    return _published(spark, "int_order_payments", _rollup(Sources(spark, source_dir)))
 
 
-def fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The order fact, rebuilt in full."""
-    s = Sources(spark, source_dir)
+def _orders(s: Sources) -> DataFrame:
     return marts.fct_orders(staging.stg_orders(s.orders), _rollup(s))
 
 
+def _customers(s: Sources) -> DataFrame:
+    # Orders and totals need no sequence columns.
+    return marts.dim_customers(staging.stg_customers(s.customers), marts.order_totals(staging.stg_orders(s.orders), _rollup(s)))
+
+
+def _customer_orders(s: Sources) -> DataFrame:
+    return marts.fct_customer_orders(_orders(s), staging.stg_customers(s.customers))
+
+
+def _legacy_orders(s: Sources) -> DataFrame:
+    return marts.customer_orders_legacy(s.customers, s.orders, s.payments)
+
+
+def fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order fact, rebuilt in full and written as a table."""
+    return _published(spark, "fct_orders", _orders(Sources(spark, source_dir)))
+
+
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The customer dimension (orders and totals need no sequence columns)."""
-    s = Sources(spark, source_dir)
-    facts = marts.order_totals(staging.stg_orders(s.orders), _rollup(s))
-    return marts.dim_customers(staging.stg_customers(s.customers), facts)
+    """The customer dimension, written as a table."""
+    return _published(spark, "dim_customers", _customers(Sources(spark, source_dir)))
 
 
 def fct_customer_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The final customer-order fact."""
-    s = Sources(spark, source_dir)
-    facts = marts.fct_orders(staging.stg_orders(s.orders), _rollup(s))
-    return marts.fct_customer_orders(facts, staging.stg_customers(s.customers))
+    """The final customer-order fact, written as a table."""
+    return _published(spark, "fct_customer_orders", _customer_orders(Sources(spark, source_dir)))
 
 
 def customer_orders_legacy(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = Sources(spark, source_dir)
-    return marts.customer_orders_legacy(s.customers, s.orders, s.payments)
+    """The legacy customer-order query, written as a table."""
+    return _published(spark, "customer_orders_legacy", _legacy_orders(Sources(spark, source_dir)))
 
 
 def total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -137,7 +151,7 @@ def legacy_running_clv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def average_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lifetime value per order of each customer; NULL when there are no orders."""
-    dim = dim_customers(spark, source_dir)
+    dim = _customers(Sources(spark, source_dir))
     value = safe_divide(F.col("lifetime_value"), F.col("number_of_orders").cast("decimal(20,0)"))
     return dim.select("customer_id", F.round(value, 6).cast("decimal(38,6)").alias("average_order_value"))
 
@@ -150,12 +164,12 @@ def exclude_employee_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     s = Sources(spark, source_dir)
     staff = s.employees.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    return dim_customers(spark, source_dir).join(staff, "customer_id", "left_anti")
+    return _customers(s).join(staff, "customer_id", "left_anti")
 
 
 def preview_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first rows of the final fact by order id (a top-k, not a full sort)."""
-    return fct_customer_orders(spark, source_dir).orderBy("order_id").limit(PREVIEW_ROWS)
+    return _customer_orders(Sources(spark, source_dir)).orderBy("order_id").limit(PREVIEW_ROWS)
 
 
 def payment_dollars_rounded(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -174,10 +188,6 @@ def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Payment changes -------------------------------------------------------------
 
-def _payment_cols():
-    return [f.name for f in SOURCE_SCHEMAS["payments"].fields]
-
-
 def merge_upsert_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert the latest feed image of each payment into the payments table."""
     s = Sources(spark, source_dir)
@@ -340,7 +350,8 @@ def source_freshness_run(spark: SparkSession, source_dir: str) -> DataFrame:
 # Audits ------------------------------------------------------------------------
 
 def _audit_pair(spark: SparkSession, source_dir: str):
-    return customer_orders_legacy(spark, source_dir), fct_customer_orders(spark, source_dir)
+    s = Sources(spark, source_dir)
+    return _legacy_orders(s), _customer_orders(s)
 
 
 def audit_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:

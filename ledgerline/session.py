@@ -30,7 +30,7 @@ def cluster_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256
 
     Scans are split into ``partition_bytes`` pieces.  Shuffles start with
     enough partitions for every reducer to take about ``partition_bytes`` of
-    the input (at least two waves of tasks, at most 200,000 partitions), and
+    the input (at least two waves of tasks), and
     adaptive execution coalesces them to the same advisory size once the
     real sizes are known.  A partition more than four times that size, and
     over 1 GiB, counts as skewed and is split in joins.
@@ -38,7 +38,7 @@ def cluster_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256
     if input_bytes < 0 or total_cores < 1 or partition_bytes < MIB:
         raise ValueError("need input_bytes >= 0, total_cores >= 1 and partition_bytes >= 1 MiB")
     partitions = -(-input_bytes // partition_bytes)
-    partitions = min(max(partitions, 2 * total_cores), 200_000)
+    partitions = max(partitions, 2 * total_cores)
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
@@ -75,8 +75,8 @@ def work_dir(spark: SparkSession) -> str:
 
     Order of preference: ``ledgerline.work.dir``, the cluster's
     ``spark.checkpoint.dir``, the context's checkpoint folder.  Only when none
-    is set (a local session, a test) is a private temporary folder created and
-    registered as the checkpoint folder.
+    is set, and only in a local session, is a private temporary folder created and
+    registered as the checkpoint folder; a cluster's machines would each see their own.
     """
     conf = spark.conf
     for key in (WORK_DIR_CONF, "spark.checkpoint.dir"):
@@ -87,6 +87,8 @@ def work_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError(f"set {WORK_DIR_CONF} or spark.checkpoint.dir to a folder that all machines share")
     folder = tempfile.mkdtemp(prefix="ledgerline-")
     sc.setCheckpointDir(folder)
     conf.set(WORK_DIR_CONF, folder)

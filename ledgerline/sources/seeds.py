@@ -3,7 +3,7 @@
 Spark's CSV options cannot express the seed rules in one setting: keeping a
 leading space in a string while ignoring it around a number.  So every field
 is read as text, header names are trimmed, and numbers are cast after
-trimming; a malformed number fails the load (ANSI cast).
+trimming; a malformed number fails the load, whatever the session's ANSI setting.
 """
 
 from __future__ import annotations
@@ -40,10 +40,10 @@ def read_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
         if isinstance(field.dataType, T.StringType):
             cols.append(c.alias(field.name))
         else:
-            text = F.trim(c)
-            cols.append(
-                F.when(text == F.lit(""), F.lit(None)).otherwise(text).cast(field.dataType).alias(field.name)
-            )
+            text = F.nullif(F.trim(c), F.lit(""))
+            value = text.try_cast(field.dataType)
+            wrong = F.raise_error(F.concat(F.lit(f"seed column {field.name}: "), text)).cast(field.dataType)
+            cols.append(F.when(text.isNotNull() & value.isNull(), wrong).otherwise(value).alias(field.name))
     return raw.select(*cols)
 
 

@@ -1,6 +1,7 @@
 """Ordered prefix statistics against plain window functions on built rows."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -107,27 +108,46 @@ def test_orderings_planned_together_match_window(spark):
                          f"together {segment_rows}")
 
 
-def test_many_hot_groups_stay_distributed(spark, monkeypatch):
-    # With segment_rows=1 every group of two or more rows is hot; a limit of
-    # one forces the hot-group table to stay a distributed join side.
-    monkeypatch.setattr(sequence, "BROADCAST_HOT_GROUPS", 1)
-    df = _frame(spark)
-    assert_same_rows(spark_rows(_actual_together(df, 1)), spark_rows(_expected(df)), "distributed")
+def _largest_range(df, order_by, width):
+    ranges = F.struct(*[c.alias(f"r{i}") for i, c in enumerate(sequence._ranges(df, order_by, width))])
+    return df.groupBy(ranges.alias("r")).count().agg(F.max("count")).first()[0]
 
 
-def test_one_outlying_key_does_not_collapse_segments(spark):
-    # 1000 keys: 1..999 and one far outlier.  With min and max as the range,
-    # 999 rows would share the first of ten segments.
+def test_one_outlying_key_does_not_widen_ranges(spark):
     df = spark.createDataFrame([(i,) for i in range(1, 1000)] + [(10**12,)], "id long")
-    table = sequence._hot_groups(df, [], "__g", {"k": F.col("id").cast("double")}, 100)
-    (row,) = table.collect()
-    assert row["__g_nseg"] == 10
-    assert 1 <= row["k_lo"] < 100 and 900 < row["k_hi"] < 1000
+    assert _largest_range(df, ["id"], 100) == 100
     seq = global_sequence(df, ["id"], "n", segment_rows=100)
     got = sorted((r.id, r.n) for r in seq.collect())
     assert got == [(k, i + 1) for i, k in enumerate(sorted([*range(1, 1000), 10**12]))]
 
 
+def test_plan_does_not_depend_on_size(spark, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def shape(n):
+        rows = spark.range(n).select(F.col("id").alias("order_id"), (F.col("id") % 3).alias("customer_id"))
+        capsys.readouterr()
+        ordered_prefix(rows, ["customer_id"], ["order_id"], position="n").explain()
+        return re.findall(r"[-+] \*?(?:\(\d+\) )?(\w+)", capsys.readouterr().out)
+
+    try:
+        assert shape(10) == shape(50_000_000) and "Window" in shape(10)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_wall_clock_order_holds_across_a_clock_change(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        start = dt.datetime(2024, 3, 9, 12)
+        rows = [(i, start + dt.timedelta(minutes=37 * i)) for i in range(60)]
+        df = spark.createDataFrame(rows, "id long, ts timestamp_ntz")
+        got = global_sequence(df, ["ts", "id"], "n", segment_rows=4).collect()
+        assert sorted((r.id, r.n) for r in got) == [(i, i + 1) for i in range(60)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_outlier_in_a_hot_group(spark):
     rows = [(i, 1) for i in range(1, 300)] + [(10**12, 1)] + [(1000 + i, 2) for i in range(5)]
     df = spark.createDataFrame(rows, "order_id long, customer_id long")
@@ -145,13 +165,7 @@ def test_rows_bunched_on_one_leading_key_are_split(spark):
     rows += [(400, 1, dt.date(2021, 1, 1), 5), (401, 1, dt.date(2021, 9, 9), None),
              (402, 1, None, 3), (403, 1, None, 1), (500, 2, day, 4), (501, None, day, 2)]
     df = spark.createDataFrame(rows, "order_id long, customer_id long, day date, amount long")
-    hot = F.col("customer_id") == 1
-    bunch = sequence._bunched_values(
-        df, ["customer_id"], "__g", hot, F.col("day"),
-        F.col("order_id").cast("double"), 30, "t")
-    (entry,) = bunch.collect()
-    (value,) = entry["t_bunch"]
-    assert value["nsub"] == 10 and value["lo"] == 1 and value["hi"] == 300
+    assert _largest_range(df, ["day", "order_id"], 30) == 30
 
     by_day = Window.partitionBy("customer_id").orderBy(F.asc_nulls_last("day"), "order_id")
     want = df.select(

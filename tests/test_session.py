@@ -8,7 +8,7 @@ from ledgerline.session import MIB, cluster_conf
 
 def test_cluster_conf_sizes_partitions_from_input():
     big = cluster_conf(100 * 1024**4, total_cores=4000)
-    assert int(big["spark.sql.shuffle.partitions"]) == 200_000
+    assert int(big["spark.sql.shuffle.partitions"]) == 409_600
     assert int(big["spark.sql.files.maxPartitionBytes"]) == 256 * MIB
     medium = cluster_conf(100 * 1024**3, total_cores=64)
     assert int(medium["spark.sql.shuffle.partitions"]) == 400
