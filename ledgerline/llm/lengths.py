@@ -18,7 +18,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.llm.text import map_texts
+from ledgerline.llm.text import map_texts, stored
 from ledgerline.sources.tables import table_path
 
 #: How byte-pair vocabularies of this family split a text before merging.
@@ -56,8 +56,10 @@ def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
     ``tokens_cut`` is what remains in total when every document is cut at this length.
     An empty table gives no rows; NULL lengths are left out.
     """
-    counts = (lengths.where(F.col(length).isNotNull()).groupBy(F.col(length).alias("n_tokens")).agg(F.count("*").alias("docs"))
-              .withColumn("tokens", F.col("n_tokens") * F.col("docs")).withColumn("block", F.floor(F.col("n_tokens") / BLOCK)))
+    # Stored, because both the blocks and the lengths within them are read from it.
+    counts = stored(lengths.where(F.col(length).isNotNull()).groupBy(F.col(length).alias("n_tokens")).agg(F.count("*").alias("docs")),
+                    "length-counts")
+    counts = (counts.withColumn("tokens", F.col("n_tokens") * F.col("docs")).withColumn("block", F.floor(F.col("n_tokens") / BLOCK)))
     # Blocks are few even for very long documents; lengths within one are at most BLOCK.
     later = W.orderBy(F.desc("block")).rowsBetween(W.unboundedPreceding, -1)
     earlier = W.orderBy("block").rowsBetween(W.unboundedPreceding, -1)
