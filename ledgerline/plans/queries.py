@@ -22,7 +22,7 @@ from ledgerline.functions.scalars import safe_divide, timestamp_literal
 from ledgerline.operators import audit, history, merge, quality
 from ledgerline.operators.python_model import python_model
 from ledgerline.operators.sequence import global_sequence, ordered_prefix
-from ledgerline.plans import build, checks, incremental, marts, snapshots, staging
+from ledgerline.plans import build, checks, incremental, marts, reports, snapshots, staging
 from ledgerline.session import run_dir
 from ledgerline.sources.store import VersionedTable, materialize_table
 from ledgerline.sources.tables import Sources, stream_path
@@ -180,6 +180,22 @@ def payment_dollars_rounded(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales of every month, from the order fact."""
+    return reports.monthly_sales(_orders(Sources(spark, source_dir)))
+
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retention and spending by month of the first order, staff left out."""
+    s = Sources(spark, source_dir)
+    return reports.customer_cohorts(_orders(s), s.employees)
+
+
+def order_status_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders in each status at the end of every day of the stored history."""
+    return reports.order_status_daily(Sources(spark, source_dir).order_history)
+
+
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily build; returns the final fact as written (the check report is stored beside it)."""
     result = build.build_marts(spark, Sources(spark, source_dir), run_dir(spark, "build_marts"))
