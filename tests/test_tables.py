@@ -80,3 +80,10 @@ def test_safe_divide_in_sql(spark):
     register_safe_divide(spark)
     row = spark.sql("select safe_divide(1, 4), safe_divide(1, 0), safe_divide(null, 2)").first()
     assert [x if x is None else float(x) for x in row] == [0.25, None, None]
+
+
+def test_listings_come_in_order(spark, sf01):
+    ids = [r.order_id for r in q.preview_orders(spark, sf01).collect()]
+    assert ids == sorted(ids) and len(ids) == 100
+    versions = [(r.id, r.valid_from) for r in q.scd2_history(spark, sf01).collect()]
+    assert versions == sorted(versions) and versions
