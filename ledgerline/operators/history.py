@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.scalars import FAR_FUTURE, timestamp_literal
@@ -108,68 +108,75 @@ def snapshot(
     checked = src_cols if check_cols == "all" else list(check_cols)
     tombstones = hard_deletes == "new_record"
 
-    src = source.distinct()
-    assert_unique_keys(src, keys, "snapshot source")
+    assert_unique_keys(source.distinct(), keys, "snapshot source")
+    # Rows of one key are copies by now; keeping one of each shuffles on the join's key.
+    src = source.dropDuplicates(keys)
 
     hist = history
     if tombstones and IS_DELETED not in hist.columns:
         hist = hist.withColumn(IS_DELETED, F.lit(False))
-    out_cols = src_cols + [VALID_FROM, VALID_TO] + ([IS_DELETED] if tombstones else [])
-    hist = hist.select(*out_cols)
-
-    open_rows = current_rows(hist, sentinel)
-    closed_rows = hist.filter(~is_open(sentinel))
+    hist = hist.select(*src_cols, VALID_FROM, VALID_TO, *([IS_DELETED] if tombstones else []))
 
     cond = [F.col(f"o.{k}") == F.col(f"s.{k}") for k in keys]
-    cmp = open_rows.alias("o").join(src.alias("s"), cond, "full")
+    cmp = current_rows(hist, sentinel).alias("o").join(src.alias("s"), cond, "full")
     has_open = F.col(f"o.{keys[0]}").isNotNull()
     has_src = F.col(f"s.{keys[0]}").isNotNull()
     was_deleted = F.coalesce(F.col(f"o.{IS_DELETED}"), F.lit(False)) if tombstones else F.lit(False)
     now_lit = timestamp_literal(now)
-    far = timestamp_literal(sentinel)
 
     if strategy == "check":
-        changed = has_open & has_src & (_changed(checked) | was_deleted)
-        change_time = now_lit
-        new_from = now_lit
+        differs, change_time = _changed(checked), now_lit
     else:
-        later = F.col(f"s.{updated_at}") > F.col(f"o.{updated_at}")
-        changed = has_open & has_src & (F.coalesce(later, F.lit(False)) | was_deleted)
+        differs = F.coalesce(F.col(f"s.{updated_at}") > F.col(f"o.{updated_at}"), F.lit(False))
         change_time = F.col(f"s.{updated_at}")
-        new_from = F.col(f"s.{updated_at}")
-
+    changed = has_open & has_src & (differs | was_deleted)
     vanished = has_open & ~has_src & ~was_deleted
     closes_deleted = vanished if hard_deletes != "ignore" else F.lit(False)
 
-    def open_version(valid_to: Column) -> list[Column]:
-        cols = [F.col(f"o.{c}").alias(c) for c in src_cols]
-        cols += [F.col(f"o.{VALID_FROM}").alias(VALID_FROM), valid_to.alias(VALID_TO)]
-        if tombstones:
-            cols.append(F.col(f"o.{IS_DELETED}").alias(IS_DELETED))
-        return cols
+    def version(side: str, valid_from: Column, valid_to: Column, deleted: Column) -> Column:
+        values = [F.col(f"{side}.{c}") for c in src_cols] + [valid_from, valid_to] + ([deleted] if tombstones else [])
+        return F.struct(*[v.cast(f.dataType).alias(f.name) for v, f in zip(values, hist.schema.fields, strict=True)])
 
-    previous = cmp.filter(has_open).select(
-        *open_version(
-            F.when(changed, change_time).when(closes_deleted, now_lit).otherwise(F.col(f"o.{VALID_TO}"))
-        )
-    )
-
-    new_cols = [F.col(f"s.{c}").alias(c) for c in src_cols]
-    new_cols += [new_from.alias(VALID_FROM), far.alias(VALID_TO)]
+    ends = F.when(changed, change_time).when(closes_deleted, now_lit).otherwise(F.col(f"o.{VALID_TO}"))
+    far = timestamp_literal(sentinel)
+    versions = [
+        F.when(has_open, version("o", F.col(f"o.{VALID_FROM}"), ends, was_deleted)),
+        F.when(has_src & (~has_open | changed), version("s", change_time, far, F.lit(False))),
+    ]
     if tombstones:
-        new_cols.append(F.lit(False).alias(IS_DELETED))
-    added = cmp.filter(has_src & (~has_open | changed)).select(*new_cols)
+        versions.append(F.when(vanished, version("o", now_lit, far, F.lit(True))))
+    return hist.filter(~is_open(sentinel)).unionByName(cmp.select(F.inline(F.array_compact(F.array(*versions)))))
 
-    parts = [closed_rows, previous, added]
-    if tombstones:
-        stone_cols = [F.col(f"o.{c}").alias(c) for c in src_cols]
-        stone_cols += [now_lit.alias(VALID_FROM), far.alias(VALID_TO), F.lit(True).alias(IS_DELETED)]
-        parts.append(cmp.filter(vanished).select(*stone_cols))
-
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+
+def backfill(extracts: DataFrame, key: str, taken_at: str, times: Sequence[dt.datetime],
+             check_cols: Sequence[str], sentinel: dt.datetime = FAR_FUTURE) -> DataFrame:
+    """The history that snapshots of an archive of full extracts would have built, in one pass.
+
+    ``extracts`` holds the rows of every extract with the time it was taken;
+    ``times`` are the times of all extracts, those without rows included.  A
+    version opens where a key was missing from the extract before or differs
+    from it in ``check_cols``, and closes at the next extract where it is
+    missing or changed.  A key has at most one row in an extract (differing
+    rows are an error), so a key's rows are bounded by the number of extracts.
+    """
+    assert_unique_keys(extracts.distinct(), [key, taken_at], "archived extracts")
+    columns = [c for c in extracts.columns if c != taken_at]
+    ordered = sorted(times)
+    calendar = extracts.sparkSession.createDataFrame(
+        list(zip(range(len(ordered)), ordered, [*ordered[1:], sentinel], strict=True)),
+        f"__number int, {taken_at} timestamp_ntz, __next timestamp_ntz")
+    rows = extracts.dropDuplicates([key, taken_at]).join(calendar, taken_at)
+    by_time = Window.partitionBy(key).orderBy(taken_at)
+    same = F.lag("__number").over(by_time).eqNullSafe(F.col("__number") - 1)
+    for c in check_cols:
+        same = same & F.lag(c).over(by_time).eqNullSafe(F.col(c))
+    runs = rows.withColumn("__opens", (~same).cast("int")).withColumn("__run", F.sum("__opens").over(by_time))
+    first = F.min_by(F.struct(*[c for c in columns if c != key]), taken_at).alias("__first")
+    return (
+        runs.groupBy(key, "__run")
+        .agg(first, F.min(taken_at).alias(VALID_FROM), F.max("__next").alias(VALID_TO))
+        .select(*[F.col(c) if c == key else F.col(f"__first.{c}") for c in columns], VALID_FROM, VALID_TO)
+    )
 
 
 def time_in_status(history: DataFrame, key: str, state: str = "status",

@@ -55,12 +55,10 @@ def apply_change_feed(base: DataFrame, feed: DataFrame, key: str | Sequence[str]
                       loaded_at: str) -> DataFrame:
     """The state after a change feed: per key, the latest image by ``loaded_at``.
 
-    Images come from the distinct rows of both inputs; on a tie the feed's row
+    Rows of one input that tie must be copies; between inputs the feed's row
     wins.  Keys absent from the feed keep their base row.
     """
-    both = base.distinct().withColumn(_PRIORITY, F.lit(0)).unionByName(
-        feed.distinct().withColumn(_PRIORITY, F.lit(1))
-    )
+    both = base.withColumn(_PRIORITY, F.lit(0)).unionByName(feed.withColumn(_PRIORITY, F.lit(1)))
     return latest_per_key(both, key, [loaded_at, _PRIORITY]).drop(_PRIORITY)
 
 

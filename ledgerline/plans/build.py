@@ -1,22 +1,31 @@
-"""The daily build: staging views, the payment rollup, facts, dimension, checks.
+"""The daily and the nightly build: payment rollup, facts, dimension, checks.
 
 Staging is published as views, recomputed on each read.  The rollup and the
 marts are written as tables, each read back from storage by the models that
 use it: the order fact feeds both the dimension and the final fact, and is
 computed once.  Windowed facts are rebuilt in full every run.  Checks are
 reported as a table of failure counts; a failing check removes no rows.
+
+:func:`build_marts` computes everything from the raw tables.
+:func:`nightly_build` continues from the tables of the run before.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import checks, marts, staging
+from ledgerline.plans import checks, incremental, marts, snapshots, staging
+from ledgerline.sources.schemas import EMPLOYEES
+from ledgerline.sources.seeds import load_seed
 from ledgerline.sources.store import VersionedTable, materialize_table, materialize_view
 from ledgerline.sources.tables import Sources
 
+TABLES = ("payments", "employees", "order_history", "int_order_payments", "fct_orders", "dim_customers",
+          "fct_customer_orders", "check_results")
+
 
 @dataclass
 class BuildResult:
@@ -25,20 +34,43 @@ class BuildResult:
     tables: dict[str, VersionedTable]
 
 
-def build_marts(spark: SparkSession, sources: Sources, out_dir: str) -> BuildResult:
-    """Run the whole build into ``out_dir`` and return the final fact and the report."""
-    stg_c = materialize_view(staging.stg_customers(sources.customers), "stg_customers")
-    stg_o = materialize_view(staging.stg_orders(sources.orders), "stg_orders")
-    stg_p = materialize_view(staging.stg_payments(sources.payments), "stg_payments")
+def build_tables(spark: SparkSession, folder: str) -> dict[str, VersionedTable]:
+    """The tables that builds into ``folder`` read and write."""
+    return {name: VersionedTable(spark, f"{folder.rstrip('/')}/{name}") for name in TABLES}
 
-    tables = {name: VersionedTable(spark, f"{out_dir.rstrip('/')}/{name}") for name in (
-        "int_order_payments", "fct_orders", "dim_customers", "fct_customer_orders", "check_results")}
 
-    rollup = materialize_table(marts.order_payments(stg_p), tables["int_order_payments"])
+def _publish(sources: Sources, payments: DataFrame, rollup: DataFrame, employees: DataFrame,
+             tables: dict[str, VersionedTable]) -> BuildResult:
+    """Write the facts and the dimension over a stored rollup, then check every relation as written."""
+    stg_c = materialize_view(staging.stg_customers(sources.customers), "stg_customers")
+    stg_o = materialize_view(staging.stg_orders(sources.orders), "stg_orders")
+    stg_p = materialize_view(staging.stg_payments(payments), "stg_payments")
     fct_orders = materialize_table(marts.fct_orders(stg_o, rollup), tables["fct_orders"])
     dim = materialize_table(marts.dim_customers(stg_c, fct_orders), tables["dim_customers"])
     final = materialize_table(marts.fct_customer_orders(fct_orders, dim), tables["fct_customer_orders"])
-
-    suites = checks.mart_checks(stg_c, stg_o, stg_p, rollup, fct_orders, dim, final)
+    suites = checks.mart_checks(sources.customers, employees, stg_c, stg_o, stg_p, rollup, fct_orders, dim, final)
     report = materialize_table(checks.check_report(suites), tables["check_results"])
     return BuildResult(fct_customer_orders=final, check_report=report, tables=tables)
+
+
+def build_marts(spark: SparkSession, sources: Sources, out_dir: str) -> BuildResult:
+    """Run the whole build into ``out_dir`` and return the final fact and the report."""
+    tables = build_tables(spark, out_dir)
+    rollup = materialize_table(marts.order_payments(staging.stg_payments(sources.payments)), tables["int_order_payments"])
+    return _publish(sources, sources.payments, rollup, sources.employees, tables)
+
+
+def nightly_build(spark: SparkSession, sources: Sources, folder: str, staff_csv: str, now: dt.datetime) -> BuildResult:
+    """One night's run on the tables stored in ``folder``; running it again changes nothing.
+
+    Takes in the payment change feed, merges the orders it touched into the
+    stored rollup, snapshots orders into the stored history, reloads the staff
+    seed from ``staff_csv``, and rebuilds and checks the marts.
+    """
+    tables = build_tables(spark, folder)
+    payments = materialize_table(
+        incremental.payments_after_batch(sources.payments, sources.payment_updates), tables["payments"])
+    rollup = incremental.run_payment_rollup(tables["int_order_payments"], payments)
+    snapshots.run_order_snapshot(tables["order_history"], sources.orders, now)
+    employees = load_seed(spark, staff_csv, EMPLOYEES, tables["employees"])
+    return _publish(sources, payments, rollup, employees, tables)

@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators import quality
+from ledgerline.plans.staging import stg_payments
 
 ORDER_STATUSES = ("placed", "shipped", "completed", "return_pending", "returned")
 NVSR_VALUES = ("new", "return")
@@ -31,67 +33,65 @@ class TableChecks:
     not_null: Sequence[str] = ()
     accepted_values: Mapping[str, Sequence[str]] = field(default_factory=dict)
     relationships: Mapping[str, tuple[DataFrame, str]] = field(default_factory=dict)
+    #: Further checks: column and name of each, with the rows that violate it.
+    violations: Mapping[tuple[str, str], DataFrame] = field(default_factory=dict)
 
     def failure_counts(self) -> DataFrame:
-        """``check_name, failures`` for every check on this relation."""
+        """``relation_name, column_name, check_name, failures`` for every check on this relation."""
+        def named(column: str, check: str, failures: Column) -> list[Column]:
+            return [F.lit(self.name).alias("relation_name"), F.lit(column).alias("column_name"),
+                    F.lit(check).alias("check_name"), failures.cast("long").alias("failures")]
+
+        def counted(rows: DataFrame, column: str, check: str) -> DataFrame:
+            return rows.agg(F.count(F.lit(1)).alias("n")).select(*named(column, check, F.col("n")))
+
+        row_level = [(c, "not_null", F.col(c).isNull()) for c in self.not_null]
+        row_level += [(c, "accepted_values", F.col(c).isNotNull() & ~F.col(c).isin(list(values)))
+                      for c, values in self.accepted_values.items()]
         parts = []
-        row_level = []
-        for c in self.not_null:
-            row_level.append((f"not_null_{self.name}_{c}", F.count_if(F.col(c).isNull())))
-        for c, values in self.accepted_values.items():
-            bad = F.col(c).isNotNull() & ~F.col(c).isin(list(values))
-            row_level.append((f"accepted_values_{self.name}_{c}", F.count_if(bad)))
         if row_level:
-            totals = self.rows.agg(*[expr.alias(f"__f{i}") for i, (_, expr) in enumerate(row_level)])
-            pairs = F.array(*[
-                F.struct(F.lit(n).alias("check_name"), F.col(f"__f{i}").cast("long").alias("failures"))
-                for i, (n, _) in enumerate(row_level)
-            ])
-            parts.append(totals.select(F.inline(pairs)))
-        for c in self.unique:
-            dup = quality.check_unique(self.rows, c)
-            parts.append(dup.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
-                F.lit(f"unique_{self.name}_{c}").alias("check_name"), "failures"))
+            totals = self.rows.agg(*[F.count_if(bad).alias(f"__f{i}") for i, (_, _, bad) in enumerate(row_level)])
+            parts.append(totals.select(F.inline(F.array(*[
+                F.struct(*named(c, check, F.col(f"__f{i}"))) for i, (c, check, _) in enumerate(row_level)]))))
+        parts += [counted(quality.check_unique(self.rows, c), c, "unique") for c in self.unique]
         for c, (parent, parent_field) in self.relationships.items():
             orphans = quality.check_relationships(self.rows, c, parent, parent_field)
-            parts.append(orphans.agg(F.coalesce(F.sum("n_records"), F.lit(0)).cast("long").alias("failures"))
-                         .select(F.lit(f"relationships_{self.name}_{c}").alias("check_name"), "failures"))
-        result = parts[0]
-        for p in parts[1:]:
-            result = result.unionByName(p)
-        return result
+            parts.append(quality.sum_column(orphans, "n_records").select(*named(c, "relationships", F.col("failures"))))
+        parts += [counted(rows, c, check) for (c, check), rows in self.violations.items()]
+        return reduce(DataFrame.unionByName, parts)
 
 
 def check_report(suites: Sequence[TableChecks]) -> DataFrame:
     """All failure counts of several relations, graded (error when above 0)."""
-    counts = suites[0].failure_counts()
-    for s in suites[1:]:
-        counts = counts.unionByName(s.failure_counts())
+    counts = reduce(DataFrame.unionByName, [s.failure_counts() for s in suites])
     return counts.withColumn(
         "status", F.when(F.col("failures") > 0, F.lit("error")).otherwise(F.lit("pass"))
     )
 
 
-def mart_checks(stg_customers: DataFrame, stg_orders: DataFrame, stg_payments: DataFrame,
-                order_payments: DataFrame, fct_orders: DataFrame, dim_customers: DataFrame,
-                fct_customer_orders: DataFrame) -> list[TableChecks]:
-    """The checks declared on the staged tables and marts."""
+def mart_checks(customers: DataFrame, employees: DataFrame, stg_customers: DataFrame, stg_orders: DataFrame,
+                staged_payments: DataFrame, order_payments: DataFrame, fct_orders: DataFrame,
+                dim_customers: DataFrame, fct_customer_orders: DataFrame) -> list[TableChecks]:
+    """The checks declared on the raw customers, the staff seed, the staged tables and the marts."""
     fact_not_null = ["order_id", "customer_id", "order_placed_at", "transaction_seq",
                      "customer_sales_seq", "nvsr", "fdos"]
     fact_values = {"order_status": ORDER_STATUSES, "nvsr": NVSR_VALUES}
+    known_customer = {"customer_id": (stg_customers, "customer_id")}
     return [
+        TableChecks("shop_customers", customers, unique=["id"], not_null=["id"]),
+        TableChecks("employees", employees, unique=employees.columns, not_null=employees.columns,
+                    relationships=known_customer),
         TableChecks("stg_customers", stg_customers, unique=["customer_id"], not_null=["customer_id"]),
         TableChecks("stg_orders", stg_orders, unique=["order_id"], not_null=["order_id"],
-                    accepted_values={"order_status": ORDER_STATUSES},
-                    relationships={"customer_id": (stg_customers, "customer_id")}),
-        TableChecks("stg_payments", stg_payments, unique=["payment_id"], not_null=["payment_id"]),
+                    accepted_values={"order_status": ORDER_STATUSES}, relationships=known_customer),
+        TableChecks("stg_payments", staged_payments, unique=["payment_id"], not_null=["payment_id"],
+                    violations={("payment_amount", "payment_total"): payment_total_violations(staged_payments)}),
         TableChecks("int_order_payments", order_payments, unique=["order_id"],
                     not_null=["order_id", "_batched_at"]),
         TableChecks("dim_customers", dim_customers, unique=["customer_id"],
                     not_null=["customer_id", "number_of_orders", "lifetime_value"]),
         TableChecks("fct_orders", fct_orders, unique=["order_id", "transaction_seq"],
-                    not_null=fact_not_null, accepted_values=fact_values,
-                    relationships={"customer_id": (stg_customers, "customer_id")}),
+                    not_null=fact_not_null, accepted_values=fact_values, relationships=known_customer),
         TableChecks("fct_customer_orders", fct_customer_orders, unique=["order_id", "transaction_seq"],
                     not_null=fact_not_null, accepted_values=fact_values,
                     relationships={"customer_id": (dim_customers, "customer_id")}),
@@ -100,32 +100,14 @@ def mart_checks(stg_customers: DataFrame, stg_orders: DataFrame, stg_payments: D
 
 def employee_checks(employees: DataFrame, customers: DataFrame) -> DataFrame:
     """The seed's seven declared checks: ``check_name, failures``."""
-    row_level = [
-        ("not_null_employee_id", F.count_if(F.col("employee_id").isNull())),
-        ("not_null_email", F.count_if(F.col("email").isNull())),
-        ("not_null_customer_id", F.count_if(F.col("customer_id").isNull())),
-    ]
-    totals = employees.agg(*[e.alias(f"__f{i}") for i, (_, e) in enumerate(row_level)])
-    parts = [totals.select(F.inline(F.array(*[
-        F.struct(F.lit(n).alias("check_name"), F.col(f"__f{i}").cast("long").alias("failures"))
-        for i, (n, _) in enumerate(row_level)
-    ])))]
-    for c in ("employee_id", "email", "customer_id"):
-        dup = quality.check_unique(employees, c)
-        parts.append(dup.agg(F.count(F.lit(1)).cast("long").alias("failures"))
-                     .select(F.lit(f"unique_{c}").alias("check_name"), "failures"))
-    orphans = quality.check_relationships(employees, "customer_id", customers, "id")
-    parts.append(orphans.agg(F.coalesce(F.sum("n_records"), F.lit(0)).cast("long").alias("failures"))
-                 .select(F.lit("relationships_customer_id").alias("check_name"), "failures"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    columns = ["employee_id", "email", "customer_id"]
+    suite = TableChecks("employees", employees, unique=columns, not_null=columns,
+                        relationships={"customer_id": (customers, "id")})
+    return suite.failure_counts().select(F.concat_ws("_", "check_name", "column_name").alias("check_name"), "failures")
 
 
 def source_suite(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
     """The graded source suite: ``check_name, failures, status``."""
-    distinct_payments = payments.distinct()
     checks = [
         quality.Check("unique_orders_id", quality.count_rows(quality.check_unique(orders, "id"))),
         quality.Check("not_null_orders_user_id",
@@ -139,17 +121,15 @@ def source_suite(orders: DataFrame, customers: DataFrame, payments: DataFrame) -
                                          "n_records")),
         quality.Check("unique_payments_id", quality.count_rows(quality.check_unique(payments, "id"))),
         quality.Check("payment_total_not_negative",
-                      quality.count_rows(payment_total_violations(distinct_payments))),
+                      quality.count_rows(payment_total_violations(stg_payments(payments)))),
     ]
     return quality.run_checks(checks)
 
 
-def payment_total_violations(distinct_payments: DataFrame) -> DataFrame:
-    """Orders whose payments (every status) add up to less than zero dollars."""
-    from ledgerline.functions.money import cents_to_dollars
-
+def payment_total_violations(staged_payments: DataFrame) -> DataFrame:
+    """Orders whose payments (every status, copies counted once) add up to less than zero dollars."""
     return (
-        distinct_payments.groupBy(F.col("orderid").alias("order_id"))
-        .agg(F.sum(cents_to_dollars("amount")).cast("decimal(28,2)").alias("total_amount"))
+        staged_payments.distinct().groupBy("order_id")
+        .agg(F.sum("payment_amount").cast("decimal(28,2)").alias("total_amount"))
         .filter(F.col("total_amount") < 0)
     )

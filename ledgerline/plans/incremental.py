@@ -38,24 +38,23 @@ def payments_after_batch(payments: DataFrame, payment_updates: DataFrame) -> Dat
     return merge.apply_change_feed(payments, payment_updates, "id", "_batched_at")
 
 
-def rollup_query(raw_payments: DataFrame, with_payment_count: bool = False) -> DataFrame:
-    """The rollup's query over raw payments; optionally with ``n_payments``.
+def rollup_query(payment_images: DataFrame, with_payment_count: bool = False) -> DataFrame:
+    """The rollup's query over raw payments, one row each; optionally with ``n_payments``.
 
-    ``n_payments`` counts the order's distinct payment ids, any status.
+    ``n_payments`` counts the order's payments, any status.
     """
-    staged = stg_payments(raw_payments)
+    staged = stg_payments(payment_images)
     if not with_payment_count:
-        return order_payments(staged)
+        return order_payments(staged, with_copies=False)
     ok = settled()
     return (
-        staged.distinct()
-        .filter(F.col("order_id").isNotNull())
+        staged.filter(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(
             F.max(F.when(ok, F.col("payment_created_at"))).alias("payment_finalized_date"),
             F.sum(F.when(ok, F.col("payment_amount"))).cast("decimal(28,2)").alias("total_order_amount"),
             F.max("_batched_at").alias("_batched_at"),
-            F.count_distinct("payment_id").cast("long").alias("n_payments"),
+            F.count("payment_id").alias("n_payments"),
         )
     )
 
@@ -94,6 +93,9 @@ def run_payment_rollup(table: VersionedTable, source_payments: DataFrame, *,
                        with_payment_count: bool = False) -> DataFrame:
     """One scheduled run of the payment rollup; returns the published rows.
 
+    ``source_payments`` holds one row for each payment, as
+    :func:`payments_after_batch` returns them.
+
     Builds in full when the table is missing or ``full_refresh`` is asked
     for; otherwise merges the touched orders.  The previous version is kept
     until the new one is complete.

@@ -47,16 +47,17 @@ def distinct_orders(stg_orders: DataFrame) -> DataFrame:
     return stg_orders.dropDuplicates(["order_id"])
 
 
-def order_payments(stg_payments: DataFrame) -> DataFrame:
+def order_payments(stg_payments: DataFrame, with_copies: bool = True) -> DataFrame:
     """Payment rollup per order (the incremental model's query).
 
-    Over distinct payments with an order id: total and latest date of settled
+    ``with_copies=False`` says that every payment is on one row already, which
+    saves a shuffle.  Over distinct payments with an order id: total and latest date of settled
     payments, and the latest load time of all payments, failed ones included.
     An order whose payments all failed keeps a row with NULL total and date.
     """
     ok = settled()
     return (
-        stg_payments.distinct()
+        (stg_payments.distinct() if with_copies else stg_payments)
         .filter(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(

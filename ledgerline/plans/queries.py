@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import calendar
@@ -168,8 +168,21 @@ def exclude_employee_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def preview_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The first rows of the final fact by order id (a top-k, not a full sort)."""
-    return _customer_orders(Sources(spark, source_dir)).orderBy("order_id").limit(PREVIEW_ROWS)
+    """The first rows of the final fact by order id.
+
+    Only the orders of these rows' customers are computed.  Numbered by order
+    id, the first orders of all are 1, 2, 3 and so on.
+    """
+    s = Sources(spark, source_dir)
+    orders = marts.distinct_orders(staging.stg_orders(s.orders))
+    first = orders.select("order_id", "customer_id").orderBy("order_id").limit(PREVIEW_ROWS)
+    customers = first.select(F.col("customer_id").alias("shown")).distinct()
+    theirs = orders.join(customers, F.col("customer_id").eqNullSafe(F.col("shown")), "left_semi")
+    paid = s.payments.join(theirs.select(F.col("order_id").alias("orderid")), "orderid", "left_semi")
+    facts = marts.fct_orders(theirs, marts.order_payments(staging.stg_payments(paid)))
+    shown = marts.fct_customer_orders(facts, staging.stg_customers(s.customers)).orderBy("order_id").limit(PREVIEW_ROWS)
+    position = F.row_number().over(Window.orderBy("order_id")).cast("long")
+    return shown.withColumn("transaction_seq", position).orderBy("order_id")
 
 
 def payment_dollars_rounded(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -202,6 +215,11 @@ def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     return result.fct_customer_orders
 
 
+def build_check_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failures and status of every declared check, as the daily build stores them."""
+    return build.build_marts(spark, Sources(spark, source_dir), run_dir(spark, "build_check_report")).check_report
+
+
 # Payment changes -------------------------------------------------------------
 
 def merge_upsert_payments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -240,9 +258,9 @@ def delete_where(spark: SparkSession, source_dir: str) -> DataFrame:
 def touched_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders the latest payment batch dirtied, against the rollup over the extract."""
     s = Sources(spark, source_dir)
-    target = _rollup(s)
-    source = incremental.payments_after_batch(s.payments, s.payment_updates)
-    return incremental.touched_orders(target, source)
+    # The rollup's mark is the latest load time of all payments that name an order.
+    loaded = s.payments.filter(F.col("orderid").isNotNull())
+    return incremental.touched_orders(loaded, incremental.payments_after_batch(s.payments, s.payment_updates))
 
 
 def stream_payment_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -335,7 +353,7 @@ def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_payment_total(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.payment_total_violations(Sources(spark, source_dir).payments.distinct())
+    return checks.payment_total_violations(staging.stg_payments(Sources(spark, source_dir).payments))
 
 
 def check_no_leading_space(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ versions are kept because they cannot be rebuilt from the source.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -34,14 +35,22 @@ def snapshot_orders(history: DataFrame, orders: DataFrame, now: dt.datetime, *,
 
 def run_order_snapshot(table: VersionedTable, orders: DataFrame, now: dt.datetime,
                        history: DataFrame | None = None, **options) -> DataFrame:
-    """Publish the next history version and return it.
+    """Publish the next history version and return it; earlier versions stay.
 
-    ``history`` is the current stored state; by default the table's newest
-    version.  With no stored history at all the run is a first load.
+    ``history`` is a history kept elsewhere so far: it becomes the first
+    version of a table that has none.  With no history at all the run is a
+    first load.
     """
-    if history is None and not table.exists():
-        table.publish(h.initial_snapshot(orders, ORDER_KEY, now))
-        return table.read()
-    current = history if history is not None else table.read()
-    table.publish(snapshot_orders(current, orders, now, **options))
+    if not table.exists():
+        table.publish(history if history is not None else h.initial_snapshot(orders, ORDER_KEY, now))
+        if history is None:
+            return table.read()
+    table.publish(snapshot_orders(table.read(), orders, now, **options))
+    return table.read()
+
+
+def backfill_order_history(table: VersionedTable, extracts: DataFrame, times: Sequence[dt.datetime]) -> DataFrame:
+    """Store the history of archived order extracts (column ``taken_at``), for scheduled runs to go on from."""
+    changes = [c for c in ORDER_CHECK_COLUMNS if c != ORDER_KEY]
+    table.publish(h.backfill(extracts, ORDER_KEY, "taken_at", times, changes))
     return table.read()
