@@ -9,7 +9,7 @@ one row for each call, so a conversation of any length is spread like any other
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.text import stored
@@ -77,13 +77,13 @@ def link_calls(messages: DataFrame, tools: dict[str, dict[str, str]]) -> DataFra
     ``repeated`` for a call whose id an earlier one of its conversation has, or that has no id.
     Of several results the first counts.  ``json`` has sorted keys and no white space.
     """
+    # Numbered once and stored, so that every call is either the first of its id or repeated.
+    order = [F.col("turn"), F.col("place"), F.xxhash64("name", "after", F.to_json(F.struct("arguments")))]
+    number = F.row_number().over(Window.partitionBy("conv_id", "id").orderBy(*order))
     calls = read_calls(messages)
-    order = F.struct("turn", "place", F.xxhash64("name", F.to_json(F.struct("arguments"))))
-    named = calls.where("id is not null").groupBy("conv_id", "id").agg(
-        F.min_by(F.struct("turn", "place", "name", "after", F.to_json(F.struct("arguments")).alias("arguments")), order).alias("c"), F.count("*").alias("n"))
-    first = stored(named.select("conv_id", "id", "c.turn", "c.place", "c.name", "c.after",
-                                F.from_json("c.arguments", "arguments variant")["arguments"].alias("arguments"), "n").select(
-        "conv_id", "id", "turn", "place", "name", "after", "arguments", "n"), "tool-calls")
+    numbered = stored(calls.where("id is not null").withColumn("number", number).unionByName(
+        calls.where("id is null").withColumn("number", F.lit(None).cast("int"))), "tool-calls")
+    first = numbered.where("number = 1").drop("number")
     results = messages.where("role = 'tool' and tool_call_id is not null").groupBy("conv_id", F.col("tool_call_id").alias("id")).agg(
         F.min(F.struct("turn", "text")).alias("r"), F.count("*").alias("n_results"))
     linked = first.join(call_depths(first), ["conv_id", "id"], "left").join(results, ["conv_id", "id"], "full")
@@ -93,9 +93,7 @@ def link_calls(messages: DataFrame, tools: dict[str, dict[str, str]]) -> DataFra
     out = linked.select(*columns, F.col("r.turn").alias("result_turn"), F.coalesce("n_results", F.lit(0)).cast("long").alias("n_results"), status.alias("status"),
                         F.when(F.col("turn").isNotNull(), argument_errors(tools)).alias("errors"),
                         F.to_json(F.struct("arguments", "id", "name", F.col("r.text").alias("result"))).alias("json"))
-    # All calls but the first of each id; equal ones are told apart by how many there are.
-    keys = ["conv_id", "id", "turn", "place"]
-    spare = calls.join(first.select(*keys, F.lit(True).alias("is_first")), keys, "left").where("is_first is null")
+    spare = numbered.where("number is null or number > 1")
     return out.unionByName(spare.select(
         *[c for c in columns if c != "depth"], F.lit(None).cast("long").alias("depth"), F.lit(None).cast(messages.schema["turn"].dataType).alias("result_turn"),
         F.lit(0).cast("long").alias("n_results"), F.lit("repeated").alias("status"), argument_errors(tools).alias("errors"),

@@ -51,6 +51,16 @@ def test_links(spark):
     assert by[1, "a", 1].json == '{"arguments":{"n":3,"q":"é\\""},"id":"a","name":"find"}'
 
 
+def test_messages_that_share_a_turn(spark):
+    """Made-up messages delivered twice, one of them with other arguments: no call is lost."""
+    def message(q):
+        return (1, 1, "assistant", None, json.dumps([call("find", {"q": q}, "a")]), None, None)
+
+    rows = link_calls(spark.createDataFrame([message("x"), message("y"), message("y")], SCHEMA), TOOLS).collect()
+    assert sorted(r.status for r in rows) == ["no result", "repeated", "repeated"]
+    assert sorted(json.loads(r.json)["arguments"]["q"] for r in rows) == ["x", "y", "y"]
+
+
 def test_long_chain(spark):
     calls = [(1, n, "assistant", None, json.dumps([call("find", {"q": "x"}, f"c{n}", after=f"c{n - 1}")]), None, None) for n in range(300)]
     rows = link_calls(spark.createDataFrame(calls[::-1], SCHEMA), TOOLS).collect()
