@@ -33,9 +33,9 @@ FIELDS = [
 
 
 class Automaton:
-    """All windows of ``items`` (pairs of id and text), ready to scan."""
+    """All windows of ``items`` (pairs of id, if any, and text), ready to scan."""
 
-    def __init__(self, items: list[tuple[str, str]], window: int):
+    def __init__(self, items: list[tuple[str | None, str]], window: int):
         words = Words(pa.array([text for _, text in items], pa.string()), ALNUM, FOLDED)
         self.vocabulary = np.unique(words.hash)
         symbols = self.symbols(words.hash)
@@ -44,7 +44,7 @@ class Automaton:
             own = symbols[words.first[k] : words.first[k + 1]]
             text = own.astype("<u4").tobytes().decode("utf-32-le")
             for at in range(max(1, len(text) - window + 1)) if text else ():
-                found.setdefault(text[at : at + window], set()).add(item)
+                found.setdefault(text[at : at + window], set()).update([] if item is None else [item])
         self.tree = ahocorasick.Automaton()
         for text, ids in found.items():
             self.tree.add_word(text, (len(text), ids))
@@ -119,7 +119,7 @@ def benchmark_parts(benchmark: DataFrame, item: str, text: str, most_words: int)
     total = benchmark.agg(F.sum(size)).first()[0] or 0
     n = max(1, -(-total // (4 * most_words)))  # a word and its space take four characters or more
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(text).alias("text"))
-    items = items.where("item is not null and text is not null")
+    items = items.where("text is not null")
     return [items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == k) for k in range(n)]
 
 
@@ -131,8 +131,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str, keep: list[s
     word of each passage, flat), ``spans`` (the same in characters of the original text) and
     ``items`` (ids, sorted).  A benchmark beyond ``most_words`` words is scanned for in several
     passes, so the automaton's memory is bounded whatever the benchmark's size.  NULL and
-    wordless texts have no passages; items without an id or a word match nothing; items that
-    share an id count as one; repeated documents are each reported.
+    wordless texts have no passages; items without a word match nothing; passages of items without
+    an id are found, but ``items`` cannot name them; items that share an id count as one;
+    repeated documents are each reported.
     """
     spark = docs.sparkSession
     parts = benchmark_parts(benchmark, item, item_text, most_words)

@@ -67,6 +67,15 @@ def test_removal_keeps_rows_whole(spark):
     assert remove_contaminated(docs, benchmark.limit(0)).count() == 5
 
 
+def test_items_without_an_id(spark):
+    question = " ".join(f"word{i}" for i in range(20))
+    docs = documents(spark, [question, "clean text"])
+    benchmark = spark.createDataFrame([(None, question)], "item_id long, text string")
+    row = find_passages(docs.where("doc_id = 0"), benchmark, "text", ["doc_id"]).first()
+    assert (row.runs, row["items"]) == ([0, 20], [])
+    assert [r.doc_id for r in remove_contaminated(docs, benchmark).collect()] == [1]
+
+
 def test_table(spark, sf001):
     rows = benchmark_passages(spark, sf001).collect()
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
