@@ -131,16 +131,20 @@ class Words:
         self.hash = self._hashes(held, values)
 
     def _hashes(self, held: np.ndarray, values: np.ndarray) -> np.ndarray:
-        if not len(self.start):
-            return np.zeros(0, np.uint64)
         lengths = self.end - self.start
-        powers = np.full(int(lengths.max()), STEP)
+        powers = np.full(int(lengths.max(initial=1)), STEP)
         powers[0] = 1
         powers = np.multiply.accumulate(powers)
-        offsets = np.cumsum(lengths) - lengths
-        within = np.arange(int(lengths.sum())) - np.repeat(offsets, lengths)
-        sums = np.add.reduceat(values[self.data[held]] * powers[within], offsets)
-        return mix(sums + lengths.astype(np.uint64))
+        out, ends, at = np.empty(len(lengths), np.uint64), np.cumsum(lengths), 0
+        while at < len(lengths):
+            # Some words at a time, so a very long text needs little room besides its own bytes.
+            to = max(at + 1, int(np.searchsorted(ends, ends[at] - lengths[at] + SLICE_BYTES, side="right")))
+            own, span = lengths[at:to], slice(self.start[at], self.end[to - 1])
+            offsets = np.cumsum(own) - own
+            within = np.arange(int(own.sum())) - np.repeat(offsets, own)
+            sums = np.add.reduceat(values[self.data[span][held[span]]] * powers[within], offsets)
+            out[at:to], at = mix(sums + own.astype(np.uint64)), to
+        return out
 
     @property
     def counts(self) -> np.ndarray:
