@@ -8,8 +8,11 @@ read from the page cache by all workers of a machine, and survives any of them.
 
 from __future__ import annotations
 
+import mmap
 import os
+import sys
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from urllib.parse import urlsplit
 from uuid import uuid4
 
@@ -35,6 +38,20 @@ def mounted_folder(spark: SparkSession, job: str) -> str:
     return place.path
 
 
+@lru_cache(maxsize=4096)
+def mapped(path: str, kind: type) -> np.ndarray:
+    """A file's values, read from memory as they are used.
+
+    The mapping keeps no file handle (from Python 3.13 on), so their limit does not bound the
+    number of files; mappings that have not been used for long are given up.
+    """
+    if not os.path.exists(path) or not os.path.getsize(path):
+        return np.zeros(0, kind)
+    options = {"trackfd": False} if sys.version_info >= (3, 13) else {}
+    with open(path, "rb") as file:
+        return np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, **options), kind)
+
+
 def summed(hashes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashes in order, and the sums of their values (one column for each kind of value)."""
     if not len(hashes):
@@ -75,16 +92,16 @@ def runs(parts: Iterable[tuple[np.ndarray, np.ndarray]], bits: int, kind: type)
 
 
 def write_table(sent: DataFrame, folder: str, name: str, kind: type, columns: int,
-                describe: Callable[[np.ndarray], list[float]], fields: str, singles: bool = True) -> DataFrame:
+                describe: Callable[[np.ndarray], list[float]], fields: str, singles: bool = True, sent_kind: type | None = None) -> DataFrame:
     """Add up runs and write each part; returns one row of ``fields`` that describes it.
 
-    Without ``singles`` hashes whose values are all 1 are left out, and read as 0.
+    Runs have values of ``sent_kind``, sums are of ``kind``.  Without ``singles`` hashes whose values are all 1 are left out, and read as 0.
     """
     names = [f.split()[0] for f in fields.split(",")]
 
     def write(table: pa.Table) -> pa.Table:
         hashes = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint64)
-        values = [np.frombuffer(d, kind).reshape(-1, columns) if d else np.ones((n, columns), kind)
+        values = [np.frombuffer(d, sent_kind or kind).reshape(-1, columns).astype(kind) if d else np.ones((n, columns), kind)
                   for n, d in zip(table["size"].to_pylist(), table["data"].to_pylist(), strict=True)]
         hashes, values = summed(hashes, np.concatenate(values))
         # Single occurrences are most of a table, and take no room for their count.
@@ -104,15 +121,10 @@ class HashTable:
 
     def __init__(self, folder: str, name: str, bits: int, kind: type, columns: int):
         self.folder, self.name, self.bits, self.kind, self.columns = folder, name, bits, kind, columns
-        self.parts: dict[int, tuple] = {}
 
     def _part(self, part: int) -> tuple:
-        if part not in self.parts:
-            def array(end: str, kind: type) -> np.ndarray:
-                path = os.path.join(self.folder, f"{self.name}-{part}.{end}")
-                return np.memmap(path, kind, "r") if os.path.exists(path) and os.path.getsize(path) else np.zeros(0, kind)
-            self.parts[part] = array("one", np.uint64), array("many", np.uint64), array("values", self.kind).reshape(-1, self.columns)
-        return self.parts[part]
+        one, many, values = (os.path.join(self.folder, f"{self.name}-{part}.{end}") for end in ("one", "many", "values"))
+        return mapped(one, np.uint64), mapped(many, np.uint64), mapped(values, self.kind).reshape(-1, self.columns)
 
     def get(self, hashes: np.ndarray) -> np.ndarray:
         wanted, back = np.unique(hashes, return_inverse=True)
@@ -132,9 +144,6 @@ class HashTable:
         return out[back]
 
 
-_opened: dict[str, HashTable] = {}
-
-
 def member_of(hashes: DataFrame, of: Column) -> Column:
     """Whether the 64-bit hash ``of`` a row is among ``hashes`` (one column of longs).
 
@@ -152,7 +161,7 @@ def member_of(hashes: DataFrame, of: Column) -> Column:
     write_table(hashes.mapInArrow(send, RUN_SCHEMA), folder, "members", np.uint32, 1, lambda v: [len(v)], "n").agg(F.sum("n")).first()
 
     def test(keys: pd.Series) -> pd.Series:
-        table = _opened.setdefault(folder, HashTable(folder, "members", bits, np.uint32, 1))
+        table = HashTable(folder, "members", bits, np.uint32, 1)
         return pd.Series(table.get(keys.to_numpy(np.int64).view(np.uint64))[:, 0] > 0)
 
     return F.pandas_udf(test, "boolean")(of)

@@ -75,8 +75,8 @@ class Model:
     spare: float = 1.0
 
     def table(self, name: str) -> HashTable:
-        kind, columns = (np.float32, 2) if name == "around" else (np.uint32, 1)
-        return _opened.setdefault((self.folder, name), HashTable(self.folder, name, self.bits, kind, columns))
+        kind, columns = (np.float64, 2) if name == "around" else (np.uint64, 1)
+        return HashTable(self.folder, name, self.bits, kind, columns)
 
     def counted(self, token: np.ndarray) -> np.ndarray:
         return self.table("words").get(token)[:, 0].astype(np.float64)
@@ -95,9 +95,6 @@ class Model:
         return np.maximum(seen - taken[np.minimum(seen, 3).astype(int)], 0) / np.maximum(earlier, 1) + share * alone
 
 
-_opened: dict[tuple[str, str], HashTable] = {}
-
-
 def train(docs: DataFrame, text: str) -> Model:
     """Count all texts and write the model's tables.  NULL counts as an empty text."""
     spark = docs.sparkSession
@@ -112,12 +109,12 @@ def train(docs: DataFrame, text: str) -> Model:
             column = batch.column("text")
             yield from (tokens(column.slice(a, b - a))[:2] for a, b in slices(column))
 
-    one = lambda h: (h, np.ones((len(h), 1), np.uint32))
-    words = source.mapInArrow(lambda b: runs((one(t) for t, _ in each(b)), bits, np.uint32), RUN_SCHEMA)
-    pairs = source.mapInArrow(lambda b: runs((one(pair(p, t)) for t, p in each(b)), bits, np.uint32), RUN_SCHEMA)
+    one = lambda h: (h, np.ones((len(h), 1), np.uint64))
+    words = source.mapInArrow(lambda b: runs((one(t) for t, _ in each(b)), bits, np.uint64), RUN_SCHEMA)
+    pairs = source.mapInArrow(lambda b: runs((one(pair(p, t)) for t, p in each(b)), bits, np.uint64), RUN_SCHEMA)
     total = lambda table: [x or 0 for x in table.agg(*[F.sum(f.strip()) for f in FIELDS.split(",")]).first()]
-    known = total(write_table(words, folder, "words", np.uint32, 1, _counts, FIELDS))
-    paired = total(write_table(pairs, folder, "pairs", np.uint32, 1, _counts, FIELDS))
+    known = total(write_table(words, folder, "words", np.uint64, 1, _counts, FIELDS))
+    paired = total(write_table(pairs, folder, "pairs", np.uint64, 1, _counts, FIELDS))
     model = Model(folder, bits, int(known[1]), int(known[0]), texts, discounts(paired[2:]))
 
     def around(batches):
@@ -130,7 +127,7 @@ def train(docs: DataFrame, text: str) -> Model:
                          np.stack([np.concatenate([1 / c, none]), np.concatenate([none, freed])], axis=1))
 
     sent = source.mapInArrow(lambda b: runs(around(b), bits, np.float32), RUN_SCHEMA)
-    preceded = total(write_table(sent, folder, "around", np.float32, 2, _counts, FIELDS))
+    preceded = total(write_table(sent, folder, "around", np.float64, 2, _counts, FIELDS, sent_kind=np.float32))
     model.preceded, model.word_discounts = float(paired[0]), discounts(preceded[2:])
     d, n = model.word_discounts, preceded[2:]
     # START is an entry that nothing precedes.

@@ -123,10 +123,7 @@ class Repeats:
     length: int
 
     def table(self, name: str) -> HashTable:
-        return _opened.setdefault((self.folder, name), HashTable(self.folder, name, self.bits, np.uint32, 1))
-
-
-_opened: dict[tuple[str, str], HashTable] = {}
+        return HashTable(self.folder, name, self.bits, np.uint64, 1)
 
 
 def find_repeats(docs: DataFrame, text: str, length: int = 200) -> Repeats:
@@ -155,13 +152,13 @@ def find_repeats(docs: DataFrame, text: str, length: int = 200) -> Repeats:
             yield ones(strings.hash(at, at + length, 4))
 
     for name, hashes in (("contexts", contexts), ("strings", edges)):
-        sent = source.mapInArrow(lambda batches, hashes=hashes: runs(hashes(batches), found.bits, np.uint32), RUN_SCHEMA)
-        write_table(sent, found.folder, name, np.uint32, 1, lambda values: [len(values)], "n", singles=False).agg(F.sum("n")).first()
+        sent = source.mapInArrow(lambda batches, hashes=hashes: runs(hashes(batches), found.bits, np.uint64), RUN_SCHEMA)
+        write_table(sent, found.folder, name, np.uint64, 1, lambda values: [len(values)], "n", singles=False).agg(F.sum("n")).first()
     return found
 
 
 def ones(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return hashes, np.ones((len(hashes), 1), np.uint32)
+    return hashes, np.ones((len(hashes), 1), np.uint64)
 
 
 FIELDS = [T.StructField("n_bytes", T.LongType()), T.StructField("spans", T.ArrayType(T.LongType())),
