@@ -17,6 +17,9 @@ a third of all orders, or the sequence is global, that task becomes the job.
 
 The plan is the same for every input: nothing is probed while it is built, and
 no size switches anything.  NULL sort keys sort last, in a range of their own.
+Sparse keys, such as ids spread over 64 bits, would make a range of every row.
+:func:`global_sequence` numbers rows without ranges of keys, so order by its
+numbers instead: they are dense, and follow the same order.
 The order must be total within a group for positions to be repeatable; put a
 unique column last.
 """
@@ -25,14 +28,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.session import run_dir
+
 RANGE_WIDTH_CONF = "ledgerline.sequence.rowsPerSegment"
 DEFAULT_RANGE_WIDTH = 1_000_000
 DAY_MICROS = 86_400_000_000
+_PLACE, _RANGE, _START = "__place", "__range", "__start"
 
 
 def range_width(df: DataFrame, override: int | None = None) -> int:
@@ -151,9 +158,26 @@ def ordered_prefix(
 
 def global_sequence(df: DataFrame, order_by: Sequence[str], name: str,
                     segment_rows: int | None = None) -> DataFrame:
-    """Number all rows 1..N in ``order_by`` order, gapless, as a long.
+    """Number all rows 1..N in ``order_by`` order (NULLs last), gapless, as a long.
 
     Equal to ``row_number() over (order by ...)`` without gathering the table
-    into one partition.
+    into one partition.  Rows are exchanged once, by ranges of the keys that
+    Spark draws from a sample, and stored in order with their place in their
+    range; what comes before a range is one number for each.  Ranges hold about
+    the same number of rows however the keys are spread, unless rows tie on all
+    of them.  The result reads the stored rows, so they are computed only once.
+    ``segment_rows`` asks for ranges of about that many rows.
     """
-    return ordered_prefix(df, [], order_by, position=name, segment_rows=segment_rows)
+    spark, order = df.sparkSession, [F.asc_nulls_last(c) for c in order_by]
+    ranges = (-(-df.count() // segment_rows) or 1,) if segment_rows else ()
+    path = run_dir(spark, "sequence")
+    # The upper bits of this id are the range's number, the lower 33 the row's place in it.
+    dealt = df.repartitionByRange(*ranges, *order).sortWithinPartitions(*order).withColumn(_PLACE, F.monotonically_increasing_id())
+    dealt.write.parquet(path)
+    rows = spark.read.schema(dealt.schema).parquet(path)
+    part = F.shiftright(_PLACE, 33)
+    counts = sorted(tuple(r) for r in rows.groupBy(part.alias("part")).count().collect())
+    before = list(accumulate((n for _, n in counts), initial=1))
+    starts = spark.createDataFrame([(k, b) for (k, _), b in zip(counts, before)], f"{_RANGE} long, {_START} long")
+    numbered = rows.withColumn(_RANGE, part).join(F.broadcast(starts), _RANGE)
+    return numbered.select(*df.columns, (F.col(_PLACE).bitwiseAND((1 << 33) - 1) + F.col(_START)).alias(name))

@@ -12,8 +12,10 @@ row) and rolled up per order with map-side partial aggregation, so the house
 account's standing order collapses before it moves.  Orders are de-duplicated
 by id, which hash-partitions them on the join key of the rollup, so that join
 adds no exchange.  Each of the three orderings (global by id, per customer by
-id, per customer by date) is one exchange of the orders; a customer too large
-for one task is split by :func:`ledgerline.operators.sequence.ordered_prefixes`.
+id, per customer by date) is one exchange of the orders.  The global numbers come
+first: they store the joined orders, which are not derived again, and are dense,
+so a customer too large for one task is split evenly by
+:func:`ledgerline.operators.sequence.ordered_prefixes` however ids are spread.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.sequence import Prefix, ordered_prefixes
+from ledgerline.operators.sequence import Prefix, global_sequence, ordered_prefixes
 
 CUSTOMER_ORDER_COLUMNS = [
     "order_id", "customer_id", "order_placed_at", "order_status", "total_amount_paid",
@@ -110,11 +112,10 @@ def add_order_sequences(orders: DataFrame) -> DataFrame:
     (NULL before the first paid order), fdos the earliest date.  NULL
     customers form one customer.
     """
-    x = ordered_prefixes(orders, [
-        Prefix([], ["order_id"], position="transaction_seq"),
-        Prefix(["customer_id"], ["order_id"], position="customer_sales_seq"),
+    x = ordered_prefixes(global_sequence(orders, ["order_id"], "transaction_seq"), [
+        Prefix(["customer_id"], ["transaction_seq"], position="customer_sales_seq"),
         Prefix(
-            ["customer_id"], ["order_placed_at", "order_id"],
+            ["customer_id"], ["order_placed_at", "transaction_seq"],
             position="__pos_by_date",
             running_sums={"running_clv": "total_order_amount"},
             group_mins={"fdos": "order_placed_at"},
@@ -129,6 +130,18 @@ def add_order_sequences(orders: DataFrame) -> DataFrame:
     )
 
 
+def add_first_orders(orders: DataFrame) -> DataFrame:
+    """``nvsr`` and ``fdos`` of the order fact alone, for reports that need no sequence.
+
+    A customer's first order (by date, NULL last, then id) is a grouped minimum, which
+    combines before it moves; no rows are sorted.
+    """
+    place = F.struct(F.col("order_placed_at").isNull(), "order_placed_at", "order_id")
+    first = orders.groupBy(F.struct("customer_id").alias("__customer")).agg(F.min(place)["order_id"].alias("__first"), F.min("order_placed_at").alias("fdos"))
+    return orders.withColumn("__customer", F.struct("customer_id")).join(first, "__customer").select(
+        *orders.columns, F.when(F.col("order_id") == F.col("__first"), "new").otherwise("return").alias("nvsr"), "fdos")
+
+
 def fct_orders(stg_orders: DataFrame, payments_rollup: DataFrame) -> DataFrame:
     """Every order with its payment total and sequence columns."""
     return add_order_sequences(order_totals(stg_orders, payments_rollup))
@@ -197,10 +210,9 @@ def customer_orders_legacy(raw_customers: DataFrame, raw_orders: DataFrame,
         F.lit(True).alias("__known"),
     )
     x = orders.join(paid, "order_id", "left").join(customers, "customer_id", "left")
-    x = ordered_prefixes(x, [
-        Prefix([], ["order_id"], position="transaction_seq"),
+    x = ordered_prefixes(global_sequence(x, ["order_id"], "transaction_seq"), [
         Prefix(
-            ["customer_id"], ["order_id"],
+            ["customer_id"], ["transaction_seq"],
             position="customer_sales_seq",
             running_sums={"__clv": "total_amount_paid"},
             group_mins={"__first_date": "order_placed_at"},

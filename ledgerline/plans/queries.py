@@ -79,6 +79,10 @@ def _orders(s: Sources) -> DataFrame:
     return marts.fct_orders(staging.stg_orders(s.orders), _rollup(s))
 
 
+def _first_orders(s: Sources) -> DataFrame:
+    return marts.add_first_orders(marts.order_totals(staging.stg_orders(s.orders), _rollup(s)))
+
+
 def _customers(s: Sources) -> DataFrame:
     # Orders and totals need no sequence columns.
     return marts.dim_customers(staging.stg_customers(s.customers), marts.order_totals(staging.stg_orders(s.orders), _rollup(s)))
@@ -141,8 +145,8 @@ def legacy_running_clv(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = s.orders.dropDuplicates(["id"]).select(
         F.col("id").alias("order_id"), F.col("user_id").alias("customer_id"))
     paid = marts.filtered_payment_totals(staging.stg_payments(s.payments))
-    x = orders.join(paid, "order_id", "left")
-    x = ordered_prefix(x, ["customer_id"], ["order_id"], running_sums={"__clv": "total_amount_paid"})
+    x = global_sequence(orders.join(paid, "order_id", "left"), ["order_id"], "__at")
+    x = ordered_prefix(x, ["customer_id"], ["__at"], running_sums={"__clv": "total_amount_paid"})
     return x.select(
         "order_id",
         F.when(F.col("customer_id").isNotNull(), F.col("__clv")).cast("decimal(38,2)").alias("clv_bad"),
@@ -194,14 +198,14 @@ def payment_dollars_rounded(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sales of every month, from the order fact."""
-    return reports.monthly_sales(_orders(Sources(spark, source_dir)))
+    """Sales of every month, from orders, their totals and which are a customer's first."""
+    return reports.monthly_sales(_first_orders(Sources(spark, source_dir)))
 
 
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Retention and spending by month of the first order, staff left out."""
     s = Sources(spark, source_dir)
-    return reports.customer_cohorts(_orders(s), s.employees)
+    return reports.customer_cohorts(_first_orders(s), s.employees)
 
 
 def order_status_daily(spark: SparkSession, source_dir: str) -> DataFrame:

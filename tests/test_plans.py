@@ -1,10 +1,12 @@
 """Plan shape of every job: no pairwise joins and no Python outside Python models."""
 
 import inspect
+import re
 
 import pytest
 
 from ledgerline.plans import queries as q
+from ledgerline.sources.tables import Sources
 
 JOBS = sorted(
     name for name, fn in inspect.getmembers(q, inspect.isfunction)
@@ -38,3 +40,18 @@ def test_job_plan_has_no_pairwise_join_or_stray_python(spark, sf001, capsys, job
         assert python == ["MapInPandas"], plan
     else:
         assert not python, plan
+
+
+def test_order_fact_derives_orders_once(spark, sf001, capsys):
+    """The sequences read the stored orders, not the raw tables, and shuffle them once for each ordering."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(q._orders(Sources(spark, sf001)), capsys)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    tree = plan.split("(1) ")[0]
+    print(tree)
+    assert "shop_orders" not in plan and "payments" not in plan
+    assert len(re.findall(r"- Exchange", tree)) <= 8

@@ -1,6 +1,7 @@
 """Ordered prefix statistics against plain window functions on built rows."""
 
 import datetime as dt
+import random
 import re
 
 from pyspark.sql import Window
@@ -192,3 +193,15 @@ def test_bunched_long_keys_beyond_double_precision_keep_their_order(spark):
     got = global_sequence(df, ["k", "id"], "n", segment_rows=10)
     want = sorted(rows)
     assert sorted((r.n, r.k, r.id) for r in got.collect()) == [(i + 1, k, j) for i, (k, j) in enumerate(want)]
+
+
+def test_ids_spread_over_64_bits(spark):
+    """Sparse ids are dealt evenly, and no window takes all rows or one range for each."""
+    rng = random.Random(1)
+    ids = list({rng.randrange(-(2**63), 2**63) for _ in range(3000)})
+    df = spark.createDataFrame([(i,) for i in ids] + [(None,)], "id long")
+    seq = global_sequence(df, ["id"], "n", segment_rows=100)
+    assert sorted((r.n, r.id) for r in seq.collect())[:-1] == [(k + 1, i) for k, i in enumerate(sorted(ids))]
+    assert seq.where("id is null").first().n == len(ids) + 1
+    sizes = [r["count"] for r in seq.groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) > 20 and max(sizes) < 400
