@@ -20,12 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.plans import checks, incremental, marts, snapshots, staging
 from ledgerline.sources.schemas import EMPLOYEES
 from ledgerline.sources.seeds import load_seed
-from ledgerline.sources.store import VersionedTable, materialize_table, materialize_view
+from ledgerline.sources.store import BucketTable, HistoryTable, VersionedTable, materialize_table, materialize_view
 from ledgerline.sources.tables import Sources
 
 TABLES = ("payments", "employees", "order_history", "int_order_payments", "fct_orders", "dim_customers",
           "fct_customer_orders", "check_results")
 
+# Tables that nightly changes are merged into, with their keys.
+MERGED = {"payments": "id", "int_order_payments": "order_id"}
+
 
 @dataclass
 class BuildResult:
@@ -36,7 +39,10 @@ class BuildResult:
 
 def build_tables(spark: SparkSession, folder: str) -> dict[str, VersionedTable]:
     """The tables that builds into ``folder`` read and write."""
-    return {name: VersionedTable(spark, f"{folder.rstrip('/')}/{name}") for name in TABLES}
+    folder = folder.rstrip("/")
+    tables = {name: VersionedTable(spark, f"{folder}/{name}") for name in TABLES}
+    tables["order_history"] = HistoryTable(spark, f"{folder}/order_history")
+    return tables | {name: BucketTable(spark, f"{folder}/{name}", key) for name, key in MERGED.items()}
 
 
 def _publish(sources: Sources, payments: DataFrame, rollup: DataFrame, employees: DataFrame,
@@ -63,13 +69,14 @@ def build_marts(spark: SparkSession, sources: Sources, out_dir: str) -> BuildRes
 def nightly_build(spark: SparkSession, sources: Sources, folder: str, staff_csv: str, now: dt.datetime) -> BuildResult:
     """One night's run on the tables stored in ``folder``; running it again changes nothing.
 
-    Takes in the payment change feed, merges the orders it touched into the
-    stored rollup, snapshots orders into the stored history, reloads the staff
+    Merges the payment change feed into the stored payments (the extract, on the
+    first night) and the orders it touched into the stored rollup, snapshots orders into the stored history, reloads the staff
     seed from ``staff_csv``, and rebuilds and checks the marts.
     """
     tables = build_tables(spark, folder)
-    payments = materialize_table(
-        incremental.payments_after_batch(sources.payments, sources.payment_updates), tables["payments"])
+    if not tables["payments"].exists():
+        tables["payments"].publish(sources.payments.dropDuplicates(["id"]))
+    payments = incremental.take_in_payments(tables["payments"], sources.payment_updates)
     rollup = incremental.run_payment_rollup(tables["int_order_payments"], payments)
     snapshots.run_order_snapshot(tables["order_history"], sources.orders, now)
     employees = load_seed(spark, staff_csv, EMPLOYEES, tables["employees"])

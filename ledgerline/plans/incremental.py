@@ -8,8 +8,9 @@ The payment rollup is keyed by order.  An incremental run:
    redone and a rerun changes nothing, with no status filter, so a payment
    flipping to 'fail' dirties its order;
 3. re-aggregates the *whole* payment history of those orders;
-4. stages those rows, refuses NULL or repeated order ids, and publishes
-   ``merge_upsert(current, recomputed)`` as the next version.
+4. stages those rows, refuses NULL or repeated order ids, and merges them in
+   as the next version.  In a :class:`BucketTable` only the buckets of touched
+   orders are read and written.
 
 Known blind spots, shared with every mark-based load: source deletes, updates
 that keep an old load time, and a payment moved off an order that has no
@@ -27,7 +28,7 @@ from ledgerline.operators import merge
 from ledgerline.plans.marts import order_payments, settled
 from ledgerline.plans.staging import stg_payments
 from ledgerline.session import run_dir
-from ledgerline.sources.store import AppendTable, VersionedTable
+from ledgerline.sources.store import AppendTable, BucketTable, VersionedTable
 
 ROLLUP_KEY = "order_id"
 ROLLUP_COLUMNS = ["order_id", "payment_finalized_date", "total_order_amount", "_batched_at"]
@@ -38,6 +39,17 @@ def payments_after_batch(payments: DataFrame, payment_updates: DataFrame) -> Dat
     return merge.apply_change_feed(payments, payment_updates, "id", "_batched_at")
 
 
+def take_in_payments(table: BucketTable, payment_updates: DataFrame) -> DataFrame:
+    """Merge the change feed into the stored payments, and return them.
+
+    As in :func:`payments_after_batch`, the latest image of a payment counts, the feed's when two
+    are as late.  Only buckets that the feed touches are read and written.
+    """
+    feed = merge.latest_per_key(payment_updates, "id", ["_batched_at"])
+    table.change(feed, lambda stored: payments_after_batch(stored, feed).select(*stored.columns))
+    return table.read()
+
+
 def rollup_query(payment_images: DataFrame, with_payment_count: bool = False) -> DataFrame:
     """The rollup's query over raw payments, one row each; optionally with ``n_payments``.
 
@@ -113,8 +125,7 @@ def run_payment_rollup(table: VersionedTable, source_payments: DataFrame, *,
         recompute_touched(current, source_payments, with_payment_count), "recomputed orders"
     )
     target_cols, update_cols = merge.align_schema(current.schema, updates, on_schema_change)
-    next_rows = merge.merge_upsert(current.select(*target_cols), updates.select(*update_cols), ROLLUP_KEY)
-    table.publish(next_rows)
+    table.merge(updates.select(*update_cols), ROLLUP_KEY, target_cols)
     return table.read()
 
 

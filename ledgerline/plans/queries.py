@@ -24,7 +24,7 @@ from ledgerline.operators.python_model import python_model
 from ledgerline.operators.sequence import global_sequence, ordered_prefix
 from ledgerline.plans import build, checks, incremental, marts, reports, snapshots, staging
 from ledgerline.session import run_dir
-from ledgerline.sources.store import VersionedTable, materialize_table
+from ledgerline.sources.store import HistoryTable, VersionedTable, materialize_table
 from ledgerline.sources.tables import Sources, stream_path
 from ledgerline.streaming.events import EventTable, start_event_stream
 from ledgerline.streaming.payments import PaymentRollupState, start_payment_rollup_stream
@@ -281,8 +281,8 @@ def stream_payment_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Snapshots -------------------------------------------------------------------
 
-def _history_table(spark: SparkSession, job: str) -> VersionedTable:
-    return VersionedTable(spark, run_dir(spark, job))
+def _history_table(spark: SparkSession, job: str) -> HistoryTable:
+    return HistoryTable(spark, run_dir(spark, job))
 
 
 def snapshot_initial_load(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Scheduled type-2 snapshots of the orders source.
 
 The orders source is overwritten in place by its extract, so only the stored
-history remembers how an order looked before.  Every run reads the history's
-current state, computes the next one and publishes it as a new version; old
-versions are kept because they cannot be rebuilt from the source.
+history remembers how an order looked before.  Every run compares the open
+versions with the source, stores the new open ones and adds those it closed.
+Versions that were closed before stay as they are, so a run costs as much as the
+source, however long the history; the state after every run stays readable.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerline.operators import history as h
-from ledgerline.sources.store import VersionedTable
+from ledgerline.sources.store import HistoryTable, VersionedTable
 
 ORDER_KEY = "id"
 # The load time is not a business change, so the default check leaves it out.
@@ -45,7 +46,10 @@ def run_order_snapshot(table: VersionedTable, orders: DataFrame, now: dt.datetim
         table.publish(history if history is not None else h.initial_snapshot(orders, ORDER_KEY, now))
         if history is None:
             return table.read()
-    table.publish(snapshot_orders(table.read(), orders, now, **options))
+    if isinstance(table, HistoryTable):
+        table.add_run(snapshot_orders(table.open_rows(), orders, now, **options))
+    else:
+        table.publish(snapshot_orders(table.read(), orders, now, **options))
     return table.read()
 
 

@@ -8,6 +8,11 @@ never touches version n, so readers see either the old or the new state, the
 old one survives a failed write, and history that cannot be rebuilt (type-2
 snapshots) keeps every version.  One writer per table is assumed.
 
+A :class:`BucketTable` also has numbered states, but deals its rows to folders
+by a hash of their key.  A change reads and writes only the folders of the keys
+it touches, and the state it leaves is, for every folder, the newest one written.
+A :class:`HistoryTable` keeps closed versions of rows apart and writes them once.
+
 An :class:`AppendTable` adds batches as new folders, so an append never
 rewrites what is stored.
 """
@@ -16,12 +21,19 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.operators.history import IS_DELETED, is_open
+from ledgerline.operators.merge import merge_upsert
+
 _VERSION = re.compile(r"^v=(\d+)(?:-retry-[0-9a-f]+)?$")
+_FULL = re.compile(r"^full=(\d+)(?:-retry-[0-9a-f]+)?$")
+_CHANGE = re.compile(r"^part=(\d+)(?:-retry-[0-9a-f]+)?$")
+_SCHEMA = re.compile(r"^schema=(\d+)(?:-retry-[0-9a-f]+)?$")
 _BATCH = re.compile(r"^batch=(\d+)(?:-retry-[0-9a-f]+)?$")
 
 
@@ -55,6 +67,12 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _unused(spark: SparkSession, path: str) -> str:
+    """``path``, or a name beside it if a failed earlier attempt left files there; those stay."""
+    fs, hpath = _fs(spark, path)
+    return f"{path}-retry-{uuid.uuid4().hex[:8]}" if fs.exists(hpath) else path
+
+
 class VersionedTable:
     """A parquet table whose states are numbered folders under ``root``."""
 
@@ -90,20 +108,154 @@ class VersionedTable:
         """Write ``df`` as the next version and return its number."""
         existing = self.versions()
         version = (existing[-1] + 1) if existing else 1
-        path = self.path(version)
-        fs, hpath = _fs(self.spark, path)
-        if fs.exists(hpath):
-            # A failed earlier attempt left files without a commit marker;
-            # they stay, and this attempt writes beside them.
-            path = f"{path}-retry-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(_unused(self.spark, self.path(version)))
         return version
 
+    def merge(self, updates: DataFrame, key: str, stored_columns: list[Column] | None = None) -> int:
+        """Publish the rows with ``updates`` merged in by key; ``stored_columns`` reshapes stored rows first."""
+        stored = self.read().select(*(stored_columns or ["*"]))
+        return self.publish(merge_upsert(stored, updates, key))
+
     def insert_overwrite(self, df: DataFrame) -> int:
         """Replace every row at once, keeping the table's columns and types."""
         return self.publish(conform(df, self.schema()))
 
 
+class PartedTable(VersionedTable):
+    """A table in folders by a value of each row, of which a new state writes only some.
+
+    A state is ``full=<n>`` or ``part=<n>``: the whole table, or what changed.  Nothing is
+    overwritten, so earlier states stay readable and a stopped write changes nothing.  Columns
+    are kept apart from the rows: files written before a column existed read as NULL there, and
+    need no rewriting.  Publish the whole table now and then, so that states do not pile up.
+    """
+
+    #: The column that names a row's folder.
+    PART = "__part"
+
+    def _part(self) -> Column:
+        raise NotImplementedError
+
+    def _states(self, pattern: re.Pattern, version: int | None) -> list[tuple[int, str]]:
+        return [(n, p) for n, p in _complete_children(self.spark, self.root, pattern) if version is None or n <= version]
+
+    def versions(self) -> list[int]:
+        return sorted(n for kind in (_FULL, _CHANGE) for n, _ in self._states(kind, None))
+
+    def _written(self, version: int | None) -> list[tuple[str, str]]:
+        """Name and path of every folder written since the last full state, oldest first."""
+        start = self._states(_FULL, version)[-1:]
+        if not start:
+            raise FileNotFoundError(f"no complete version under {self.root}")
+        found = []
+        for _, path in start + [s for s in self._states(_CHANGE, version) if s[0] > start[0][0]]:
+            fs, hpath = _fs(self.spark, path)
+            names = sorted(s.getPath().getName() for s in fs.listStatus(hpath))
+            found += [(n.split("=")[1], f"{path}/{n}") for n in names if n.startswith(f"{self.PART}=")]
+        return found
+
+    def schema(self, version: int | None = None) -> T.StructType:
+        return self.spark.read.parquet(self._states(_SCHEMA, version)[-1][1]).schema
+
+    def _read(self, paths: list[str], version: int | None) -> DataFrame:
+        if version is not None and version not in self.versions():
+            raise FileNotFoundError(f"version {version} of {self.root} is missing or incomplete")
+        schema = self.schema(version)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def publish(self, df: DataFrame) -> int:
+        """Write ``df`` as the next state of the whole table."""
+        return self._write("full", df, (self.versions() or [0])[-1] + 1)
+
+    def _write(self, kind: str, df: DataFrame, version: int) -> int:
+        columns = [(f.name, f.dataType) for f in df.schema.fields]
+        known = self._states(_SCHEMA, version)
+        if not known or columns != [(f.name, f.dataType) for f in self.schema(version).fields]:
+            self.spark.createDataFrame([], df.schema).write.parquet(_unused(self.spark, f"{self.root}/schema={version:06d}"))
+        # Small folders share a task, and one with a busy key is split over several.
+        dealt = df.withColumn(self.PART, self._part()).hint("rebalance", self.PART)
+        dealt.write.partitionBy(self.PART).parquet(_unused(self.spark, f"{self.root}/{kind}={version:06d}"))
+        return version
+
+
+class BucketTable(PartedTable):
+    """A table in folders by a hash of ``key``, so a change costs only the folders it touches.
+
+    ``buckets``, the number of folders, is fixed for the life of the table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
+        super().__init__(spark, root)
+        self.key, self.buckets = key, buckets
+
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key).cast("string")), F.lit(self.buckets))
+
+    def folders(self, version: int | None = None) -> dict[int, str]:
+        """The newest folder of every bucket as of a version."""
+        return {int(name): path for name, path in self._written(version)}
+
+    def touched(self, keys: DataFrame) -> list[int]:
+        """The buckets of these keys; never more numbers than the table has buckets."""
+        return [r[0] for r in keys.select(self._part()).distinct().collect()]
+
+    def read(self, version: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """The rows as of a version, by default the newest; of all buckets or only some."""
+        return self._read([p for b, p in self.folders(version).items() if buckets is None or b in buckets], version)
+
+    def change(self, keys: DataFrame, next_rows: Callable[[DataFrame], DataFrame], version: int | None = None) -> int:
+        """Replace the buckets of ``keys`` by what ``next_rows`` makes of their rows.
+
+        ``next_rows`` leaves no bucket without rows.  With a ``version``, a change that is already
+        complete is not made again, and it goes on from the state before that version.
+        """
+        done = self.versions()
+        if version in done:
+            return version
+        version = version or done[-1] + 1
+        touched = self.touched(keys)
+        if not touched:
+            return done[-1]
+        before = max(n for n in done if n < version)
+        return self._write("part", next_rows(self.read(before, touched)), version)
+
+    def merge(self, updates: DataFrame, key: str, stored_columns: list[Column] | None = None) -> int:
+        stored = {f.name: f.dataType for f in self.schema().fields}
+        if any(stored.get(f.name, f.dataType) != f.dataType for f in updates.schema.fields):
+            return super().merge(updates, key, stored_columns)  # stored files have another type
+        return self.change(updates, lambda rows: merge_upsert(rows.select(*(stored_columns or ["*"])), updates, key))
+
+
+class HistoryTable(PartedTable):
+    """A type-2 history whose closed versions are written once.
+
+    A version of a row that is closed never changes again.  Every run therefore writes the open
+    versions anew and adds those it closed; what was closed before is neither read nor copied.
+    """
+
+    def _part(self) -> Column:
+        return F.when(is_open(), "open").otherwise("closed")
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """All versions as of a run, by default the latest."""
+        written = self._written(version)
+        current = [path for name, path in written if name == "open"][-1:]
+        return self._filled(self._read([path for name, path in written if name == "closed"] + current, version))
+
+    def open_rows(self) -> DataFrame:
+        """The open versions after the latest run."""
+        return self._filled(self._read([path for name, path in self._written(None) if name == "open"][-1:], None))
+
+    @staticmethod
+    def _filled(rows: DataFrame) -> DataFrame:
+        # Versions stored before deletions were tracked were none.
+        return rows.fillna(False, [IS_DELETED]) if IS_DELETED in rows.columns else rows
+
+    def add_run(self, rows: DataFrame) -> int:
+        """Store the outcome of a run over the open versions: those open now, and those it closed."""
+        return self._write("part", rows, self.versions()[-1] + 1)
+
+
 class AppendTable:
     """A parquet table stored as numbered batches under ``root``.
 

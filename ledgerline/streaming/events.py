@@ -1,10 +1,9 @@
 """Streaming raw site events into a table keyed by event id.
 
 Events are re-sent under the same id and arrive in any order, so the table
-keeps, per id, the delivery with the latest ``_loaded_at``.  Each micro-batch
-is appended to a log under its epoch number (idempotent, so a replay writes
-nothing twice); the keyed table is the latest row per id over the log,
-an aggregation that combines map-side.
+keeps, per id, the delivery with the latest ``_loaded_at``.  The table lies in
+buckets by id, and a micro-batch reads and writes only the buckets of its events.
+A batch is stored under its epoch number, so a replay changes nothing.
 """
 
 from __future__ import annotations
@@ -13,29 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators.merge import latest_per_key
 from ledgerline.sources.schemas import EVENTS
-from ledgerline.sources.store import AppendTable
+from ledgerline.sources.store import BucketTable
 
 EVENT_COLUMNS = [f.name for f in EVENTS.fields]
 
 
 class EventTable:
-    """Latest delivery per event id, kept as a log of micro-batches."""
+    """Latest delivery per event id."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.log = AppendTable(spark, f"{self.root}/log")
+        self.events = BucketTable(spark, f"{root.rstrip('/')}/events", "id", buckets)
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        rows = latest_per_key(batch.select(*EVENT_COLUMNS), "id", ["_loaded_at"])
-        self.log.append(rows, epoch_id + 1)
+        if not self.events.exists():
+            self.events.publish(self.spark.createDataFrame([], EVENTS))
+        rows = batch.select(*EVENT_COLUMNS)
+        # Version 1 is the empty table.
+        self.events.change(rows, lambda stored: latest_per_key(stored.unionByName(rows), "id", ["_loaded_at"]), epoch_id + 2)
 
     def current(self) -> DataFrame:
         """One row per id: the delivery with the latest ``_loaded_at``."""
-        if not self.log.exists():
-            return self.spark.createDataFrame([], EVENTS)
-        rows = self.log.read().select(*EVENT_COLUMNS)
-        return latest_per_key(rows, "id", ["_loaded_at"]).select(*EVENT_COLUMNS)
+        return self.events.read() if self.events.exists() else self.spark.createDataFrame([], EVENTS)
 
 
 def start_event_stream(spark: SparkSession, source_path: str, table: EventTable, checkpoint: str,

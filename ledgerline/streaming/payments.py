@@ -1,26 +1,20 @@
 """Continuous payment rollup over the payment change feed.
 
 Payments are revised in place (a status flips, an amount or order changes),
-so a streaming ``sum`` would count a revision twice.  This job keeps its
-state in two append-only logs and recomputes per micro-batch only the orders
-the batch touched:
-
-* ``payments`` log: batch 0 holds the starting payments, batch e+1 the
-  distinct feed rows of micro-batch e.  A payment's current image is its
-  latest row by ``_batched_at``, a feed row winning a tie.
-* ``rollup`` log: batch 0 holds the rollup of the starting payments, batch
-  e+1 the recomputed rows of the orders micro-batch e touched, plus a
-  deletion marker for each touched order left without payments.  The current
-  rollup is the latest row per order that is not a deletion.
-
-An order is touched when a batch row names it or when a revised payment used
-to belong to it, so a payment moved to another order updates both.  Both
-logs are written under the micro-batch's epoch number and skipped when that
-batch is already complete: replaying a micro-batch changes nothing, and the
-query's checkpoint resumes after a stop without loss or double counting.
-There is no event-time watermark, so rows of any age apply.  Snapshots of
-both logs, written every few batches, keep the reads of a micro-batch short
-(see :class:`PaymentRollupState`).
+so a streaming ``sum`` would count a revision twice.  This job keeps three
+tables and recomputes per micro-batch only the orders the batch touched:
+
+* ``owners``: the order and load time of every payment, by payment id.  It says
+  which feed rows are newer than what is known, and which order a payment leaves.
+* ``payments``: current payments by order.  A payment that left its order
+  stays there as a row marked gone.
+* ``rollup``: the totals by order; an order left without payments is marked.
+
+All lie in buckets by a hash of their key.  A micro-batch reads and writes only
+the buckets of its payments and their orders, so its cost follows the batch, not
+the tables.  It goes on from the state before its epoch and stores each table
+under the epoch's number, so replaying it changes nothing, wherever it stopped.
+There is no event-time watermark, so rows of any age apply.
 """
 
 from __future__ import annotations
@@ -28,120 +22,70 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.merge import latest_per_key
+from ledgerline.operators.merge import latest_per_key, merge_upsert
 from ledgerline.plans.incremental import ROLLUP_COLUMNS, rollup_query
+from ledgerline.session import run_dir
 from ledgerline.sources.schemas import PAYMENTS
-from ledgerline.sources.store import AppendTable
+from ledgerline.sources.store import BucketTable
 
-_FEED = "__from_feed"
-_DELETED = "__deleted"
+PAYMENT_COLUMNS = [f.name for f in PAYMENTS.fields]
+_GONE = "__gone"
+_WAS, _KNOWN_AT = "__was", "__known_at"
 
 
 class PaymentRollupState:
-    """The two logs of the continuous rollup, and their snapshots, under one folder.
-
-    Every ``compact_every`` micro-batches the current payment images and the
-    current rollup are also written as snapshots numbered by that batch.
-    Reads start from the latest snapshot and add only the batches after it,
-    so the work of a micro-batch does not grow with the length of the logs.
-    The latest row per key over a snapshot and the later batches is the
-    latest row over the whole log, so snapshots change no result.
-    """
+    """The tables of the continuous rollup, under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16):
-        if compact_every < 1:
-            raise ValueError("compact_every must be positive")
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         root = root.rstrip("/")
         self.spark = spark
-        self.compact_every = compact_every
-        self.payments = AppendTable(spark, f"{root}/payments")
-        self.rollup = AppendTable(spark, f"{root}/rollup")
-        self.payment_images = AppendTable(spark, f"{root}/payment_images")
-        self.rollup_images = AppendTable(spark, f"{root}/rollup_images")
+        self.owners = BucketTable(spark, f"{root}/owners", "id", buckets)
+        self.payments = BucketTable(spark, f"{root}/payments", "orderid", buckets)
+        self.rollup = BucketTable(spark, f"{root}/rollup", "order_id", buckets)
 
     def initialize(self, starting_payments: DataFrame) -> None:
-        """Store the starting state as batch 0 of both logs (once)."""
-        if not self.payments.has_batch(0):
-            self.payments.append(starting_payments.distinct().withColumn(_FEED, F.lit(False)), 0)
-        if not self.rollup.has_batch(0):
-            start = self.payments.read(upto=0).drop(_FEED)
-            rows = rollup_query(_current_images(start.withColumn(_FEED, F.lit(False))))
-            self.rollup.append(rows.withColumn(_DELETED, F.lit(False)), 0)
-
-    def _since_snapshot(self, log: AppendTable, images: AppendTable, upto: int | None) -> DataFrame:
-        """Rows of the latest snapshot at or before ``upto`` plus the log batches after it."""
-        snapshots = [n for n in images.batches() if upto is None or n <= upto]
-        if not snapshots:
-            return log.read(upto=upto, with_batch=True)
-        last = snapshots[-1]
-        rows = images.read(upto=last, after=last - 1, with_batch=True)
-        later = [n for n in log.batches() if n > last and (upto is None or n <= upto)]
-        if later:
-            rows = rows.unionByName(log.read(upto=upto, after=last, with_batch=True))
-        return rows
-
-    def _payment_log(self, upto: int) -> DataFrame:
-        return self._since_snapshot(self.payments, self.payment_images, upto)
-
-    def _rollup_log(self, upto: int | None = None) -> DataFrame:
-        return self._since_snapshot(self.rollup, self.rollup_images, upto)
+        """Store the starting state as version 1 of each table (once)."""
+        images = latest_per_key(starting_payments.select(*PAYMENT_COLUMNS).distinct(), "id", ["_batched_at"])
+        for table, rows in (
+            (self.owners, images.select("id", "orderid", "_batched_at")),
+            (self.payments, images.where("orderid is not null").withColumn(_GONE, F.lit(False))),
+            (self.rollup, rollup_query(images).withColumn(_GONE, F.lit(False))),
+        ):
+            if not table.exists():
+                table.publish(rows)
 
     def current_rollup(self) -> DataFrame:
         """The rollup as of the last complete batch: one row per order."""
-        latest = latest_per_key(self._rollup_log(), "order_id", [AppendTable.BATCH_COLUMN])
-        return latest.filter(~F.col(_DELETED)).select(*ROLLUP_COLUMNS)
+        return self.rollup.read().where(~F.col(_GONE)).select(*ROLLUP_COLUMNS)
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
         """Apply one micro-batch of feed rows (safe to replay)."""
-        number = epoch_id + 1
-        if self.rollup.has_batch(number):
-            return
-        cols = [f.name for f in PAYMENTS.fields]
-        feed = batch.select(*cols).distinct().withColumn(_FEED, F.lit(True))
-        self.payments.append(feed, number)
-
-        log = self._payment_log(upto=number)
-        batch_rows = log.filter(F.col(AppendTable.BATCH_COLUMN) == number)
-        before = log.filter(F.col(AppendTable.BATCH_COLUMN) < number)
-        batch_ids = batch_rows.select("id").distinct()
-        previous_images = _current_images(before.join(batch_ids, "id", "left_semi"))
-        touched = (
-            batch_rows.select(F.col("orderid").alias("order_id"))
-            .unionByName(previous_images.select(F.col("orderid").alias("order_id")))
-            .filter(F.col("order_id").isNotNull())
-            .distinct()
-        )
-        # Payments that ever named a touched order; their current images decide.
-        ids_in_scope = log.join(touched.withColumnRenamed("order_id", "orderid"), "orderid", "left_semi") \
-            .select("id").distinct()
-        images = _current_images(log.join(ids_in_scope, "id", "left_semi"))
-        in_scope = images.join(touched.withColumnRenamed("order_id", "orderid"), "orderid", "left_semi")
-        recomputed = rollup_query(in_scope).withColumn(_DELETED, F.lit(False))
-        emptied = touched.join(recomputed.select("order_id"), "order_id", "left_anti").select(
-            "order_id",
-            F.lit(None).cast("date").alias("payment_finalized_date"),
-            F.lit(None).cast("decimal(28,2)").alias("total_order_amount"),
-            F.lit(None).cast("timestamp_ntz").alias("_batched_at"),
-            F.lit(True).alias(_DELETED),
-        )
-        self.rollup.append(recomputed.unionByName(emptied), number)
-        if number % self.compact_every == 0:
-            self.compact(number)
-
-    def compact(self, number: int) -> None:
-        """Write the payment images and the rollup as of batch ``number`` as snapshots."""
-        cols = [f.name for f in PAYMENTS.fields]
-        payments = latest_per_key(self._payment_log(upto=number).select(*cols, _FEED), "id", ["_batched_at", _FEED])
-        self.payment_images.append(payments, number)
-        rollup = latest_per_key(self._rollup_log(upto=number), "order_id", [AppendTable.BATCH_COLUMN])
-        self.rollup_images.append(rollup.drop(AppendTable.BATCH_COLUMN), number)
-
-
-def _current_images(log_rows: DataFrame) -> DataFrame:
-    """Latest image per payment id by load time, a feed row winning a tie."""
-    cols = [f.name for f in PAYMENTS.fields]
-    latest = latest_per_key(log_rows.select(*cols, _FEED), "id", ["_batched_at", _FEED])
-    return latest.select(*cols)
+        version = epoch_id + 2
+        if self.rollup.versions()[-1] >= version:
+            return  # the rollup is written last
+        fresh = self._newer(latest_per_key(batch.select(*PAYMENT_COLUMNS), "id", ["_batched_at"]), version)
+        left = fresh.where(F.col(_WAS).isNotNull() & ~F.col(_WAS).eqNullSafe(F.col("orderid"))).select(
+            "id", F.col(_WAS).alias("orderid"), F.lit(True).alias(_GONE))
+        changes = fresh.where("orderid is not null").select(*PAYMENT_COLUMNS, F.lit(False).alias(_GONE)).unionByName(
+            left, allowMissingColumns=True)
+        orders = changes.select("orderid").distinct()
+        self.payments.change(orders, lambda stored: merge_upsert(stored, changes, ["orderid", "id"]), version)
+        self.owners.change(fresh, lambda stored: merge_upsert(stored, fresh, "id"), version)
+
+        touched = orders.withColumnRenamed("orderid", "order_id")
+        theirs = self.payments.read(buckets=self.payments.touched(orders)).where(~F.col(_GONE)).join(orders, "orderid", "left_semi")
+        totals = touched.join(rollup_query(theirs).withColumn(_GONE, F.lit(False)), "order_id", "left").fillna(True, [_GONE])
+        self.rollup.change(touched, lambda stored: merge_upsert(stored, totals, "order_id"), version)
+
+    def _newer(self, feed: DataFrame, version: int) -> DataFrame:
+        """Feed rows at least as late as the known image, with the order it was on; stored, as all else derives from them."""
+        before = max(n for n in self.owners.versions() if n < version)
+        known = self.owners.read(before, self.owners.touched(feed)).select(
+            "id", F.col("orderid").alias(_WAS), F.col("_batched_at").alias(_KNOWN_AT))
+        fresh = feed.join(known, "id", "left").where(F.col(_KNOWN_AT).isNull() | (F.col("_batched_at") >= F.col(_KNOWN_AT)))
+        path = run_dir(self.spark, "payment-batch")
+        fresh.write.parquet(path)
+        return self.spark.read.schema(fresh.schema).parquet(path)
 
 
 def start_payment_rollup_stream(spark: SparkSession, feed_path: str, state: PaymentRollupState,

@@ -34,8 +34,8 @@ def _drain(query):
     query.awaitTermination()
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 16])
-def test_payment_rollup_stream(spark, tmp_path, compact_every):
+@pytest.mark.parametrize("buckets", [1, 64])
+def test_payment_rollup_stream(spark, tmp_path, buckets):
     start = [
         (1, 10, "credit_card", "success", 500, D, _t(0)),
         (2, 10, "coupon", "fail", 300, D, _t(0)),
@@ -54,7 +54,7 @@ def test_payment_rollup_stream(spark, tmp_path, compact_every):
     later = [(5, 13, "bank_transfer", "fail", -50, D, _t(9))]
     feed_dir = str(tmp_path / "feed")
     _write_files(spark, feed, PAYMENTS, feed_dir, 3)
-    state = PaymentRollupState(spark, str(tmp_path / "state"), compact_every=compact_every)
+    state = PaymentRollupState(spark, str(tmp_path / "state"), buckets=buckets)
     state.initialize(spark.createDataFrame(start, PAYMENTS))
     ckpt = str(tmp_path / "ckpt")
     _drain(start_payment_rollup_stream(spark, f"{feed_dir}/*", state, ckpt, max_files_per_trigger=1))
@@ -69,8 +69,25 @@ def test_payment_rollup_stream(spark, tmp_path, compact_every):
     spark.createDataFrame(later, PAYMENTS).coalesce(1).write.parquet(f"{feed_dir}/part9")
     _drain(start_payment_rollup_stream(spark, f"{feed_dir}/*", state, ckpt, max_files_per_trigger=1))
     assert_same_rows(spark_rows(state.current_rollup()), expected(feed + later), "after later file")
-    assert state.rollup_images.batches() == [n for n in range(1, 5) if n % compact_every == 0]
-    assert state.payment_images.batches() == state.rollup_images.batches()
+    # One more batch after the three of the feed; it was about one payment and one order.
+    assert state.rollup.versions() == [1, 2, 3, 4, 5]
+    last = [p for t in (state.owners, state.payments, state.rollup) for p in t.folders().values() if "part=000005" in p]
+    assert len(last) == 3
+
+
+def test_replay_after_a_stop_between_tables(spark, tmp_path, monkeypatch):
+    """A batch that stopped before its rollup was stored is finished by its replay, and not applied twice."""
+    state = PaymentRollupState(spark, str(tmp_path))
+    state.initialize(spark.createDataFrame([(1, 10, None, "success", 500, D, _t(0)), (2, 10, None, "success", 100, D, _t(0))], PAYMENTS))
+    batch = spark.createDataFrame([(1, 11, None, "success", 700, D, _t(1)), (2, None, None, "success", 100, D, _t(1))], PAYMENTS)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(state.rollup, "change", None)
+        with pytest.raises(TypeError):
+            state.process_batch(batch, 0)
+    assert [r.order_id for r in state.current_rollup().collect()] == [10]
+    for _ in range(2):
+        state.process_batch(batch, 0)
+        assert [(r.order_id, str(r.total_order_amount)) for r in state.current_rollup().collect()] == [(11, "7.00")]
 
 
 def test_event_upsert_stream(spark, tmp_path):

@@ -9,8 +9,10 @@ from ledgerline import session
 from ledgerline.functions.scalars import register_safe_divide
 from ledgerline.operators import quality
 from ledgerline.plans import queries as q
+from ledgerline.plans.snapshots import run_order_snapshot
+from ledgerline.sources.schemas import ORDERS
 from ledgerline.sources.seeds import read_seed
-from ledgerline.sources.store import VersionedTable
+from ledgerline.sources.store import BucketTable, HistoryTable, VersionedTable
 from tests.oracle import spark_rows
 
 
@@ -40,6 +42,62 @@ def test_versions_and_retry_after_a_failed_write(spark, tmp_path):
     assert (table.read().count(), table.read(1).count()) == (5, 3)
 
 
+def test_a_merge_touches_only_its_buckets(spark, tmp_path):
+    table = BucketTable(spark, str(tmp_path / "t"), "id")
+    rows = spark.range(1000).withColumn("x", F.lit(0))
+    assert table.publish(rows) == 1 and len(table.folders()) == 64
+    before = table.folders()
+    updates = spark.createDataFrame([(5, 1), (2000, 1)], "id long, x int")
+    read = table.read(buckets=table.touched(updates))
+    assert 0 < read.count() < 60 and len({f.rsplit("/", 2)[1] for f in read.inputFiles()}) == 2
+    assert table.merge(updates, "id") == 2
+    assert sum(path != before[b] for b, path in table.folders().items()) == 2
+    assert (table.read().count(), table.read().agg(F.sum("x")).first()[0]) == (1001, 2)
+    assert table.read(1).count() == 1000 and table.read(1).where("x > 0").isEmpty()
+    # A change under a number that is complete is not made again.
+    assert table.change(updates, lambda stored: stored.limit(0), version=2) == 2 and table.read().count() == 1001
+
+
+def test_a_new_column_rewrites_no_old_rows(spark, tmp_path):
+    table = BucketTable(spark, str(tmp_path / "t"), "id", buckets=8)
+    table.publish(spark.range(100))
+    added = spark.createDataFrame([(5, "new")], "id long, note string")
+    table.merge(added, "id", [F.col("id"), F.lit(None).cast("string").alias("note")])
+    assert table.read().columns == ["id", "note"] and table.read(1).columns == ["id"]
+    assert [tuple(r) for r in table.read().where("note is not null").collect()] == [(5, "new")]
+    assert sum("full=000001" in p for p in table.folders().values()) == 7
+    table.merge(spark.createDataFrame([("7", "typed")], "id string, note string"), "id", [F.col("id").cast("string"), F.col("note")])
+    assert table.read().count() == 100 and dict(table.read().dtypes)["id"] == "string"
+
+
+def test_an_empty_bucket_table_keeps_its_columns(spark, tmp_path):
+    table = BucketTable(spark, str(tmp_path / "t"), "id")
+    table.publish(spark.range(0))
+    assert table.read().columns == ["id"] and table.merge(spark.range(0), "id") == 1
+    table.merge(spark.range(3), "id")
+    assert table.read().count() == 3
+
+
+@pytest.mark.parametrize("hard_deletes", ["ignore", "invalidate", "new_record"])
+def test_closed_versions_are_written_once(spark, tmp_path, hard_deletes):
+    """Runs over the same sources give the same history as rewriting it whole, and every state stays."""
+    day = lambda n: dt.datetime(2025, 1, n)
+    sources = [[(1, "placed"), (2, "placed"), (3, "placed")], [(1, "shipped"), (2, "placed"), (4, "placed")],
+               [(1, "returned"), (2, "placed"), (3, "placed"), (4, "placed")], [(1, "returned"), (2, "placed")]]
+    table, whole = HistoryTable(spark, str(tmp_path / "h")), VersionedTable(spark, str(tmp_path / "w"))
+    states = []
+    for n, rows in enumerate(sources, 1):
+        orders = spark.createDataFrame([(i, 7, day(1).date(), status, day(n)) for i, status in rows], ORDERS)
+        got, want = (run_order_snapshot(t, orders, day(n), hard_deletes=hard_deletes) for t in (table, whole))
+        assert sorted(spark_rows(got), key=str) == sorted(spark_rows(want), key=str)
+        states.append(sorted(spark_rows(got), key=str))
+    assert [sorted(spark_rows(table.read(n)), key=str) for n in table.versions()] == states
+    closed = [f for f in table.read().inputFiles() if "__part=closed" in f]
+    runs = [spark.read.parquet(f).agg(F.min("valid_to"), F.max("valid_to")).first() for f in closed]
+    assert len(runs) >= 2 and all(first == last for first, last in runs)
+    assert table.open_rows().count() == table.read().where("valid_to > '9999-01-01'").count()
+
+
 def test_hours_in_status_do_not_follow_the_time_zone(spark, sf001, new_york):
     there = sorted(spark_rows(q.scd2_time_in_status(spark, sf001)), key=str)
     spark.conf.set("spark.sql.session.timeZone", "UTC")
