@@ -30,6 +30,8 @@ from pyspark.sql import types as T
 from ledgerline.operators.history import IS_DELETED, is_open
 from ledgerline.operators.merge import merge_upsert
 
+BUCKETS_CONF = "ledgerline.table.buckets"
+
 _VERSION = re.compile(r"^v=(\d+)(?:-retry-[0-9a-f]+)?$")
 _FULL = re.compile(r"^full=(\d+)(?:-retry-[0-9a-f]+)?$")
 _CHANGE = re.compile(r"^part=(\d+)(?:-retry-[0-9a-f]+)?$")
@@ -181,12 +183,13 @@ class PartedTable(VersionedTable):
 class BucketTable(PartedTable):
     """A table in folders by a hash of ``key``, so a change costs only the folders it touches.
 
-    ``buckets``, the number of folders, is fixed for the life of the table.
+    ``buckets``, the number of folders, is fixed for the life of the table; the session's
+    ``ledgerline.table.buckets`` by default.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int | None = None):
         super().__init__(spark, root)
-        self.key, self.buckets = key, buckets
+        self.key, self.buckets = key, buckets or int(spark.conf.get(BUCKETS_CONF, "16"))
 
     def _part(self) -> Column:
         return F.pmod(F.xxhash64(F.col(self.key).cast("string")), F.lit(self.buckets))

@@ -20,7 +20,7 @@ EVENT_COLUMNS = [f.name for f in EVENTS.fields]
 class EventTable:
     """Latest delivery per event id."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.events = BucketTable(spark, f"{root.rstrip('/')}/events", "id", buckets)
 

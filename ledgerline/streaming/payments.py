@@ -36,7 +36,7 @@ _WAS, _KNOWN_AT = "__was", "__known_at"
 class PaymentRollupState:
     """The tables of the continuous rollup, under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         root = root.rstrip("/")
         self.spark = spark
         self.owners = BucketTable(spark, f"{root}/owners", "id", buckets)

@@ -43,7 +43,7 @@ def test_versions_and_retry_after_a_failed_write(spark, tmp_path):
 
 
 def test_a_merge_touches_only_its_buckets(spark, tmp_path):
-    table = BucketTable(spark, str(tmp_path / "t"), "id")
+    table = BucketTable(spark, str(tmp_path / "t"), "id", buckets=64)
     rows = spark.range(1000).withColumn("x", F.lit(0))
     assert table.publish(rows) == 1 and len(table.folders()) == 64
     before = table.folders()
