@@ -12,6 +12,7 @@ import base64
 import os
 
 import numpy as np
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -24,6 +25,9 @@ from ledgerline.sources.tables import table_path
 #: How byte-pair vocabularies of this family split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space that is encoded apart.
+LONG_SPACE = regex.compile(r"\p{White_Space}{2000,}")
+
 #: Lengths are summed within blocks of this many, then over blocks.
 BLOCK = 4096
 
@@ -39,11 +43,26 @@ def encoding(ranks_file: str) -> tiktoken.Encoding:
     return _encodings[ranks_file]
 
 
+def count_tokens(coder: tiktoken.Encoding, text: str) -> int:
+    """How many tokens ``text`` has.
+
+    The splitting pattern overflows its stack on very long white space.  Before a word, a run is
+    one piece but for its last character, which belongs to what follows; so such runs are encoded
+    by themselves and the rest as usual.
+    """
+    n, at = 0, 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        n += len(coder.encode_ordinary(text[at : run.start()])) + len(coder._encode_single_piece(text[run.start() : end].encode()))
+        at = end
+    return n + len(coder.encode_ordinary(text[at:] if at else text))
+
+
 def token_counts(docs: DataFrame, text: str, keep: list[str], ranks_file: str) -> DataFrame:
     """``row`` (the columns in ``keep``) and ``n_tokens`` of each text; NULL has none."""
     def make():
-        encode = encoding(ranks_file).encode_ordinary
-        return lambda part: [np.fromiter((len(encode(t)) if t else 0 for t in part.column("text").to_pylist()), np.int64, len(part))]
+        coder = encoding(ranks_file)
+        return lambda part: [np.fromiter((count_tokens(coder, t) if t else 0 for t in part.column("text").to_pylist()), np.int64, len(part))]
 
     return map_texts(docs, text, keep, make, [T.StructField("n_tokens", T.LongType())])
 

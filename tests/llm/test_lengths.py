@@ -2,7 +2,7 @@
 
 import os
 
-from ledgerline.llm.lengths import at_limits, encoding, length_histogram, quantile, token_counts, token_lengths
+from ledgerline.llm.lengths import at_limits, count_tokens, encoding, length_histogram, quantile, token_counts, token_lengths
 from tests.llm.odd_rows import documents
 
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_multi_50k.tiktoken")
@@ -16,6 +16,16 @@ def test_counts_equal_round_trip(spark):
         assert r.n_tokens == len(ids) and encoding(RANKS).decode(ids) == (texts[r.row.doc_id] or "")
 
 
+def test_long_white_space(spark):
+    """Runs that are encoded apart count as the pattern would have it, and a million spaces do not stop the job."""
+    coder = encoding(RANKS)
+    for space in (" " * 2500, "\n" * 3000, " \t\r\n\u3000" * 700, "\n" * 2100 + " "):
+        for text in (space, f"a{space}b", f"{space}12", f"end.{space}", f"a  {space}!{space}b{space}"):
+            assert count_tokens(coder, text) == len(coder.encode_ordinary(text))
+    row = token_counts(documents(spark, ["a" + " " * 1_000_000 + "b"]), "text", ["doc_id"], RANKS).first()
+    assert row.n_tokens > 2
+
+
 def test_sums_for_every_limit(spark):
     lengths = [0, 0, 1, 5, 5, 5, 4095, 4096, 4097, 9000, 9000, 50_000]
     hist = length_histogram(spark.createDataFrame([(n,) for n in lengths] + [(None,)], "n_tokens long"))
