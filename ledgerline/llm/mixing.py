@@ -113,11 +113,12 @@ def plan_mix(docs: DataFrame, *, text: str = "text", source: str = "source", ide
     return features, stored(sampling_plan(features, source_targets(sizes, weights, total, most)), "mix-plan")
 
 
-def mix_sources(docs: DataFrame, *, seed: int = 17, **options) -> DataFrame:
+def mix_sources(docs: DataFrame, *, text: str = "text", source: str = "source", identity: tuple[str, ...] = ("doc_id",),
+                seed: int = 17, **options) -> DataFrame:
     """The mixed corpus: every document as often as it is taken, with its columns unchanged."""
-    _, plan = plan_mix(docs, seed=seed, **options)
-    key = sampling_key(["doc_id"], clean_share("text"), seed)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("source").alias("of"), key.alias("key"))
+    _, plan = plan_mix(docs, text=text, source=source, identity=identity, seed=seed, **options)
+    key = sampling_key(list(identity), clean_share(text), seed)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(source).alias("of"), key.alias("key"))
     taken = rows.join(plan, F.col("of").eqNullSafe(F.col("source")))
     return taken.select("row", F.explode(F.array_repeat(F.lit(0), copies(F.col("key"))))).select("row.*")
 

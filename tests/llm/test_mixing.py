@@ -3,8 +3,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerline.llm.mixing import mix_sources, plan_mix, source_mix
+from ledgerline.llm.mixing import copies, mix_sources, plan_mix, source_mix
 from tests.llm.odd_rows import documents
 
 
@@ -50,9 +51,20 @@ def test_targets_are_met(spark):
     assert first.columns == docs.columns
     assert sorted(map(str, first.collect())) == sorted(map(str, mix_sources(docs.repartition(3)).collect()))
     assert features.count() == docs.count()
+    joined = features.alias("f").join(plan.alias("p"), F.col("f.source").eqNullSafe(F.col("p.source")))
+    rows = joined.select("f.source", "size", "source_size", "target", (copies(F.col("key")) * F.col("size")).alias("taken")).collect()
+    check(rows)
+    assert sum(r.taken for r in rows) == sum(len((r.text or "").split()) for r in first.collect())
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_columns_may_have_other_names(spark):
+    docs = documents(spark, [f"some words {i}" for i in range(40)], source=["a", None] * 20)
+    renamed = docs.withColumnsRenamed({"text": "body", "source": "site", "doc_id": "key"})
+    mixed = mix_sources(renamed, text="body", source="site", identity=("key",))
+    assert sorted(r.key for r in mixed.collect()) == sorted(r.doc_id for r in mix_sources(docs).collect())
+
+
 def test_better_documents_are_taken_more_often(spark):
     texts = ["plain words only here"] * 600 + ["#$%& *** <<>> |||"] * 600
     rows = mix_sources(documents(spark, texts), total=0.5).collect()
