@@ -4,7 +4,8 @@ Staging is published as views, recomputed on each read.  The rollup and the
 marts are written as tables, each read back from storage by the models that
 use it: the order fact feeds both the dimension and the final fact, and is
 computed once.  Windowed facts are rebuilt in full every run.  Checks are
-reported as a table of failure counts; a failing check removes no rows.
+reported as a table of failure counts; a failing check removes no rows.  Reports go to a folder
+that the caller may name, one version for each build, so later builds can be compared with them.
 
 :func:`build_marts` computes everything from the raw tables.
 :func:`nightly_build` continues from the tables of the run before.
@@ -37,10 +38,11 @@ class BuildResult:
     tables: dict[str, VersionedTable]
 
 
-def build_tables(spark: SparkSession, folder: str) -> dict[str, VersionedTable]:
-    """The tables that builds into ``folder`` read and write."""
+def build_tables(spark: SparkSession, folder: str, report_dir: str | None = None) -> dict[str, VersionedTable]:
+    """The tables that builds into ``folder`` read and write; check reports lie in ``report_dir`` if it is given."""
     folder = folder.rstrip("/")
     tables = {name: VersionedTable(spark, f"{folder}/{name}") for name in TABLES}
+    tables["check_results"] = VersionedTable(spark, report_dir or f"{folder}/check_results")
     tables["order_history"] = HistoryTable(spark, f"{folder}/order_history")
     return tables | {name: BucketTable(spark, f"{folder}/{name}", key) for name, key in MERGED.items()}
 
@@ -59,25 +61,43 @@ def _publish(sources: Sources, payments: DataFrame, rollup: DataFrame, employees
     return BuildResult(fct_customer_orders=final, check_report=report, tables=tables)
 
 
-def build_marts(spark: SparkSession, sources: Sources, out_dir: str) -> BuildResult:
+def build_marts(spark: SparkSession, sources: Sources, out_dir: str, report_dir: str | None = None) -> BuildResult:
     """Run the whole build into ``out_dir`` and return the final fact and the report."""
-    tables = build_tables(spark, out_dir)
+    tables = build_tables(spark, out_dir, report_dir)
     rollup = materialize_table(marts.order_payments(staging.stg_payments(sources.payments)), tables["int_order_payments"])
     return _publish(sources, sources.payments, rollup, sources.employees, tables)
 
 
-def nightly_build(spark: SparkSession, sources: Sources, folder: str, staff_csv: str, now: dt.datetime) -> BuildResult:
-    """One night's run on the tables stored in ``folder``; running it again changes nothing.
+def update_marts(sources: Sources, tables: dict[str, VersionedTable], employees: DataFrame) -> BuildResult:
+    """Take the payment change feed into the tables of an earlier build, then rebuild and check the marts.
 
-    Merges the payment change feed into the stored payments (the extract, on the
-    first night) and the orders it touched into the stored rollup, snapshots orders into the stored history, reloads the staff
-    seed from ``staff_csv``, and rebuilds and checks the marts.
+    The feed is merged into the stored payments (the extract, on the first night) and the orders it
+    touched into the stored rollup.
     """
-    tables = build_tables(spark, folder)
     if not tables["payments"].exists():
         tables["payments"].publish(sources.payments.dropDuplicates(["id"]))
     payments = incremental.take_in_payments(tables["payments"], sources.payment_updates)
     rollup = incremental.run_payment_rollup(tables["int_order_payments"], payments)
-    snapshots.run_order_snapshot(tables["order_history"], sources.orders, now)
-    employees = load_seed(spark, staff_csv, EMPLOYEES, tables["employees"])
     return _publish(sources, payments, rollup, employees, tables)
+
+
+def nightly_build(spark: SparkSession, sources: Sources, folder: str, staff_csv: str, now: dt.datetime,
+                  report_dir: str | None = None) -> BuildResult:
+    """One night's run on the tables stored in ``folder``; running it again changes nothing.
+
+    Snapshots orders into the stored history, reloads the staff seed from ``staff_csv`` and updates
+    the marts (:func:`update_marts`).
+    """
+    tables = build_tables(spark, folder, report_dir)
+    snapshots.run_order_snapshot(tables["order_history"], sources.orders, now)
+    return update_marts(sources, tables, load_seed(spark, staff_csv, EMPLOYEES, tables["employees"]))
+
+
+def latest_report_changes(spark: SparkSession, report_dir: str) -> DataFrame:
+    """The newest check report in ``report_dir`` compared with the one before it."""
+    reports = VersionedTable(spark, report_dir)
+    stored = reports.versions()
+    if len(stored) < 2:
+        raise ValueError(f"{report_dir} holds {len(stored)} check reports; two are needed to compare")
+    before, after = stored[-2:]
+    return checks.report_changes(reports.read(before), reports.read(after))

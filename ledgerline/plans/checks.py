@@ -69,6 +69,19 @@ def check_report(suites: Sequence[TableChecks]) -> DataFrame:
     )
 
 
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Which checks got better or worse from one report to another; every check has a row.
+
+    A check that only one report has counts NULL failures in the other, which compare as none.
+    """
+    key = ["relation_name", "column_name", "check_name"]
+    old = before.select(*key, F.col("failures").alias("failures_before"))
+    new = after.select(*key, F.col("failures").alias("failures_after"))
+    rise = F.coalesce("failures_after", F.lit(0)) - F.coalesce("failures_before", F.lit(0))
+    change = F.when(rise > 0, "worse").when(rise < 0, "better").otherwise("same")
+    return old.join(new, key, "full").select(*key, "failures_before", "failures_after", change.alias("change"))
+
+
 def mart_checks(customers: DataFrame, employees: DataFrame, stg_customers: DataFrame, stg_orders: DataFrame,
                 staged_payments: DataFrame, order_payments: DataFrame, fct_orders: DataFrame,
                 dim_customers: DataFrame, fct_customer_orders: DataFrame) -> list[TableChecks]:

@@ -22,9 +22,9 @@ from ledgerline.functions.scalars import safe_divide, timestamp_literal
 from ledgerline.operators import audit, history, merge, quality
 from ledgerline.operators.python_model import python_model
 from ledgerline.operators.sequence import global_sequence, ordered_prefix
-from ledgerline.plans import build, checks, incremental, marts, reports, snapshots, staging
+from ledgerline.plans import build, checks, incremental, marts, payment_feed, reports, snapshots, staging
 from ledgerline.session import run_dir
-from ledgerline.sources.store import HistoryTable, VersionedTable, materialize_table
+from ledgerline.sources.store import AppendTable, BucketTable, HistoryTable, VersionedTable, materialize_table
 from ledgerline.sources.tables import Sources, stream_path
 from ledgerline.streaming.events import EventTable, start_event_stream
 from ledgerline.streaming.payments import PaymentRollupState, start_payment_rollup_stream
@@ -213,6 +213,11 @@ def order_status_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.order_status_daily(Sources(spark, source_dir).order_history)
 
 
+def checkout_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers who viewed a product in each week, and how far they went within seven days."""
+    return reports.checkout_funnel(Sources(spark, source_dir).events)
+
+
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily build; returns the final fact as written (the check report is stored beside it)."""
     result = build.build_marts(spark, Sources(spark, source_dir), run_dir(spark, "build_marts"))
@@ -224,6 +229,20 @@ def build_check_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return build.build_marts(spark, Sources(spark, source_dir), run_dir(spark, "build_check_report")).check_report
 
 
+def check_report_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which data checks got better or worse when the latest payment batch came in.
+
+    The first build stores its report in a folder of reports; the update adds its own there, and
+    the two are compared as stored.
+    """
+    s = Sources(spark, source_dir)
+    folder = run_dir(spark, "check_report_changes")
+    reports_dir = f"{folder}/reports"
+    first = build.build_marts(spark, s, f"{folder}/marts", reports_dir)
+    build.update_marts(s, first.tables, s.employees)
+    return build.latest_report_changes(spark, reports_dir)
+
+
 # Payment changes -------------------------------------------------------------
 
 def merge_upsert_payments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -236,6 +255,29 @@ def merge_upsert_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     return table.read()
 
 
+def payment_feed_intake(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge sound feed rows into the payments table, quarantine the others, and say what became of each."""
+    s = Sources(spark, source_dir)
+    folder = run_dir(spark, "payment_feed_intake")
+    payments = BucketTable(spark, f"{folder}/payments", "id")
+    payments.publish(s.payments.dropDuplicates(["id"]))
+    verdicts = payment_feed.take_in_checked(
+        payments, AppendTable(spark, f"{folder}/quarantine"), VersionedTable(spark, f"{folder}/verdicts"), s.payment_updates)
+    return verdicts.select("id", "_batched_at", *payment_feed.VERDICT_COLUMNS)
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that do not settle with the processor's payments after the latest batch."""
+    s = Sources(spark, source_dir)
+    return payment_feed.payment_reconciliation(s.orders, s.payments, s.payment_updates)
+
+
+def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Changes that late and revised payments made to revenue already reported."""
+    s = Sources(spark, source_dir)
+    return payment_feed.revenue_restatements(s.payments, s.payment_updates)
+
+
 def insert_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
     """Add feed payments whose id the table lacks; existing ids keep their row."""
     s = Sources(spark, source_dir)

@@ -1,4 +1,4 @@
-"""Reports on the order fact and the stored order history."""
+"""Reports on the order fact, the stored order history and the site's events."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.scalars import register_safe_divide
+from ledgerline.operators.merge import latest_per_key
 
 
 def month_of(day: str) -> Column:
@@ -68,3 +69,35 @@ def order_status_daily(history: DataFrame) -> DataFrame:
     grid = history.select("status").distinct().select("status", F.explode(days).alias("day"))
     running = Window.partitionBy("status").orderBy("day")
     return grid.join(sums, ["status", "day"], "left").select("day", "status", F.coalesce(F.sum("n").over(running), F.lit(0)).cast("long").alias("n_orders"))
+
+
+#: Steps of the checkout funnel after the product view, with the event that reaches each.
+FUNNEL_STEPS = {"carted": "add_to_cart", "checked_out": "checkout_started", "ordered": "order_placed", "paid": "payment_submitted"}
+FUNNEL_DAYS = 7
+
+
+def checkout_funnel(events: DataFrame) -> DataFrame:
+    """How many customers who viewed a product in a week reached each later step within seven days.
+
+    The latest delivery of every event counts.  A customer enters a week (Monday to Sunday) with
+    their first product view in it, and takes each step at its first event at or after the one
+    before.  Such an event lies in the week of the view or the next, so every event is dealt to
+    these two weeks and the steps are joins by customer and week, not ranges of time.
+    """
+    columns = ["id", "customer_id", "event_type", "occurred_at", "_loaded_at"]
+    latest = latest_per_key(events.select(*columns), "id", ["_loaded_at"]).where("customer_id is not null")
+    week = F.trunc(F.col("occurred_at").cast("date"), "week")
+    key = ["customer_id", "week"]
+    reached = latest.where(F.col("event_type") == "product_view").groupBy("customer_id", week.alias("week")).agg(
+        F.min("occurred_at").alias("viewed"))
+    before = "viewed"
+    for step, event in FUNNEL_STEPS.items():
+        happened = latest.where(F.col("event_type") == event).select(
+            F.col("customer_id").alias("__customer"), F.explode(F.array(week, F.date_sub(week, 7))).alias("__week"), F.col("occurred_at").alias("__at"))
+        in_time = (F.col("__at") >= F.col(before)) & (F.col("__at") < F.col("viewed") + F.expr(f"interval {24 * FUNNEL_DAYS} hours"))
+        same = (F.col("customer_id") == F.col("__customer")) & (F.col("week") == F.col("__week"))
+        # Steps reached so far are equal on all rows of a customer's week.
+        so_far = [F.min(c).alias(c) for c in reached.columns if c not in key]
+        reached = reached.join(happened, same & in_time, "left").groupBy(*key).agg(*so_far, F.min("__at").alias(step))
+        before = step
+    return reached.groupBy("week").agg(*[F.count(step).alias(step) for step in ["viewed", *FUNNEL_STEPS]])
