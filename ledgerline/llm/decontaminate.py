@@ -14,7 +14,7 @@ from uuid import uuid4
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,30 +113,46 @@ def _automaton(name: str, items, window: int) -> Automaton:
     return _built[name]
 
 
-def benchmark_parts(benchmark: DataFrame, item: str, text: str, most_words: int) -> list[DataFrame]:
-    """The benchmark in parts of about ``most_words`` words at most; usually one."""
-    size = F.coalesce(F.length(text), F.lit(0)) + 1
-    total = benchmark.agg(F.sum(size)).first()[0] or 0
-    n = max(1, -(-total // (4 * most_words)))  # a word and its space take four characters or more
-    items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(text).alias("text"))
-    items = items.where("text is not null")
+#: What separates words: the ASCII characters that are neither letters nor digits.
+SEPARATORS = r"[\x00-/:-@\[-`{-\x7F]+"
+
+
+def benchmark_parts(benchmark: DataFrame, item: str, text: str, most_words: int, window: int) -> list[DataFrame]:
+    """The benchmark in parts of about ``most_words`` words; usually one.
+
+    A longer item is cut into pieces that share ``window - 1`` words with the next, so each of its
+    windows lies whole in one piece.  Pieces are small against a part, which keeps parts even.
+    """
+    piece = max(1, most_words // 8)
+    rows = benchmark.where(F.col(text).isNotNull())
+    words = F.filter(F.split(text, SEPARATORS), lambda word: word != "")
+    total = rows.agg(F.sum(F.size(words))).first()[0] or 0
+    n = max(1, -(-total // most_words))
+
+    def pieces(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - window + 1, F.lit(1)), F.lit(piece))
+        cut = F.transform(starts, lambda at: F.array_join(F.slice(words, at, piece + window - 1), " "))
+        return F.when(F.size(words) < piece + window, F.array(text)).otherwise(cut)
+
+    # As a lambda's argument, the words of an item are split once and not for every piece.
+    items = rows.select(F.col(item).cast("string").alias("item"), F.explode(F.flatten(F.transform(F.array(words), pieces))).alias("text"))
     return [items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == k) for k in range(n)]
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, text: str, keep: list[str], *, item: str = "item_id",
-                  item_text: str = "text", window: int = 13, most_words: int = 1_000_000) -> DataFrame:
+                  item_text: str = "text", window: int = 13, most_words: int = 200_000) -> DataFrame:
     """Where documents hold passages of benchmark items.
 
     Returns ``row`` (the columns in ``keep``), ``n_words``, ``runs`` (first and last-plus-one
     word of each passage, flat), ``spans`` (the same in characters of the original text) and
     ``items`` (ids, sorted).  A benchmark beyond ``most_words`` words is scanned for in several
-    passes, so the automaton's memory is bounded whatever the benchmark's size.  NULL and
+    passes, so the automaton's memory is bounded whatever the size of the benchmark or of one item.  NULL and
     wordless texts have no passages; items without a word match nothing; passages of items without
     an id are found, but ``items`` cannot name them; items that share an id count as one;
     repeated documents are each reported.
     """
     spark = docs.sparkSession
-    parts = benchmark_parts(benchmark, item, item_text, most_words)
+    parts = benchmark_parts(benchmark, item, item_text, most_words, window)
     frame = docs
     for k, part in enumerate(parts):
         items = spark.sparkContext.broadcast([tuple(r) for r in part.collect()])

@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 
-from ledgerline.llm.decontaminate import benchmark_passages, find_passages, hit_words, remove_contaminated
+from ledgerline.llm.decontaminate import benchmark_parts, benchmark_passages, find_passages, hit_words, remove_contaminated
 from tests.llm.odd_rows import documents
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -48,6 +48,20 @@ def test_same_as_brute_force_in_one_pass_or_several(spark):
         assert got == {i: brute(t, items) for i, t in enumerate(texts)}
 
 
+def test_an_item_of_more_than_a_million_words_is_cut(spark):
+    words = [f"w{i}" for i in range(1_050_000)]
+    benchmark = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    parts = [p.collect() for p in benchmark_parts(benchmark, "item_id", "text", 200_000, 13)]
+    windows = []
+    for part in parts:
+        own = [r.text.split(" ") for r in part]
+        assert {r["item"] for r in part} <= {"7"} and sum(map(len, own)) < 500_000
+        windows += [int(piece[at][1:]) for piece in own for at in range(len(piece) - 12)]
+        assert all(int(piece[-1][1:]) - int(piece[0][1:]) == len(piece) - 1 for piece in own)
+    # Every window of the item is in exactly one piece.
+    assert sorted(windows) == list(range(len(words) - 12))
+
+
 def test_spans_name_characters_of_the_original(spark):
     items = [(1, "où est l'été de mille neuf cents quatre vingt dix neuf à Paris même alors")]
     text = "Ça — début! " + items[0][1].upper().replace("É", "é").replace("Ù", "ù").replace("À", "à").replace("Ê", "ê") + " fin"
