@@ -33,6 +33,8 @@ from ledgerline.streaming.payments import PaymentRollupState, start_payment_roll
 SNAPSHOT_NOW = dt.datetime(2026, 1, 5, 6, 0, 0)
 FRESHNESS_NOW = dt.datetime(2026, 1, 5, 12, 0, 0)
 PAYMENT_FIX_RUN = dt.datetime(2026, 3, 1, 0, 0, 0)
+# First day of the year that orders are forecast for.
+FORECAST_START = dt.date(2025, 1, 1)
 # Key range listed by the history report.
 HISTORY_RANGE = (100, 104)
 # Rows shown by the preview.
@@ -218,6 +220,11 @@ def checkout_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.checkout_funnel(Sources(spark, source_dir).events)
 
 
+def customer_order_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that each customer is expected to place in the coming year."""
+    return reports.customer_order_forecast(Sources(spark, source_dir).orders, FORECAST_START)
+
+
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily build; returns the final fact as written (the check report is stored beside it)."""
     result = build.build_marts(spark, Sources(spark, source_dir), run_dir(spark, "build_marts"))

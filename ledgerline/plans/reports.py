@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,3 +103,28 @@ def checkout_funnel(events: DataFrame) -> DataFrame:
         reached = reached.join(happened, same & in_time, "left").groupBy(*key).agg(*so_far, F.min("__at").alias(step))
         before = step
     return reached.groupBy("week").agg(*[F.count(step).alias(step) for step in ["viewed", *FUNNEL_STEPS]])
+
+
+def customer_order_forecast(orders: DataFrame, start: dt.date, years: int = 5) -> DataFrame:
+    """How many orders each customer is expected to place in the year from ``start``.
+
+    A line through the customers, fitted a year earlier: what they ordered in the last known year
+    against their yearly average of the ``years`` before.  The same line then takes the average of
+    the latest years forward.  Orders from ``start`` on are not read.  Without customers to learn
+    from, or when all of them are alike, the average itself is the forecast.
+    """
+    known = orders.where((F.col("order_date") < F.lit(start)) & F.col("user_id").isNotNull()).dropDuplicates(["id"])
+    learned_at = F.add_months(F.lit(start), -12)
+
+    def yearly(until: Column) -> Column:
+        day = F.col("order_date")
+        return F.count_if((day < until) & (day >= F.add_months(until, -12 * years))) / F.lit(float(years))
+
+    past = known.groupBy(F.col("user_id").alias("customer_id")).agg(
+        F.count("*").alias("past_orders"), yearly(F.lit(start)).alias("rate"), yearly(learned_at).alias("rate_before"),
+        F.count_if(F.col("order_date") >= learned_at).cast("double").alias("last_year"), F.min("order_date").alias("first_order"))
+    line = past.where(F.col("first_order") < learned_at).agg(F.struct(
+        F.regr_slope("last_year", "rate_before").alias("slope"), F.regr_intercept("last_year", "rate_before").alias("base")).alias("line")).scalar()
+    fitted = past.withColumn("line", line)
+    expected = F.coalesce(F.col("line.slope") * F.col("rate") + F.col("line.base"), "rate")
+    return fitted.select("customer_id", "past_orders", F.greatest(expected, F.lit(0.0)).alias("expected_orders"))
