@@ -97,6 +97,25 @@ def merge_upsert(target: DataFrame, updates: DataFrame, key: str | Sequence[str]
     return kept.unionByName(updates.select(*target.columns))
 
 
+def merge_upsert_dated(target: DataFrame, updates: DataFrame, key: str | Sequence[str],
+                       changed_column: str, changed: Column) -> DataFrame:
+    """:func:`merge_upsert` that sets ``changed_column`` on the rows it adds or really changes.
+
+    An update equal to the stored row, NULLs included, leaves the column as it was.  ``updates``
+    lack the column, and their keys are unique and non-NULL.
+    """
+    keys = _keys(key)
+    values = F.struct(*[F.col(c) for c in target.columns if c not in keys and c != changed_column])
+    old = target.select(*keys, values.alias("__old"), F.col(changed_column).alias("__changed"))
+    both = old.join(updates.select(*keys, values.alias("__new")), keys, "full")
+    same = F.col("__new").isNull() | F.col("__new").eqNullSafe(F.col("__old"))
+    return (
+        both.withColumn("__row", F.coalesce("__new", "__old"))
+        .withColumn(changed_column, F.when(same, F.col("__changed")).otherwise(changed))
+        .select(*[F.col(c if c in keys or c == changed_column else f"__row.{c}").alias(c) for c in target.columns])
+    )
+
+
 def insert_if_absent(target: DataFrame, rows: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Add the rows whose key the target lacks; rerunning adds nothing."""
     keys = _keys(key)

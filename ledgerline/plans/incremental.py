@@ -90,7 +90,7 @@ def recompute_touched(target: DataFrame, source_payments: DataFrame,
     return rollup_query(in_scope, with_payment_count)
 
 
-def _stage(df: DataFrame, what: str) -> DataFrame:
+def stage_updates(df: DataFrame, what: str) -> DataFrame:
     """Write merge rows once, as a table of this run, and validate their keys."""
     path = run_dir(df.sparkSession, "staged")
     df.write.parquet(path)
@@ -121,7 +121,7 @@ def run_payment_rollup(table: VersionedTable, source_payments: DataFrame, *,
         return table.read()
 
     current = table.read()
-    updates = _stage(
+    updates = stage_updates(
         recompute_touched(current, source_payments, with_payment_count), "recomputed orders"
     )
     target_cols, update_cols = merge.align_schema(current.schema, updates, on_schema_change)

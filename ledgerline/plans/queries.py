@@ -22,7 +22,7 @@ from ledgerline.functions.scalars import safe_divide, timestamp_literal
 from ledgerline.operators import audit, history, merge, quality
 from ledgerline.operators.python_model import python_model
 from ledgerline.operators.sequence import global_sequence, ordered_prefix
-from ledgerline.plans import build, checks, incremental, marts, payment_feed, reports, snapshots, staging
+from ledgerline.plans import build, catch_up, checks, incremental, marts, payment_feed, reports, snapshots, staging
 from ledgerline.session import run_dir
 from ledgerline.sources.store import AppendTable, BucketTable, HistoryTable, VersionedTable, materialize_table
 from ledgerline.sources.tables import Sources, stream_path
@@ -32,6 +32,7 @@ from ledgerline.streaming.payments import PaymentRollupState, start_payment_roll
 # Run times of the scheduled jobs.
 SNAPSHOT_NOW = dt.datetime(2026, 1, 5, 6, 0, 0)
 FRESHNESS_NOW = dt.datetime(2026, 1, 5, 12, 0, 0)
+FIRST_MISSED_NIGHT, MISSED_NIGHTS = dt.date(2026, 1, 1), 60
 PAYMENT_FIX_RUN = dt.datetime(2026, 3, 1, 0, 0, 0)
 # First day of the year that orders are forecast for.
 FORECAST_START = dt.date(2025, 1, 1)
@@ -316,6 +317,15 @@ def touched_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.touched_orders(loaded, incremental.payments_after_batch(s.payments, s.payment_updates))
 
 
+def payment_catch_up(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take the payment feed into the rollup over the extract night by night; which night last changed each order."""
+    s = Sources(spark, source_dir)
+    table = BucketTable(spark, run_dir(spark, "payment_catch_up"), incremental.ROLLUP_KEY)
+    table.publish(marts.order_payments(staging.stg_payments(s.payments)).withColumn(
+        catch_up.CHANGED_ON, F.lit(None).cast("date")))
+    return catch_up.catch_up_rollup(table, s.payments, s.payment_updates, FIRST_MISSED_NIGHT, MISSED_NIGHTS)
+
+
 def stream_payment_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drain the payment feed as a stream onto the extract and return the rollup."""
     s = Sources(spark, source_dir)

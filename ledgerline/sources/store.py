@@ -206,18 +206,20 @@ class BucketTable(PartedTable):
         """The rows as of a version, by default the newest; of all buckets or only some."""
         return self._read([p for b, p in self.folders(version).items() if buckets is None or b in buckets], version)
 
-    def change(self, keys: DataFrame, next_rows: Callable[[DataFrame], DataFrame], version: int | None = None) -> int:
+    def change(self, keys: DataFrame, next_rows: Callable[[DataFrame], DataFrame], version: int | None = None,
+               always: bool = False) -> int:
         """Replace the buckets of ``keys`` by what ``next_rows`` makes of their rows.
 
         ``next_rows`` leaves no bucket without rows.  With a ``version``, a change that is already
-        complete is not made again, and it goes on from the state before that version.
+        complete is not made again, and it goes on from the state before that version.  Without
+        keys no state is written, unless one is ``always`` wanted.
         """
         done = self.versions()
         if version in done:
             return version
         version = version or done[-1] + 1
         touched = self.touched(keys)
-        if not touched:
+        if not touched and not always:
             return done[-1]
         before = max(n for n in done if n < version)
         return self._write("part", next_rows(self.read(before, touched)), version)
