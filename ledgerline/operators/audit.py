@@ -12,6 +12,9 @@ AUDIT_COLUMNS = [
     "missing_from_a", "missing_from_b", "conflicting_values",
 ]
 
+# Parts of the keys whose checksums are compared before rows; their numbers fit in a broadcast.
+KEY_PARTS = 65536
+
 
 def row_counts(relations: Mapping[str, DataFrame]) -> DataFrame:
     """``relation_name, total_records`` for each named relation."""
@@ -75,6 +78,28 @@ def compare_all_columns(a: DataFrame, b: DataFrame, primary_key: str,
     )
 
 
+def differing_parts(a: DataFrame, b: DataFrame, key: str, parts: int = KEY_PARTS) -> tuple[DataFrame, DataFrame]:
+    """The rows of two stored relations whose key lies in a part of the keys that is not alike in both.
+
+    Keys are dealt to ``parts`` by hash.  For each part, both sides' numbers of rows and sums of two
+    64-bit row hashes are compared, so rows of equal parts are read but never move.  Two different
+    parts have equal sums about once in 2^128.  Both relations are read twice: pass stored rows, not
+    a query that would run again.
+    """
+    part = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(parts)).alias("__part")
+
+    def hashes(df: DataFrame, sign: int) -> DataFrame:
+        # A hash passes over NULLs, so (NULL, 1) and (1, NULL) differ only in where their NULLs are.
+        values = [F.col(c) for c in a.columns] + [F.col(c).isNull() for c in a.columns]
+        signed = [(F.lit(sign) * F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")).cast("decimal(20,0)") for seed in (1, 2)]
+        return df.select(part, F.lit(sign).alias("__n"), signed[0].alias("__h1"), signed[1].alias("__h2"))
+
+    sums = hashes(a, 1).unionByName(hashes(b, -1)).groupBy("__part").agg(*[F.sum(c).alias(c) for c in ("__n", "__h1", "__h2")])
+    # Never more numbers than there are parts.
+    differing = F.broadcast(sums.where("__n <> 0 or __h1 <> 0 or __h2 <> 0").select("__part"))
+    return tuple(df.withColumn("__part", part).join(differing, "__part", "left_semi").drop("__part") for df in (a, b))
+
+
 def multiset_difference(a: DataFrame, b: DataFrame, side_a: str = "a", side_b: str = "b",
                         side_column: str = "side") -> DataFrame:
     """Rows in only one of two relations, compared on all columns null-safely.

@@ -187,15 +187,8 @@ def fct_customer_orders(order_facts: DataFrame, customers: DataFrame) -> DataFra
     )
 
 
-def customer_orders_legacy(raw_customers: DataFrame, raw_orders: DataFrame,
-                           raw_payments: DataFrame) -> DataFrame:
-    """The legacy customer-order query, with its own rules.
-
-    Totals come from :func:`filtered_payment_totals`.  fdos is the customer's
-    earliest order date, but only for customers present in the customer
-    table.  Every order on that first date is 'new'.  running_clv accumulates
-    by order id alone and is NULL for a NULL customer.
-    """
+def legacy_order_rows(raw_customers: DataFrame, raw_orders: DataFrame, raw_payments: DataFrame) -> DataFrame:
+    """The rows of the legacy query before its sequence and lifetime-value columns, which add and drop none."""
     from ledgerline.plans.staging import stg_payments
 
     orders = raw_orders.dropDuplicates(["id"]).select(
@@ -209,7 +202,19 @@ def customer_orders_legacy(raw_customers: DataFrame, raw_orders: DataFrame,
         F.col("last_name").alias("customer_last_name"),
         F.lit(True).alias("__known"),
     )
-    x = orders.join(paid, "order_id", "left").join(customers, "customer_id", "left")
+    return orders.join(paid, "order_id", "left").join(customers, "customer_id", "left")
+
+
+def customer_orders_legacy(raw_customers: DataFrame, raw_orders: DataFrame,
+                           raw_payments: DataFrame) -> DataFrame:
+    """The legacy customer-order query, with its own rules.
+
+    Totals come from :func:`filtered_payment_totals`.  fdos is the customer's
+    earliest order date, but only for customers present in the customer
+    table.  Every order on that first date is 'new'.  running_clv accumulates
+    by order id alone and is NULL for a NULL customer.
+    """
+    x = legacy_order_rows(raw_customers, raw_orders, raw_payments)
     x = ordered_prefixes(global_sequence(x, ["order_id"], "transaction_seq"), [
         Prefix(
             ["customer_id"], ["transaction_seq"],

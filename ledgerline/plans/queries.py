@@ -452,8 +452,17 @@ def _audit_pair(spark: SparkSession, source_dir: str):
 
 
 def audit_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    a, b = _audit_pair(spark, source_dir)
-    return audit.row_counts({"customer_orders_legacy": a, "fct_customer_orders": b})
+    """Rows of the legacy query and the final fact, counted where their joins are done.
+
+    The sequence columns of both neither add nor drop rows, and are not computed.
+    """
+    s = Sources(spark, source_dir)
+    orders = marts.order_totals(staging.stg_orders(s.orders), _rollup(s))
+    customers = staging.stg_customers(s.customers).select("customer_id")
+    return audit.row_counts({
+        "customer_orders_legacy": marts.legacy_order_rows(s.customers, s.orders, s.payments),
+        "fct_customer_orders": orders.join(customers, "customer_id", "left"),
+    })
 
 
 def audit_all_columns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -462,8 +471,10 @@ def audit_all_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def audit_equality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that differ between the two facts; parts of the keys with equal checksums are not compared by row."""
     a, b = _audit_pair(spark, source_dir)
-    return audit.multiset_difference(a, b.select(*a.columns), "a", "b")
+    stored = _published(spark, "audit_a", a), _published(spark, "audit_b", b.select(*a.columns))
+    return audit.multiset_difference(*audit.differing_parts(*stored, "order_id"), "a", "b")
 
 
 # Calendars ---------------------------------------------------------------------

@@ -27,3 +27,22 @@ def test_row_counts(spark):
     a = spark.createDataFrame([(1, "x", 1)], SCHEMA)
     b = spark.createDataFrame([(1, "x", 1), (1, "x", 1)], SCHEMA)
     assert {tuple(r) for r in audit.row_counts({"a": a, "b": b}).collect()} == {("a", 1), ("b", 2)}
+
+
+def test_only_differing_parts_are_compared(spark):
+    rows = [(k, f"v{k}", k % 7) for k in range(2000)]
+    a = spark.createDataFrame(rows + [(3000, None, 5), (3001, "x", 1), (3001, "x", 1), (None, "n", 1)], SCHEMA)
+    b = spark.createDataFrame(rows[:-1] + [(1999, None, 3), (3000, "5", None), (3001, "x", 1), (None, "n", 1)], SCHEMA)
+    left, right = audit.differing_parts(a, b, "k")
+    assert left.count() + right.count() < 12
+    got = [tuple(r) for r in audit.multiset_difference(left, right).collect()]
+    want = [tuple(r) for r in audit.multiset_difference(a, b).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str) and len(got) == 5
+    assert all(df.count() == 0 for df in audit.differing_parts(a, a, "k"))
+
+
+def test_place_of_nulls_counts(spark):
+    schema = "k long, v long, w long"
+    a = spark.createDataFrame([(1, None, 5)], schema)
+    b = spark.createDataFrame([(1, 5, None)], schema)
+    assert [df.count() for df in audit.differing_parts(a, b, "k")] == [1, 1]
