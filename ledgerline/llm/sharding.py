@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.text import stored
@@ -52,26 +52,50 @@ def shard_directory(sizes: DataFrame, limit: int) -> tuple[DataFrame, int]:
                   "shard-directory"), first
 
 
+def number_copies(rows: DataFrame, limit: int) -> DataFrame:
+    """Deal the rows of each ``name`` to shards within the limit, and name these ``shard``.
+
+    Rows are numbered by the task that holds them and their place there, so a name with a third of
+    all rows is never gathered.  They are stored with that place first: it must not change when a
+    task is run again.
+    """
+    fixed = stored(rows.withColumn("at", F.monotonically_increasing_id()), "shard-copies").withColumn("task", F.shiftright("at", 33))
+    counts = fixed.groupBy("name", "task").agg(F.count("*").alias("n"), F.max("n_bytes").alias("most"))
+    before = Window.partitionBy("name").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("name", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"),
+                            F.max("most").over(Window.partitionBy("name")).alias("most"))
+    place = F.col("offset") + F.row_number().over(Window.partitionBy("name", "task").orderBy("at")) - 1
+    each = F.greatest(F.lit(1), F.expr(f"{limit} div most"))
+    number = F.format_string("-%012d", F.floor(place / each).cast("long"))
+    return fixed.join(offsets, ["name", "task"]).withColumn("shard", F.concat("name", number)).select(
+        "row", "n_bytes", "shard", F.sum("n_bytes").over(Window.partitionBy("shard")).alias("shard_bytes"))
+
+
 def assign_shards(docs: DataFrame, text: str = "text", limit: int = LIMIT, keep: list[str] | None = None) -> DataFrame:
     """``row`` (the columns in ``keep``, by default all), ``n_bytes``, ``shard`` and ``shard_bytes``.
 
-    Sizes are bytes of UTF-8 text; NULL has none.  Every shard holds at most ``limit`` bytes.
-    The only exceptions cannot be split: a document larger than the limit is a shard of its own,
-    and rows that are equal in every column stay together.  The same rows get the same shards
-    in every run.
+    Sizes are bytes of UTF-8 text; NULL has none.  Every shard holds at most ``limit`` bytes, but
+    for a document larger than that, which is a shard of its own.  Rows that are equal in every
+    column share all bits of their hash; where they pass the limit they are dealt to numbered
+    shards.  The same rows get the same shards in every run.
     """
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    # A hash passes over NULLs, so where they are is hashed as well.
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("row"), size.alias("n_bytes"),
-                       F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("hash"))
-    sizes = stored(rows.where(F.col("n_bytes") <= limit).select("hash", F.col("n_bytes").alias("bytes")), "shard-sizes")
-    directory, bits = shard_directory(sizes, limit)
+                       F.xxhash64(*columns, *[c.isNull() for c in columns]).alias("hash"))
+    sizes = stored(rows.select("hash", F.col("n_bytes").alias("bytes")), "shard-sizes")
+    directory, bits = shard_directory(sizes.where(F.col("bytes") <= limit), limit)
     large = F.col("n_bytes") > limit
     placed = rows.join(directory, (prefix(F.col("hash"), bits) == F.col("top")) & ~large, "left")
     own = F.filter("shards", lambda s: prefix(F.col("hash"), s.bits) == s.value)[0]
-    return placed.withColumn("own", F.when(~large, own)).select(
-        "row", "n_bytes",
-        F.when(large, bits_name("document-", F.col("hash"), F.lit(64))).otherwise(bits_name("bits-", F.col("own.value"), F.col("own.bits"))).alias("shard"),
-        F.when(large, F.col("n_bytes")).otherwise(F.col("own.bytes")).alias("shard_bytes"))
+    named = placed.withColumn("own", F.when(~large, own)).select(
+        "row", "n_bytes", F.col("own.bytes").alias("shard_bytes"),
+        F.when(large, bits_name("document-", F.col("hash"), F.lit(64))).otherwise(bits_name("bits-", F.col("own.value"), F.col("own.bits"))).alias("name"))
+    fitting = named.where(F.col("shard_bytes") <= limit).select("row", "n_bytes", F.col("name").alias("shard"), "shard_bytes")
+    if sizes.where(F.col("bytes") > limit).isEmpty() and directory.where(F.exists("shards", lambda s: s.bytes > limit)).isEmpty():
+        return fitting
+    return fitting.unionByName(number_copies(named.where(large | (F.col("shard_bytes") > limit)).drop("shard_bytes"), limit))
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:

@@ -34,11 +34,19 @@ def test_shards_fit(spark):
     assert assign_shards(docs.limit(0)).count() == 0
 
 
-def test_equal_rows_stay_together(spark):
-    docs = documents(spark, ["same text"] * 1)
-    docs = docs.union(docs).union(docs).union(documents(spark, ["other"], start=7))
-    rows = assign_shards(docs, limit=20).collect()
-    assert sorted(r.shard_bytes for r in rows) == [5, 27, 27, 27]
+def test_equal_rows_are_dealt_to_several_shards(spark):
+    one = documents(spark, ["same text"])
+    copies = one.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(1000)))).drop("copy").repartition(3).union(documents(spark, ["other", None], start=7))
+    rows = assign_shards(copies, limit=20).collect()
+    shards = check(rows, 20)
+    assert len(rows) == 1002
+    assert len([n for n, own in shards.items() if own[0].row.text == "same text"]) == 500
+
+
+def test_copies_of_a_large_document(spark):
+    docs = documents(spark, ["x" * 50])
+    rows = assign_shards(docs.union(docs).union(documents(spark, ["small"], start=3)), limit=20).collect()
+    assert len(check(rows, 20)) == 3
 
 
 def test_written_shards_read_back(spark, tmp_path):
