@@ -10,6 +10,9 @@ leave unconnected are then all compared to each other.  In small buckets signatu
 out most pairs, and the rest is verified on full n-gram sets.  Large buckets are cut into
 parts, and every two parts are compared by one matrix product that counts shared n-grams,
 so no list of pairs is ever written.  Verified links are closed into classes.
+
+Hubs find classes, not every link.  Similar texts share a class, so the links of a text are
+counted by comparing the texts of each class with each other, once and on full sets.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -197,10 +200,15 @@ def _alike(least: float):
     return run
 
 
+def text_nodes(docs: DataFrame, text: str) -> DataFrame:
+    """``text`` and ``node`` (its MD5) of every row that has a text."""
+    return docs.select(F.col(f"`{text}`").alias("text")).where("text is not null").withColumn("node", F.unhex(F.md5("text")))
+
+
 def similar_links(docs: DataFrame, text: str, *, n: int = 5, threshold: float = 0.8, recall: float = 0.99) -> DataFrame:
-    """Verified links between different texts: ``a``, ``b`` (MD5 of each text) and ``similarity``."""
+    """Verified links that connect all similar texts: ``a``, ``b`` (MD5 of each text) and ``similarity``."""
     bands, rows = banding(threshold, recall)
-    texts = docs.select(F.col(f"`{text}`").alias("text")).where("text is not null").withColumn("node", F.unhex(F.md5("text")))
+    texts = text_nodes(docs, text)
     signed = map_texts(texts, "text", ["node"], lambda: Signer(n, bands, rows),
                        [T.StructField("sign", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType()))])
     nodes = stored(signed.where("sign is not null").groupBy("row.node").agg(F.first("sign").alias("sign"), F.first("bands").alias("bands")),
@@ -287,18 +295,66 @@ def large_bucket_links(members: DataFrame, texts: DataFrame, grams: Grams, thres
     return stored(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity").dropDuplicates(["a", "b"]), "links")
 
 
-def near_duplicates(docs: DataFrame, text: str = "text", identity: str = "doc_id", keep: list[str] | None = None, **options) -> DataFrame:
+def _count_links(threshold: float):
+    """How many texts of part ``two`` each text of part ``one`` is similar to, and the other way round, class by class."""
+    def run(table: pa.Table) -> pa.Table:
+        sets = read_sets(*(table[c].to_pylist() for c in ("path", "start", "grams")))
+        sizes, count = np.array([len(s) for s in sets], float), np.zeros(len(sets), np.int64)
+        part, ends = table["part"].to_numpy(), [table[c].to_numpy() for c in ("one", "two")]
+        root = np.unique(np.array(table["root"].to_pylist(), object), return_inverse=True)[1]
+        order = np.argsort(root, kind="stable")
+        for own in np.split(order, np.flatnonzero(np.diff(root[order])) + 1):
+            one, two = (own[part[own] == end[own]] for end in ends)
+            shared = shared_counts([sets[i] for i in one], [sets[i] for i in two])
+            alike = shared / (sizes[one][:, None] + sizes[two] - shared) >= threshold
+            count[one] += alike.sum(1)
+            if part[one[0]] == part[two[0]]:
+                count[one] -= 1  # itself
+            else:
+                count[two] += alike.sum(0)
+        return pa.table({"node": table["node"], "n_links": count})
+    return run
+
+
+def link_counts(roots: DataFrame, texts: DataFrame, grams: Grams, threshold: float) -> DataFrame:
+    """``node`` and ``n_links``: how many other texts of its class each text is similar to.
+
+    ``roots`` has ``node`` and ``root`` for every node of a class but the root itself.  A class is cut
+    into parts by the sizes of its n-gram sets; parts whose sizes rule out similar texts do not meet.
+    """
+    nodes = stored(roots.union(roots.select("root", "root")).distinct(), "class-members")
+    placed = nodes.join(written_sets(nodes, texts, grams), "node")
+    sizes = nodes.groupBy("root").agg(F.count("*").alias("size"))
+    place = F.row_number().over(Window.partitionBy("root").orderBy("grams", "node")) - 1
+    dealt = stored(placed.join(sizes, "root").withColumn("part", F.floor(place / PART)), "class-parts")
+    parts = dealt.groupBy("root", "part").agg(F.min("grams").alias("least"), F.max("grams").alias("most"), F.first("size").alias("size"))
+    pairs = parts.select("root", "size", F.col("part").alias("one"), "most").join(
+        parts.select("root", F.col("part").alias("two"), "least"), "root").where(F.expr("one <= two") & (F.col("most") >= threshold * F.col("least")))
+    tasks = _tasks(nodes.sparkSession)
+    # Many small classes share a group; two parts of a large one are a group of their own.
+    pairs = pairs.withColumn("dealt", F.when(F.col("size") <= PART, F.pmod(F.xxhash64("root"), F.lit(4 * tasks))).otherwise(F.xxhash64("root", "one", "two")))
+    sides = pairs.select("root", "one", "two", "dealt", F.explode(F.array_distinct(F.array("one", "two"))).alias("part"))
+    sent = dealt.select("root", "part", "node", "path", "start", "grams").join(sides, ["root", "part"]).repartition(tasks, "dealt")
+    found = sent.groupBy("dealt").applyInArrow(_count_links(threshold), "node binary, n_links long")
+    return stored(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "link-counts")
+
+
+def near_duplicates(docs: DataFrame, text: str = "text", identity: str = "doc_id", keep: list[str] | None = None, *,
+                    n: int = 5, threshold: float = 0.8, recall: float = 0.99, count_links: bool = True) -> DataFrame:
     """``row`` (the columns in ``keep``), ``node`` (MD5 of the text), ``class_id``, ``n_links``, ``copies`` and ``first`` for every document.
 
     Documents share a class if their texts are equal or connected by verified links; its id is
-    the least identity in it.  ``n_links`` counts verified links of the text to different texts,
-    ``copies`` the documents with exactly this text.  ``first`` marks one document of each class.
-    Texts of fewer than ``n`` words are linked to equal texts only; NULL texts and empty ones
-    are alone in their class.
+    the least identity in it.  ``n_links`` counts the different texts that the text is similar to
+    (0 everywhere without ``count_links``), ``copies`` the documents with exactly this text.
+    ``first`` marks one document of each class.  Texts of fewer than ``n`` words are linked to
+    equal texts only; NULL texts and empty ones are alone in their class.
     """
-    links = similar_links(docs, text, **options)
+    links = similar_links(docs, text, n=n, threshold=threshold, recall=recall)
     roots = components(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
-    degree = links.select("a").union(links.select("b")).toDF("node").groupBy("node").agg(F.count("*").alias("n_links"))
+    if count_links:
+        degree = link_counts(roots, text_nodes(docs, text), word_runs(n), threshold)
+    else:
+        degree = roots.select("node", F.lit(0).cast("long").alias("n_links"))
     own = F.when(F.length(text) > 0, F.unhex(F.md5(F.col(text))))
     found = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("row"), own.alias("node"), F.col(identity).alias("id"))
     linked = roots.join(degree, "node", "full").select("node", "root", F.coalesce("n_links", F.lit(0)).alias("n_links"))
@@ -315,7 +371,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", identity: str = "doc_id
 
 def keep_first(docs: DataFrame, text: str = "text", identity: str = "doc_id", **options) -> DataFrame:
     """One document of each class, with its columns unchanged.  Rows that repeat an identity and a text count as one."""
-    found = near_duplicates(docs.select(identity, text), text, identity, keep=[identity], **options)
+    found = near_duplicates(docs.select(identity, text), text, identity, keep=[identity], count_links=False, **options)
     found = stored(found.select(F.xxhash64(f"row.{identity}", "node").alias("key"), "first"), "kept-keys")
     key = F.xxhash64(identity, F.when(F.length(text) > 0, F.unhex(F.md5(F.col(text)))))
     kept = docs.where(~member_of(found.where("not first").select("key"), key))

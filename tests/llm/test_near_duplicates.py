@@ -62,7 +62,7 @@ def test_same_as_all_pairs(spark):
     want, links = classes(texts)
     rows = {r.row.doc_id: r for r in near_duplicates(documents(spark, texts)).collect()}
     assert [rows[i].class_id for i in range(len(texts))] == want
-    assert all((rows[i].n_links > 0) == (links[i] > 0) and rows[i].n_links <= links[i] for i in rows)
+    assert [rows[i].n_links for i in range(len(texts))] == links
     assert sorted(i for i in rows if rows[i].first) == sorted(set(want))
     kept = keep_first(documents(spark, texts))
     assert kept.columns == documents(spark, []).columns
@@ -93,6 +93,23 @@ def test_one_large_group(spark):
     assert all(i % 3 or got[i] % 3 == 0 for i in got)
 
 
+def test_every_link_of_a_large_class_counts(spark, monkeypatch):
+    """Made-up copies of one text, long and short ones: all similar pairs count, in whatever parts they meet."""
+    monkeypatch.setattr(module, "PART", 16)
+    rng = random.Random(12)
+    base = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(200)]
+    texts = []
+    for i in range(90):
+        copy = base[: 200 - i]
+        for _ in range(rng.randrange(3)):
+            copy[rng.randrange(len(copy))] = f"edit{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    _, links = classes(texts)
+    assert 32 < max(links) < 89
+    got = {r.row.doc_id: r.n_links for r in near_duplicates(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == links
+
+
 def test_chains(spark):
     """Every text is similar only to the one before and the one after, so no text is close to all of its chain."""
     rng = random.Random(6)
