@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.scalars import FAR_FUTURE, timestamp_literal
 from ledgerline.operators.merge import assert_unique_keys
 from ledgerline.operators.sequence import Prefix, ordered_prefixes
+from ledgerline.session import run_dir
 
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
@@ -157,28 +158,59 @@ def backfill(extracts: DataFrame, key: str, taken_at: str, times: Sequence[dt.da
     version opens where a key was missing from the extract before or differs
     from it in ``check_cols``, and closes at the next extract where it is
     missing or changed.  A key has at most one row in an extract (differing
-    rows are an error), so a key's rows are bounded by the number of extracts.
+    rows are an error).
+
+    Most rows only repeat the extract before.  Equal rows therefore become one
+    image with a bit for each extract that holds it, which combines before it
+    moves; everything else works on the stays of these images.
     """
-    assert_unique_keys(extracts.distinct(), [key, taken_at], "archived extracts")
     columns = [c for c in extracts.columns if c != taken_at]
     ordered = sorted(times)
+    # Extracts are numbered from 1, so that the bits before the first and after the last are never set.
+    words = [f"__held{w}" for w in range((len(ordered) + 1) // 64 + 1)]
+    bits = [[1 << n % 64 if n // 64 == w else 0 for w in range(len(words))] for n in range(1, len(ordered) + 1)]
     calendar = extracts.sparkSession.createDataFrame(
-        list(zip(range(len(ordered)), ordered, [*ordered[1:], sentinel], strict=True)),
-        f"__number int, {taken_at} timestamp_ntz, __next timestamp_ntz")
-    rows = extracts.dropDuplicates([key, taken_at]).join(calendar, taken_at)
-    by_time = Window.partitionBy(key).orderBy(taken_at)
-    same = F.lag("__number").over(by_time).eqNullSafe(F.col("__number") - 1)
+        [(t, *[b - (b >> 63 << 64) for b in row]) for t, row in zip(ordered, bits, strict=True)],
+        f"{taken_at} timestamp_ntz, " + ", ".join(f"{w} long" for w in words))
+    rows = extracts.join(F.broadcast(calendar), taken_at, "left")
+    assert_unique_keys(rows.where(F.col(words[0]).isNull()).select(*extracts.columns).distinct(), [key, taken_at], "archived extracts")
+    images = rows.where(F.col(words[0]).isNotNull()).groupBy(*columns).agg(*[F.bit_or(w).alias(w) for w in words])
+    path = run_dir(extracts.sparkSession, "extract-images")
+    images.write.parquet(path)
+    images = extracts.sparkSession.read.schema(images.schema).parquet(path)
+    _assert_one_image(images, key, words)
+
+    def held(number: Column) -> Column:
+        return F.getbit(F.get(F.array(*words), F.floor(number / 64).cast("int")), number % 64) == 1
+
+    numbers = F.sequence(F.lit(1), F.lit(len(ordered)))
+    stays = images.select(*columns, F.inline(F.arrays_zip(
+        F.filter(numbers, lambda n: held(n) & ~held(n - 1)).alias("__first"),
+        F.filter(numbers, lambda n: held(n) & ~held(n + 1)).alias("__last"))))
+    by_time = Window.partitionBy(key).orderBy("__first")
+    same = F.lag("__last").over(by_time).eqNullSafe(F.col("__first") - 1)
     for c in check_cols:
         same = same & F.lag(c).over(by_time).eqNullSafe(F.col(c))
-    runs = rows.withColumn("__opens", (~same).cast("int")).withColumn("__run", F.sum("__opens").over(by_time))
-    first = F.min_by(F.struct(*[c for c in columns if c != key]), taken_at).alias("__first")
+    runs = stays.withColumn("__opens", (~same).cast("int")).withColumn("__run", F.sum("__opens").over(by_time))
+    opening = F.min_by(F.struct(*[c for c in columns if c != key]), "__first").alias("__opening")
+    moments = F.array(*[timestamp_literal(t) for t in [*ordered, sentinel]])
     return (
         runs.groupBy(key, "__run")
-        .agg(first, F.min(taken_at).alias(VALID_FROM), F.max("__next").alias(VALID_TO))
-        .select(*[F.col(c) if c == key else F.col(f"__first.{c}") for c in columns], VALID_FROM, VALID_TO)
+        .agg(opening, F.min("__first").alias("__first"), F.max("__last").alias("__last"))
+        .select(*[F.col(c) if c == key else F.col(f"__opening.{c}") for c in columns],
+                F.element_at(moments, F.col("__first")).alias(VALID_FROM), F.element_at(moments, F.col("__last") + 1).alias(VALID_TO))
     )
 
 
+def _assert_one_image(images: DataFrame, key: str, words: Sequence[str]) -> None:
+    """Raise if two images of a key are held by the same extract."""
+    held = sum(F.bit_count(w) for w in words)
+    together = images.groupBy(key).agg(F.sum(held).alias("rows"), *[F.bit_or(w).alias(w) for w in words])
+    repeated = together.where(F.col("rows") > held).select(key).limit(1).collect()
+    if repeated:
+        raise ValueError(f"key {[key]} repeated within archived extracts: {repeated[0].asDict()}")
+
+
 def time_in_status(history: DataFrame, key: str, state: str = "status",
                    sentinel: dt.datetime = FAR_FUTURE) -> DataFrame:
     """How long keys stayed in each state, from their closed stays.

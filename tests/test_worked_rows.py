@@ -146,6 +146,14 @@ def test_backfill_equals_one_snapshot_after_the_other(spark, tmp_path):
     assert again.count() == got.count()
 
 
+def test_backfill_refuses_differing_rows_of_one_extract(spark):
+    times = [dt.datetime(2025, m, 1, 6) for m in (1, 2)]
+    extracts = _orders(spark, [(1, "placed")], times[0]).union(_orders(spark, [(1, "shipped")], times[0])).selectExpr(
+        "*", f"timestamp_ntz'{times[0]}' as taken_at")
+    with pytest.raises(ValueError, match="archived extracts"):
+        h.backfill(extracts, "id", "taken_at", times, ["status"])
+
+
 def test_check_report_counts_faults(spark, shop):
     folder = f"{shop}/build"
     result = build.build_marts(spark, Sources(spark, shop), folder)
