@@ -45,7 +45,10 @@ class PaymentRollupState:
 
     def initialize(self, starting_payments: DataFrame) -> None:
         """Store the starting state as version 1 of each table (once)."""
-        images = latest_per_key(starting_payments.select(*PAYMENT_COLUMNS).distinct(), "id", ["_batched_at"])
+        if self.rollup.exists():
+            return  # written last
+        # Stored, as all three tables derive from them; copies of a row need no step of their own.
+        images = self._stored(latest_per_key(starting_payments.select(*PAYMENT_COLUMNS), "id", ["_batched_at"]))
         for table, rows in (
             (self.owners, images.select("id", "orderid", "_batched_at")),
             (self.payments, images.where("orderid is not null").withColumn(_GONE, F.lit(False))),
@@ -83,9 +86,12 @@ class PaymentRollupState:
         known = self.owners.read(before, self.owners.touched(feed)).select(
             "id", F.col("orderid").alias(_WAS), F.col("_batched_at").alias(_KNOWN_AT))
         fresh = feed.join(known, "id", "left").where(F.col(_KNOWN_AT).isNull() | (F.col("_batched_at") >= F.col(_KNOWN_AT)))
+        return self._stored(fresh)
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
         path = run_dir(self.spark, "payment-batch")
-        fresh.write.parquet(path)
-        return self.spark.read.schema(fresh.schema).parquet(path)
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
 
 def start_payment_rollup_stream(spark: SparkSession, feed_path: str, state: PaymentRollupState,
