@@ -9,6 +9,9 @@ the nights can touch is therefore set apart first.  An order is touched only by
 or after the rollup's mark, and the mark never falls: an order that is recomputed holds such a
 payment itself.  So the orders that have one, in the extract or anywhere in the feed, are the only
 ones any night recomputes, and only payments that belong to them at some time matter.
+
+A night touches few orders, but some in every part of the rollup.  It therefore stores only their
+rows, and neither moves nor rewrites the others.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators import merge
-from ledgerline.plans.incremental import ROLLUP_KEY, recompute_touched, stage_updates
+from ledgerline.plans.incremental import ROLLUP_KEY, recompute_touched, stage, stage_updates, touched_orders
 from ledgerline.session import run_dir
 from ledgerline.sources.store import BucketTable
 
@@ -66,13 +69,15 @@ def catch_up_rollup(table: BucketTable, payments: DataFrame, payment_updates: Da
     if done >= nights:
         return table.read()
     path = run_dir(spark, "payment_periods")
-    payment_periods(table.read(), payments, payment_updates, first, nights).write.parquet(path)
+    payment_periods(table.stored(), payments, payment_updates, first, nights).write.parquet(path)
     periods = spark.read.parquet(path)
     for night in range(done + 1, nights + 1):
         current = (F.col("from_night") <= night) & (F.col("until_night").isNull() | (F.col("until_night") > night))
         source = periods.where(current).drop("from_night", "until_night")
-        updates = stage_updates(recompute_touched(table.read(), source), "recomputed orders")
+        # A recomputed row is never earlier than the one it replaces, so replaced rows do not raise the mark.
+        rollup = table.stored()
+        touched = stage(touched_orders(rollup, source).withColumnRenamed("order_id", "orderid"))
+        updates = stage_updates(recompute_touched(rollup, source.join(touched, "orderid", "left_semi")), "recomputed orders")
         day = F.lit(first + dt.timedelta(days=night - 1))
-        table.change(updates, lambda rows: merge.merge_upsert_dated(rows, updates, ROLLUP_KEY, CHANGED_ON, day),
-                     version=night + 1, always=True)
+        table.change_rows(updates, lambda rows: merge.merge_upsert_dated(rows, updates, ROLLUP_KEY, CHANGED_ON, day), night + 1)
     return table.read()

@@ -84,17 +84,25 @@ def touched_orders(target: DataFrame, source_payments: DataFrame) -> DataFrame:
 
 def recompute_touched(target: DataFrame, source_payments: DataFrame,
                       with_payment_count: bool = False) -> DataFrame:
-    """Rollup rows of the touched orders over their whole payment history."""
-    touched = touched_orders(target, source_payments).withColumnRenamed("order_id", "orderid")
-    in_scope = source_payments.join(touched, "orderid", "left_semi")
-    return rollup_query(in_scope, with_payment_count)
+    """Rollup rows of the touched orders over their whole payment history.
 
+    An order is touched when the latest load time of its payments, which the rollup has, reaches the
+    mark.  So payments are totalled where they lie, and need not move to meet a list of orders.
+    """
+    mark = merge.high_water_mark(target, "_batched_at")
+    return rollup_query(source_payments, with_payment_count).where(F.col("_batched_at") >= mark)
 
-def stage_updates(df: DataFrame, what: str) -> DataFrame:
-    """Write merge rows once, as a table of this run, and validate their keys."""
+
+def stage(df: DataFrame) -> DataFrame:
+    """``df`` written once, as a table of this run."""
     path = run_dir(df.sparkSession, "staged")
     df.write.parquet(path)
-    staged = df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stage_updates(df: DataFrame, what: str) -> DataFrame:
+    """Write merge rows once, as a table of this run, and validate their keys."""
+    staged = stage(df)
     merge.assert_no_null_keys(staged, ROLLUP_KEY, what)
     merge.assert_unique_keys(staged, ROLLUP_KEY, what)
     return staged

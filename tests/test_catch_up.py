@@ -103,3 +103,17 @@ def test_odd_feed_equals_plain_runs(spark, odd, tmp_path):
     got = [tuple(r) for r in catch_up.catch_up_rollup(table, s.payments, s.payment_updates, DAY, 6).collect()]
     want = night_by_night(dicts(s.payments), dicts(s.payment_updates), 6)
     assert len(got) == len(want) and set(got) == want
+
+
+def test_a_night_stores_only_the_orders_it_touches(spark, tmp_path):
+    old = dt.datetime(2025, 12, 31)
+    payments = spark.range(1, 2001).selectExpr(
+        "id", "id as orderid", "'card' as paymentmethod", "'success' as status", "100L as amount", "date '2025-12-01' as created",
+        "timestamp_ntz '2025-12-01' + make_dt_interval(0, 0, 0, id) as _batched_at")
+    updates = spark.createDataFrame([
+        (n, n, "card", "success", 5, DAY, old + dt.timedelta(days=1 + n % 2, hours=n)) for n in range(1, 9)], PAYMENT)
+    table = stored_rollup(spark, str(tmp_path / "rollup"), payments)
+    got = catch_up.catch_up_rollup(table, payments, updates, DAY, 2)
+    assert {tuple(r) for r in got.collect()} == night_by_night(dicts(payments), dicts(updates), 2)
+    stored = {r[0]: r[1] for r in table.stored().groupBy(table.STATE).count().collect()}
+    assert stored[0] == 2000 and max(n for state, n in stored.items() if state) <= 5

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline import session
 from ledgerline.functions.scalars import register_safe_divide
 from ledgerline.operators import quality
+from ledgerline.operators.merge import merge_upsert
 from ledgerline.plans import queries as q
 from ledgerline.plans.snapshots import run_order_snapshot
 from ledgerline.sources.schemas import ORDERS
@@ -145,3 +146,24 @@ def test_listings_come_in_order(spark, sf01):
     assert ids == sorted(ids) and len(ids) == 100
     versions = [(r.id, r.valid_from) for r in q.scd2_history(spark, sf01).collect()]
     assert versions == sorted(versions) and versions
+
+
+def test_changed_rows_are_stored_alone_until_folders_change(spark, tmp_path):
+    table = BucketTable(spark, str(tmp_path / "t"), "id", buckets=4)
+    table.publish(spark.range(100).withColumn("x", F.lit(0)))
+    for version, ids in ((2, [1, 2, 200]), (3, [2]), (4, [])):
+        rows = spark.createDataFrame([(i, version) for i in ids], "id long, x int")
+        assert table.change_rows(rows, lambda old, rows=rows: merge_upsert(old, rows, "id")) == version
+    # A state that is complete is not written again.
+    assert table.change_rows(table.read(), lambda old: old.limit(0), version=2) == 2
+    assert table.versions() == [1, 2, 3, 4] and table.stored().count() == 104
+
+    def changed(version=None):
+        return {tuple(r) for r in table.read(version).where("x > 0").collect()}
+
+    assert (changed(1), changed(2), changed()) == (set(), {(1, 2), (2, 2), (200, 2)}, {(1, 2), (2, 3), (200, 2)})
+    here = table.touched(spark.createDataFrame([(200,)], "id long"))
+    assert {r.id for r in table.read(buckets=here).collect()} == {r.id for r in table.read().where(table._part().isin(here)).collect()}
+    assert table.merge(spark.createDataFrame([(2, 5)], "id long, x int"), "id") == 5
+    assert changed() == {(1, 2), (2, 5), (200, 2)} and table.read().count() == table.stored().count() == 101
+    assert changed(4) == {(1, 2), (2, 3), (200, 2)}
