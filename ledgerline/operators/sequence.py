@@ -15,6 +15,10 @@ a third of all orders, or the sequence is global, that task becomes the job.
 3. A grouped count gives the totals of every range.  Their running sums over a
    group's ranges are what comes before each range, and are added to its rows.
 
+Most groups are small, and cutting them would only add ranges of a row or two.
+Groups of at most a tenth of a range's rows therefore stay whole: all orderings
+over the same groups then share one exchange, and only larger groups are cut.
+
 The plan is the same for every input: nothing is probed while it is built, and
 no size switches anything.  NULL sort keys sort last, in a range of their own.
 Sparse keys, such as ids spread over 64 bits, would make a range of every row.
@@ -39,7 +43,7 @@ from ledgerline.session import run_dir
 RANGE_WIDTH_CONF = "ledgerline.sequence.rowsPerSegment"
 DEFAULT_RANGE_WIDTH = 1_000_000
 DAY_MICROS = 86_400_000_000
-_PLACE, _RANGE, _START = "__place", "__range", "__start"
+_PLACE, _RANGE, _START, _GROUP = "__place", "__range", "__start", "__group"
 
 
 def range_width(df: DataFrame, override: int | None = None) -> int:
@@ -112,14 +116,47 @@ def ordered_prefixes(df: DataFrame, prefixes: Sequence[Prefix], *,
                      segment_rows: int | None = None) -> DataFrame:
     """Add the statistics of several orderings of ``df`` in one plan.
 
+    Small groups cost one exchange for all orderings that share them, and a sort
+    for each.  ``df`` is read several times, so store it if it is costly.
+    """
+    width = range_width(df, segment_rows)
+    for p in prefixes:
+        if not p.order_by:
+            raise ValueError("order_by must name at least one column")
+        _ranges(df, p.order_by, width)
+    groups = {tuple(p.partition_by) for p in prefixes}
+    if len(groups) != 1 or groups == {()}:
+        return _cut_prefixes(df, prefixes, width)
+    # In a struct, NULLs equal each other.
+    group = F.struct(*groups.pop()).alias(_GROUP)
+    large = F.broadcast(df.groupBy(group).count().where(F.col("count") > width // 10).select(_GROUP))
+    rows = df.withColumn(_GROUP, group)
+    small = _whole_prefixes(rows.join(large, _GROUP, "left_anti").drop(_GROUP), prefixes)
+    return small.unionByName(_cut_prefixes(rows.join(large, _GROUP, "left_semi").drop(_GROUP), prefixes, width))
+
+
+def _whole_prefixes(df: DataFrame, prefixes: Sequence[Prefix]) -> DataFrame:
+    """The statistics of groups that each fit a task."""
+    added = []
+    for p in prefixes:
+        group = Window.partitionBy(*p.partition_by)
+        inside = group.orderBy(*[F.asc_nulls_last(c) for c in p.order_by])
+        up_to = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        if p.position:
+            added.append(F.row_number().over(inside).cast("long").alias(p.position))
+        added += [F.sum(source).over(up_to).alias(o) for o, source in p.running_sums.items()]
+        added += [F.min(source).over(group).alias(o) for o, source in p.group_mins.items()]
+    return df.select("*", *added)
+
+
+def _cut_prefixes(df: DataFrame, prefixes: Sequence[Prefix], width: int) -> DataFrame:
+    """The statistics of groups of any size.
+
     Each ordering costs one exchange and one sort of the rows, and a grouped
     count whose totals join back on the keys the rows are already dealt by.
     """
-    width = range_width(df, segment_rows)
     rows, added = df, []
     for i, p in enumerate(prefixes):
-        if not p.order_by:
-            raise ValueError("order_by must name at least one column")
         group = F.struct(*[F.col(c) for c in p.partition_by]) if p.partition_by else F.lit(0)
         cuts = [c.alias(f"r{k}") for k, c in enumerate(_ranges(df, p.order_by, width))]
         rows = rows.withColumn(f"__seq{i}", F.struct(group.alias("group"), *cuts))

@@ -48,7 +48,7 @@ def build_tables(spark: SparkSession, folder: str, report_dir: str | None = None
 
 
 def _publish(sources: Sources, payments: DataFrame, rollup: DataFrame, employees: DataFrame,
-             tables: dict[str, VersionedTable], payment_copies: bool = True) -> BuildResult:
+             tables: dict[str, VersionedTable], negative_totals: DataFrame) -> BuildResult:
     """Write the facts and the dimension over a stored rollup, then check every relation as written."""
     stg_c = materialize_view(staging.stg_customers(sources.customers), "stg_customers")
     stg_o = materialize_view(staging.stg_orders(sources.orders), "stg_orders")
@@ -56,7 +56,7 @@ def _publish(sources: Sources, payments: DataFrame, rollup: DataFrame, employees
     fct_orders = materialize_table(marts.fct_orders(stg_o, rollup), tables["fct_orders"])
     dim = materialize_table(marts.dim_customers(stg_c, fct_orders), tables["dim_customers"])
     final = materialize_table(marts.fct_customer_orders(fct_orders, dim), tables["fct_customer_orders"])
-    suites = checks.mart_checks(sources.customers, employees, stg_c, stg_o, stg_p, rollup, fct_orders, dim, final, payment_copies)
+    suites = checks.mart_checks(sources.customers, employees, stg_c, stg_o, stg_p, rollup, fct_orders, dim, final, negative_totals)
     report = materialize_table(checks.check_report(suites), tables["check_results"])
     return BuildResult(fct_customer_orders=final, check_report=report, tables=tables)
 
@@ -64,8 +64,10 @@ def _publish(sources: Sources, payments: DataFrame, rollup: DataFrame, employees
 def build_marts(spark: SparkSession, sources: Sources, out_dir: str, report_dir: str | None = None) -> BuildResult:
     """Run the whole build into ``out_dir`` and return the final fact and the report."""
     tables = build_tables(spark, out_dir, report_dir)
-    rollup = materialize_table(marts.order_payments(staging.stg_payments(sources.payments)), tables["int_order_payments"])
-    return _publish(sources, sources.payments, rollup, sources.employees, tables)
+    # Stored once for the rollup and the check of totals, as copies of payments are costly to find.
+    totals = incremental.stage(marts.payment_totals(staging.stg_payments(sources.payments)))
+    rollup = materialize_table(marts.rollup_of(totals), tables["int_order_payments"])
+    return _publish(sources, sources.payments, rollup, sources.employees, tables, checks.negative_totals(totals))
 
 
 def update_marts(sources: Sources, tables: dict[str, VersionedTable], employees: DataFrame) -> BuildResult:
@@ -74,11 +76,10 @@ def update_marts(sources: Sources, tables: dict[str, VersionedTable], employees:
     The feed is merged into the stored payments (the extract, on the first night) and the orders it
     touched into the stored rollup.
     """
-    if not tables["payments"].exists():
-        tables["payments"].publish(sources.payments.dropDuplicates(["id"]))
-    payments = incremental.take_in_payments(tables["payments"], sources.payment_updates)
+    payments = incremental.take_in_payments(tables["payments"], sources.payment_updates, sources.payments)
     rollup = incremental.run_payment_rollup(tables["int_order_payments"], payments)
-    return _publish(sources, payments, rollup, employees, tables, payment_copies=False)
+    negative_totals = checks.payment_total_violations(staging.stg_payments(payments), with_copies=False)
+    return _publish(sources, payments, rollup, employees, tables, negative_totals)
 
 
 def nightly_build(spark: SparkSession, sources: Sources, folder: str, staff_csv: str, now: dt.datetime,

@@ -39,12 +39,15 @@ def payments_after_batch(payments: DataFrame, payment_updates: DataFrame) -> Dat
     return merge.apply_change_feed(payments, payment_updates, "id", "_batched_at")
 
 
-def take_in_payments(table: BucketTable, payment_updates: DataFrame) -> DataFrame:
-    """Merge the change feed into the stored payments, and return them.
+def take_in_payments(table: BucketTable, payment_updates: DataFrame, extract: DataFrame) -> DataFrame:
+    """Merge the change feed into the stored payments, or ``extract`` if none are stored, and return them.
 
     As in :func:`payments_after_batch`, the latest image of a payment counts, the feed's when two
     are as late.  Only buckets that the feed touches are read and written.
     """
+    if not table.exists():
+        table.publish(payments_after_batch(extract, payment_updates))
+        return table.read()
     feed = merge.latest_per_key(payment_updates, "id", ["_batched_at"])
     table.change(feed, lambda stored: payments_after_batch(stored, feed).select(*stored.columns))
     return table.read()

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerline.operators.merge import latest_per_key, merge_upsert
-from ledgerline.plans import build, checks, payment_feed, reports
+from ledgerline.plans import build, checks, incremental, payment_feed, reports
 from ledgerline.plans import queries as q
 from ledgerline.sources.schemas import SOURCE_SCHEMAS
 from ledgerline.sources.store import AppendTable, BucketTable, VersionedTable
@@ -108,3 +108,12 @@ def test_reports_of_two_builds_are_compared_as_stored(spark, odd, tmp_path):
     # Payments are one row each once the feed is taken in, so repeated ids are gone.
     repeated = got["stg_payments", "payment_id", "unique"]
     assert repeated.failures_before > 0 and repeated.failures_after == 0 and repeated.change == "better"
+
+
+def test_first_night_writes_the_payments_once(spark, odd, tmp_path):
+    s = Sources(spark, odd)
+    table = BucketTable(spark, str(tmp_path / "payments"), "id", buckets=4)
+    got = incremental.take_in_payments(table, s.payment_updates, s.payments)
+    assert table.versions() == [1]
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in incremental.payments_after_batch(s.payments, s.payment_updates).collect()}
+    assert incremental.take_in_payments(table, s.payment_updates, s.payments).count() == got.count()

@@ -205,3 +205,21 @@ def test_ids_spread_over_64_bits(spark):
     assert seq.where("id is null").first().n == len(ids) + 1
     sizes = [r["count"] for r in seq.groupBy(F.input_file_name()).count().collect()]
     assert len(sizes) > 20 and max(sizes) < 400
+
+
+def test_small_groups_share_an_exchange_and_large_ones_are_cut(spark):
+    # Groups of 1 to 40 rows, of which those above 10 are large; group 0 is NULL.
+    df = spark.range(40).selectExpr("explode(sequence(0L, id)) as at", "nullif(id, 0) as g").selectExpr(
+        "g", "g * 100 + at as id", "date_add(date '2025-01-01', cast(at * 7 % 5 as int)) as day", "if(at % 3 = 0, null, at) as x")
+    got = ordered_prefixes(df, [
+        Prefix(["g"], ["id"], position="n"),
+        Prefix(["g"], ["day", "id"], position="m", running_sums={"s": "x"}, group_mins={"first": "day"}),
+    ], segment_rows=100)
+    want = df.selectExpr(
+        "*", "cast(row_number() over (partition by g order by id) as long) as n",
+        "cast(row_number() over (partition by g order by day, id) as long) as m",
+        "sum(x) over (partition by g order by day, id rows unbounded preceding) as s", "min(day) over (partition by g) as first")
+    assert got.schema.simpleString() == want.schema.simpleString()
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    small = got._jdf.queryExecution().executedPlan().toString().split("Union")[1].split("LeftSemi")[0]
+    assert small.count("hashpartitioning(g#") == 1
