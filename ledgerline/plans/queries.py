@@ -185,8 +185,8 @@ def preview_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     first = orders.select("order_id", "customer_id").orderBy("order_id").limit(PREVIEW_ROWS)
     customers = first.select(F.col("customer_id").alias("shown")).distinct()
     theirs = orders.join(customers, F.col("customer_id").eqNullSafe(F.col("shown")), "left_semi")
-    paid = s.payments.join(theirs.select(F.col("order_id").alias("orderid")), "orderid", "left_semi")
-    facts = marts.fct_orders(theirs, marts.order_payments(staging.stg_payments(paid)))
+    # Payments are totalled before they meet orders: one order may hold a tenth of them.
+    facts = marts.fct_orders(theirs, _rollup(s))
     shown = marts.fct_customer_orders(facts, staging.stg_customers(s.customers)).orderBy("order_id").limit(PREVIEW_ROWS)
     position = F.row_number().over(Window.orderBy("order_id")).cast("long")
     return shown.withColumn("transaction_seq", position).orderBy("order_id")

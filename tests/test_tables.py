@@ -9,6 +9,7 @@ from ledgerline import session
 from ledgerline.functions.scalars import register_safe_divide
 from ledgerline.operators import quality
 from ledgerline.operators.merge import merge_upsert
+from ledgerline.plans import marts
 from ledgerline.plans import queries as q
 from ledgerline.plans.snapshots import run_order_snapshot
 from ledgerline.sources.schemas import ORDERS
@@ -167,3 +168,12 @@ def test_changed_rows_are_stored_alone_until_folders_change(spark, tmp_path):
     assert table.merge(spark.createDataFrame([(2, 5)], "id long, x int"), "id") == 5
     assert changed() == {(1, 2), (2, 5), (200, 2)} and table.read().count() == table.stored().count() == 101
     assert changed(4) == {(1, 2), (2, 3), (200, 2)}
+
+
+def test_preview_totals_payments_before_they_meet_orders(spark, sf001, monkeypatch):
+    """A join on the order would gather all payments of a large order in one task."""
+    rollups, fct_orders = [], marts.fct_orders
+    monkeypatch.setattr(marts, "fct_orders", lambda orders, rollup: rollups.append(rollup) or fct_orders(orders, rollup))
+    assert q.preview_orders(spark, sf001).count() == 100
+    plan = rollups[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan and "Join" not in plan
